@@ -83,6 +83,11 @@ def silhouette_scores(df: DataFrame, columns: Sequence[str], cluster: str) -> Da
     member scores 0.  Fails when fewer than two clusters are present.
     """
     stats = cluster_statistics(df, columns, cluster)
+    return df.withColumn("silhouette", silhouette_column(stats, columns, cluster))
+
+
+def silhouette_column(stats: list[dict], columns: Sequence[str], cluster: str) -> Column:
+    """Per-row silhouette given :func:`cluster_statistics` of the scored rows."""
     if len(stats) < 2:
         raise ValueError(f"silhouette needs at least two clusters, found {len(stats)}")
     cid = F.col(cluster)
@@ -101,19 +106,13 @@ def silhouette_scores(df: DataFrame, columns: Sequence[str], cluster: str) -> Da
         other = dist[s["cluster"]] + F.lit(s["sse"] / s["n"])
         b_terms.append(F.when(cid != s["cluster"], other))
     b_expr = F.least(*b_terms) if len(b_terms) > 1 else b_terms[0]
-    lone = F.when(cid.isin(*[s["cluster"] for s in stats if s["n"] < 2]), True).otherwise(False)
-    a, b = F.col("_a"), F.col("_b")
-    score = (
+    lone = cid.isin(*[s["cluster"] for s in stats if s["n"] < 2])
+    a, b = a_expr, b_expr
+    return (
         F.when(lone, F.lit(0.0))
         .when(F.greatest(a, b) == 0, F.lit(0.0))
         .otherwise((b - a) / F.greatest(a, b))
     )
-    return (
-        df.withColumn("_a", a_expr)
-        .withColumn("_b", b_expr)
-        .withColumn("silhouette", score)
-        .drop("_a", "_b")
-    )
 
 
 def mean_silhouette(df: DataFrame, columns: Sequence[str], cluster: str) -> DataFrame:

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from ..functions.features import FEATURES, KEY, LABEL
 from ..functions.hashing import hash_uniform
 from ..functions.ratios import safe_ratio
+from ..session import reliable_checkpoint
 from .clustering import nearest_center
 
 VECTOR = "features_vec"
@@ -160,27 +161,33 @@ def score_classifier(model, df: DataFrame, features: Sequence[str] = FEATURES) -
     )
 
 
-def poisson_one(u: Column, terms: int = 12) -> Column:
-    """Inverse-CDF draw from Poisson(1) given a uniform ``u`` in [0, 1).
-
-    The thresholds are the cumulative Poisson(1) probabilities
-    sum_{j<=k} e^-1 / j!, generated here rather than tabulated.
-    """
-    expr = F.lit(terms)
-    cdf, p = [], math.exp(-1.0)
-    acc = 0.0
+def poisson_one_cdf(terms: int = 16) -> list[float]:
+    """Cumulative Poisson(1) probabilities sum_{j<=k} e^-1 / j!, k = 0..terms-1."""
+    cdf, p, acc = [], math.exp(-1.0), 0.0
     for k in range(terms):
         acc += p
         cdf.append(acc)
         p /= k + 1
-    for k in range(terms - 1, -1, -1):
-        expr = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(expr)
-    return expr
+    return cdf
+
+
+def bag_weights(num_trees: int, seed: int, key: str = KEY) -> Column:
+    """Bootstrap multiplicity of a row in each tree's draw, as ``array<double>``.
+
+    Entry t is an inverse-CDF Poisson(1) draw from the uniform
+    ``h("bag<seed>_<t>", key) / 2^60``: the number of CDF thresholds at or
+    below it.  Poisson(1) multiplicities are the standard distributed
+    stand-in for drawing n rows with replacement.
+    """
+    cdf = F.array(*[F.lit(v) for v in poisson_one_cdf()])
+    key_text = F.col(key).cast("string")
 
+    def draw(t: Column) -> Column:
+        text = F.concat(F.lit(f"bag{seed}_"), t.cast("string"), F.lit(":"), key_text)
+        u = F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint").cast("double") / F.lit(float(1 << 60))
+        return F.size(F.filter(cdf, lambda c: c <= u)).cast("double")
 
-def bagged_tree_weights(num_trees: int, seed: int, key: str = KEY) -> dict[str, Column]:
-    """Bootstrap multiplicity of each row in each tree's draw, as Poisson(1) weights."""
-    return {f"_w{t}": poisson_one(hash_uniform(f"bag{seed}_{t}", key)).cast("double") for t in range(num_trees)}
+    return F.transform(F.sequence(F.lit(0), F.lit(num_trees - 1)), draw)
 
 
 def out_of_bag_accuracy(
@@ -205,48 +212,46 @@ def out_of_bag_accuracy(
     are skipped.  Returns one row: train_rows, oob_rows, oob_accuracy.
     """
     base = deterministic_layout(train.select(KEY, *features, label))
-    weighted = with_vector(base.withColumns(bagged_tree_weights(num_trees, seed)), features)
-    weighted = weighted.persist()
+    weighted = with_vector(base.withColumn("_bag", bag_weights(num_trees, seed)), features)
+    weighted = reliable_checkpoint(weighted.select(KEY, label, VECTOR, "_bag"))
 
     def fit_one(t: int):
         dt = DecisionTreeClassifier(
             featuresCol=VECTOR,
             labelCol=label,
-            weightCol=f"_w{t}",
+            weightCol="_w",
             maxDepth=max_depth,
             minInstancesPerNode=min_instances_per_node,
             maxBins=max_bins,
             impurity="gini",
             seed=seed + t,
         )
-        return dt.fit(weighted.filter(F.col(f"_w{t}") > 0))
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            trees = list(pool.map(fit_one, range(num_trees)))
-        scored = weighted
-        for t, tree in enumerate(trees):
-            tree = tree.copy()
-            tree.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"_p{t}")
-            scored = tree.transform(scored)
-            scored = scored.withColumn(f"_p{t}", vector_to_array(F.col(f"_p{t}"))[1])
-        out_sum = sum((F.when(F.col(f"_w{t}") == 0, F.col(f"_p{t}")).otherwise(0.0) for t in range(num_trees)), F.lit(0.0))
-        out_n = sum((F.when(F.col(f"_w{t}") == 0, 1).otherwise(0) for t in range(num_trees)), F.lit(0))
-        per_row = scored.select(
-            F.col(label),
-            out_n.alias("_n"),
-            F.when(out_n > 0, out_sum / out_n).alias("_p"),
-        )
-        counted = per_row.agg(
-            F.count(F.lit(1)).cast("bigint").alias("train_rows"),
-            F.count_if(F.col("_n") > 0).cast("bigint").alias("oob_rows"),
-            F.count_if((F.col("_n") > 0) & ((F.col("_p") > 0.5).cast("int") == F.col(label))).alias("_correct"),
-        )
-        return counted.select(
-            "train_rows", "oob_rows", safe_ratio(F.col("_correct"), F.col("oob_rows")).alias("oob_accuracy")
-        )
-    finally:
-        weighted.unpersist()
+        drawn = weighted.withColumn("_w", F.col("_bag")[t]).filter(F.col("_w") > 0)
+        return dt.fit(drawn)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        trees = list(pool.map(fit_one, range(num_trees)))
+    scored = weighted
+    for t, tree in enumerate(trees):
+        tree = tree.copy()
+        tree.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_prob")
+        scored = tree.transform(scored).withColumn(f"_p{t}", vector_to_array(F.col("_prob"))[1]).drop("_prob")
+    left_out = [F.col("_bag")[t] == 0 for t in range(num_trees)]
+    out_sum = sum((F.when(o, F.col(f"_p{t}")).otherwise(0.0) for t, o in enumerate(left_out)), F.lit(0.0))
+    out_n = sum((F.when(o, 1).otherwise(0) for o in left_out), F.lit(0))
+    per_row = scored.select(
+        F.col(label),
+        out_n.alias("_n"),
+        F.when(out_n > 0, out_sum / out_n).alias("_p"),
+    )
+    counted = per_row.agg(
+        F.count(F.lit(1)).cast("bigint").alias("train_rows"),
+        F.count_if(F.col("_n") > 0).cast("bigint").alias("oob_rows"),
+        F.count_if((F.col("_n") > 0) & ((F.col("_p") > 0.5).cast("int") == F.col(label))).alias("_correct"),
+    )
+    return counted.select(
+        "train_rows", "oob_rows", safe_ratio(F.col("_correct"), F.col("oob_rows")).alias("oob_accuracy")
+    )
 
 
 # ---------------------------------------------------------------- k-means

@@ -231,6 +231,27 @@ def undersample(
     of it is kept.  Fails when either class is absent.  ``df`` must have
     unique keys and an int 0/1 label; rows of other labels are dropped.
     """
+    return df.filter(
+        undersample_mask(df, n, label, key, salt, minority, majority, max_candidates)
+    )
+
+
+def undersample_mask(
+    df: DataFrame,
+    n: int | None = None,
+    label: str = LABEL,
+    key: str = KEY,
+    salt: str = "sample",
+    minority: int = 1,
+    majority: int = 0,
+    max_candidates: int = MAX_CANDIDATES,
+) -> Column:
+    """The membership test of :func:`undersample` as a column expression.
+
+    The cutoffs are computed now (a few small aggregation jobs); the
+    returned expression only compares each row's hash with literals, so it
+    can be applied to ``df`` or to any DataFrame with the same key and label.
+    """
     keyed = df.filter(F.col(label).isin(minority, majority)).select(
         F.col(label).alias(_GROUP), salted_hash(salt, key).alias(_HASH), F.col(key)
     )
@@ -242,10 +263,7 @@ def undersample(
         return {minority: totals[minority], majority: m}
 
     cutoffs, _ = hash_cutoffs(keyed, quotas, True, key, max_candidates)
-    keep = _cutoff_condition(
-        cutoffs, salted_hash(salt, key), F.col(key), F.col(label)
-    )
-    return df.filter(keep)
+    return _cutoff_condition(cutoffs, salted_hash(salt, key), F.col(key), F.col(label))
 
 
 def largest_remainder_quotas(sizes: Mapping[Any, int], fraction_num: int, fraction_den: int) -> dict:
