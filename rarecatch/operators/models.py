@@ -63,8 +63,8 @@ def fit_logistic(
     label: str = LABEL,
     l2_penalty: float = 0.0,
     standardization: bool = True,
-    max_iter: int = 1000,
-    tol: float = 1e-10,
+    max_iter: int = 300,
+    tol: float = 1e-9,
     partitions: int | None = None,
 ) -> LogisticRegressionModel:
     """Binary logistic regression with intercept.

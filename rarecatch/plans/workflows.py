@@ -14,12 +14,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.features import FEATURES, KEY, LABEL
+from ..functions.features import FEATURES, KEY, LABEL, UNUSED_COLUMNS
 from ..operators import models, profile
 from ..operators.clustering import assign_clusters, cluster_statistics, silhouette_column
-from ..operators.sampling import random_split, undersample_mask
+from ..operators.sampling import random_split, stratified_split, undersample_mask
+from ..operators.transactions import drop_columns
 from ..session import reliable_checkpoint
-from ..sources.tables import read_card_txns
+from ..sources.landing import jsonl_scan
+from ..sources.tables import read_card_txns, read_landing_lines
 from .common import balanced_rows, balanced_split, model_rows, part
 from .evaluation import METRIC_COLUMNS, split_metrics
 
@@ -166,3 +168,45 @@ def compare_logistic_forest_report(spark: SparkSession, folder: str) -> DataFram
 def split_salt_stability_report(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic workflow metrics under five split salts."""
     return split_salt_stability(read_card_txns(spark, folder))["metrics"]
+
+
+def compare_models(records: DataFrame) -> dict[str, DataFrame]:
+    """Accuracy of L2 logistic regression and an 80-tree bagged forest on one stratified split.
+
+    ``records`` are typed transaction records (e.g. parsed JSON lines); the
+    first delivery (smallest ``line_id``) of each txn_id is used.  The 17
+    descriptive and date columns are dropped (failing if one is missing) and
+    every remaining column other than key and label is a feature.
+    """
+    cols = [c for c in records.columns if c != "line_id"]
+    order = "line_id" if "line_id" in records.columns else KEY
+    first = records.groupBy(KEY).agg(F.min(F.struct(order, *[c for c in cols if c != KEY])).alias("_r"))
+    one_per_txn = first.select(KEY, *[F.col(f"_r.{c}").alias(c) for c in cols if c != KEY])
+    model_table = drop_columns(one_per_txn, UNUSED_COLUMNS)
+    features = [c for c in model_table.columns if c not in (KEY, LABEL)]
+    balanced = balanced_rows(model_table, features)
+    split = reliable_checkpoint(stratified_split(balanced))
+    train = part(split, "train")
+    terms = models.logistic_terms(
+        models.fit_logistic(train, features, l2_penalty=1.0, standardization=False), features
+    )
+    forest = models.fit_forest(
+        train, features, num_trees=80, max_depth=30, max_bins=256, feature_subset="all",
+        min_instances_per_node=30, seed=101,
+    )
+    logistic = split_metrics(models.score_logistic(split, terms), IN_TRAIN, IN_TEST).select(
+        F.lit("logistic_l2").alias("model"), "train_rows", "test_rows", "accuracy"
+    )
+    bagged = split_metrics(models.score_classifier(forest, split, features), IN_TRAIN, IN_TEST).select(
+        F.lit("bagged_forest").alias("model"), "train_rows", "test_rows", "accuracy"
+    )
+    return {
+        "metrics": logistic.unionByName(bagged),
+        "column_profile": profile.column_profile(one_per_txn),
+        "label_counts": profile.class_counts(one_per_txn.select(LABEL)),
+    }
+
+
+def compare_models_report(spark: SparkSession, folder: str) -> DataFrame:
+    """L2 logistic regression vs 80-tree bagged forest on the delivered JSON-lines records."""
+    return compare_models(jsonl_scan(read_landing_lines(spark, folder)))["metrics"]

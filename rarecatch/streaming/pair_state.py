@@ -1,0 +1,67 @@
+"""Per-(model, transaction) state for running confusion counts under rescoring.
+
+Kept in its own small module so it can be shipped to Python workers by value
+(see :func:`ship_by_value`): the stateful function then runs on executors
+without the package being installed there.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+CELLS = ("tp", "tn", "fp", "fn")
+
+DELTA_SCHEMA = T.StructType(
+    [T.StructField("model_name", T.StringType())] + [T.StructField(f"d_{c}", T.LongType()) for c in CELLS]
+)
+PAIR_STATE_SCHEMA = T.StructType(
+    [T.StructField("scored_at", T.LongType()), T.StructField("score_id", T.LongType()),
+     T.StructField("cell", T.IntegerType())]
+)
+
+
+def outcome_cell(label: int, prediction: int) -> int:
+    """Index into (tp, tn, fp, fn) of one labelled outcome (fraud = 1 positive)."""
+    if label == 1:
+        return 0 if prediction == 1 else 3
+    return 2 if prediction == 1 else 1
+
+
+def current_outcome(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the latest scoring of one (model, transaction) pair; emit count changes.
+
+    Input rows carry scored_at_us, score_id, prediction and isFraud.  When a
+    newer scoring (larger scored_at, then score_id) arrives, the pair's old
+    outcome is subtracted and the new one added, so summed deltas always
+    equal the confusion counts of the current scorings.
+    """
+    model_name = key[0]
+    previous = tuple(state.get) if state.exists else None
+    best = previous
+    for pdf in batches:
+        for at, sid, pred, label in zip(pdf["scored_at_us"], pdf["score_id"], pdf["prediction"], pdf["isFraud"]):
+            candidate = (int(at), int(sid), outcome_cell(int(label), int(pred)))
+            if best is None or candidate[:2] > best[:2]:
+                best = candidate
+    if best is None or best == previous:
+        return
+    state.update(best)
+    if previous is not None and previous[2] == best[2]:
+        return
+    delta = [0, 0, 0, 0]
+    if previous is not None:
+        delta[previous[2]] -= 1
+    delta[best[2]] += 1
+    yield pd.DataFrame({"model_name": [model_name], **{f"d_{c}": [delta[i]] for i, c in enumerate(CELLS)}})
+
+
+def ship_by_value() -> None:
+    """Pickle this module's functions by value when sending them to Python workers."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
