@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.features import KEY, LABEL
+from ..functions.features import FEATURES, KEY, LABEL
 from ..operators import profile
 from ..operators import sampling
 from ..operators.transactions import assemble_array
 from ..session import scratch_path
 from .common import balanced_rows, balanced_split, model_rows, transactions
+from .reference_sql import DISTINCT_TXNS, balanced_split_sql, balanced_sql, hash_sql
 
 
 def sample_exact_report(spark: SparkSession, folder: str, n: int = 1000, salt: str = "sample") -> DataFrame:
@@ -86,3 +87,49 @@ def balanced_train_test_report(spark: SparkSession, folder: str, output: str | N
     """
     target = output or scratch_path(spark, "balanced_train_test")
     return write_balanced_train_test(transactions(spark, folder), target)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the reports above return.
+
+SAMPLE_EXACT_SQL = f"""
+    SELECT txn_id, CAST(row_number() OVER (ORDER BY {hash_sql('sample')}, txn_id) AS BIGINT) AS sample_rank
+    FROM ({DISTINCT_TXNS}) QUALIFY sample_rank <= 1000
+"""
+
+UNDERSAMPLE_SQL = f"SELECT txn_id, isFraud FROM ({balanced_sql()})"
+
+BALANCED_CLASS_COUNTS_SQL = f"""
+    SELECT l.isFraud, CAST(count(b.txn_id) AS BIGINT) AS transactions
+    FROM (VALUES (0), (1)) l(isFraud) LEFT JOIN ({balanced_sql()}) b ON b.isFraud = l.isFraud
+    GROUP BY l.isFraud
+"""
+
+RANDOM_SPLIT_SQL = f"""
+    SELECT txn_id, CASE WHEN {hash_sql('split')} % 10000 < 7000 THEN 'train' ELSE 'test' END AS split
+    FROM ({DISTINCT_TXNS})
+"""
+
+STRATIFIED_SPLIT_SQL = f"""
+    WITH l AS (SELECT txn_id, CAST(isFraud AS INTEGER) AS isFraud FROM ({DISTINCT_TXNS}) WHERE isFraud IS NOT NULL),
+    sizes AS (SELECT isFraud, count(*) AS n_c FROM l GROUP BY 1),
+    total AS (SELECT sum(n_c) AS n, (3 * sum(n_c) + 9) // 10 AS t FROM sizes),
+    shares AS (SELECT isFraud, (t * n_c) // n AS base, (t * n_c) % n AS rem FROM sizes, total),
+    ranked AS (SELECT isFraud, base, row_number() OVER (ORDER BY rem DESC, isFraud) AS r FROM shares),
+    quotas AS (SELECT isFraud, base + CASE WHEN r <= (SELECT t FROM total) - (SELECT sum(base) FROM shares)
+                                         THEN 1 ELSE 0 END AS quota FROM ranked)
+    SELECT l.txn_id, l.isFraud,
+           CASE WHEN row_number() OVER (PARTITION BY l.isFraud ORDER BY {hash_sql('split', 'l.txn_id')}, l.txn_id)
+                     <= q.quota THEN 'test' ELSE 'train' END AS split
+    FROM l JOIN quotas q ON l.isFraud = q.isFraud
+"""
+
+SPLIT_CLASS_COUNTS_SQL = f"""
+    SELECT split, isFraud, CAST(count(*) AS BIGINT) AS transactions FROM ({balanced_split_sql()}) GROUP BY 1, 2
+"""
+
+BALANCED_TRAIN_TEST_SQL = (
+    "SELECT txn_id, isFraud, split, ["
+    + ", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURES)
+    + f"] AS features FROM ({balanced_split_sql()})"
+)

@@ -10,6 +10,7 @@ from ..operators import scores as ops
 from ..operators.clustering import mean_silhouette
 from ..operators.transactions import distinct_transactions
 from ..sources.tables import read_card_txns, read_model_scores
+from .reference_sql import DISTINCT_TXNS, confusion_sql, current_pairs_sql, metrics_sql, present_sql
 
 CLUSTERER = "kmeans_k2"
 
@@ -100,3 +101,101 @@ def unmatched_scores_report(spark: SparkSession, folder: str) -> DataFrame:
     """Score rows whose transaction is absent from card_txns."""
     return ops.unmatched_scores(read_model_scores(spark, folder), read_card_txns(spark, folder))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the reports above return.
+
+LATEST_MODEL_SCORES_SQL = """
+    SELECT model_name, txn_id, score_id, model_version, score, prediction, scored_at,
+           CAST(count(*) OVER (PARTITION BY model_name, txn_id) AS BIGINT) AS times_scored
+    FROM model_scores WHERE prediction IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY model_name, txn_id ORDER BY scored_at DESC, score_id DESC) = 1
+"""
+
+CONFUSION_COUNTS_SQL = f"SELECT model_name, {confusion_sql()} FROM ({current_pairs_sql()}) GROUP BY model_name"
+
+_SCORECARD = f"""
+    SELECT {{keys}}, rows, tp, tn, fp, fn, {metrics_sql()}
+    FROM (SELECT {{keys}}, CAST(count(*) AS BIGINT) AS rows, {confusion_sql()}
+          FROM ({{pairs}}) GROUP BY {{keys}})
+"""
+
+ACCURACY_SQL = f"""
+    SELECT model_name, rows, accuracy FROM ({_SCORECARD.format(keys='model_name', pairs=current_pairs_sql())})
+"""
+
+PRECISION_SQL = f"SELECT model_name, precision FROM ({_SCORECARD.format(keys='model_name', pairs=current_pairs_sql())})"
+
+RECALL_SQL = f"SELECT model_name, recall FROM ({_SCORECARD.format(keys='model_name', pairs=current_pairs_sql())})"
+
+MODEL_SCORECARD_SQL = _SCORECARD.format(keys="model_name, model_version", pairs=current_pairs_sql())
+
+SEGMENT_METRICS_SQL = _SCORECARD.format(
+    keys="model_name, cardPresent", pairs=current_pairs_sql(", t.cardPresent AS cardPresent")
+)
+
+METRICS_AT_THRESHOLDS_SQL = f"""
+    SELECT model_name, threshold, tp, tn, fp, fn, {metrics_sql(with_accuracy=False)}
+    FROM (SELECT model_name, threshold,
+                 CAST(count_if(isFraud = 1 AND score > threshold) AS BIGINT) AS tp,
+                 CAST(count_if(isFraud = 0 AND NOT score > threshold) AS BIGINT) AS tn,
+                 CAST(count_if(isFraud = 0 AND score > threshold) AS BIGINT) AS fp,
+                 CAST(count_if(isFraud = 1 AND NOT score > threshold) AS BIGINT) AS fn
+          FROM ({current_pairs_sql()}) p,
+               (SELECT CAST(i AS DOUBLE) / 10 AS threshold FROM range(1, 10) r(i)) th
+          WHERE score IS NOT NULL
+          GROUP BY model_name, threshold)
+"""
+
+CLUSTER_LABEL_METRICS_SQL = f"""
+    WITH p AS (SELECT * FROM ({current_pairs_sql()}) WHERE model_name = 'kmeans_k2'),
+    c AS (SELECT prediction AS cluster, count_if(isFraud = 0) AS n0, count_if(isFraud = 1) AS n1 FROM p GROUP BY 1),
+    r AS (SELECT 'cluster_1_is_fraud' AS reading, cluster = 1 AS flagged, n0, n1 FROM c
+          UNION ALL SELECT 'majority', n1 > n0, n0, n1 FROM c)
+    SELECT reading, tp, tn, fp, fn, {metrics_sql(with_accuracy=False)}
+    FROM (SELECT reading,
+                 CAST(coalesce(sum(CASE WHEN flagged THEN n1 ELSE 0 END), 0) AS BIGINT) AS tp,
+                 CAST(coalesce(sum(CASE WHEN NOT flagged THEN n0 ELSE 0 END), 0) AS BIGINT) AS tn,
+                 CAST(coalesce(sum(CASE WHEN flagged THEN n0 ELSE 0 END), 0) AS BIGINT) AS fp,
+                 CAST(coalesce(sum(CASE WHEN NOT flagged THEN n1 ELSE 0 END), 0) AS BIGINT) AS fn
+          FROM r GROUP BY reading)
+"""
+
+_FEATURE_VALUES = ", ".join(
+    f"CAST(CAST({c} AS INTEGER) AS DOUBLE)" if c in FLAGS else f"CAST({c} AS DOUBLE)" for c in FEATURES
+)
+
+SILHOUETTE_SQL = f"""
+    WITH a AS (
+        SELECT s.txn_id, s.prediction AS cluster, [{_FEATURE_VALUES}] AS x
+        FROM (SELECT * FROM model_scores WHERE model_name = 'kmeans_k2' AND prediction IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY scored_at DESC, score_id DESC) = 1) s
+        JOIN ({DISTINCT_TXNS}) t ON s.txn_id = t.txn_id
+        WHERE {present_sql(FEATURES)}),
+    d AS (
+        SELECT p.txn_id, p.cluster, q.cluster AS other,
+               sum({" + ".join(f"(p.x[{i + 1}] - q.x[{i + 1}]) * (p.x[{i + 1}] - q.x[{i + 1}])" for i in range(len(FEATURES)))}) AS dist,
+               count(*) AS n
+        FROM a p JOIN a q ON p.txn_id <> q.txn_id
+        GROUP BY 1, 2, 3),
+    ab AS (
+        SELECT a.txn_id,
+               max(CASE WHEN d.other = a.cluster THEN d.dist / d.n END) AS a_mean,
+               min(CASE WHEN d.other <> a.cluster THEN d.dist / d.n END) AS b_mean
+        FROM a LEFT JOIN d ON a.txn_id = d.txn_id GROUP BY a.txn_id)
+    SELECT CAST(count(*) AS BIGINT) AS rows,
+           avg(CASE WHEN a_mean IS NULL OR greatest(a_mean, b_mean) = 0 THEN 0.0
+                    ELSE (b_mean - a_mean) / greatest(a_mean, b_mean) END) AS silhouette
+    FROM ab
+"""
+
+FILTER_OUTCOME_SQL = f"""
+    SELECT model_name, txn_id, score_id, score, prediction, isFraud
+    FROM ({current_pairs_sql()}) WHERE isFraud = 1 AND prediction = 0
+"""
+
+UNMATCHED_SCORES_SQL = """
+    SELECT score_id, txn_id, model_name, scored_at FROM model_scores s
+    WHERE NOT EXISTS (SELECT 1 FROM card_txns t WHERE t.txn_id = s.txn_id)
+"""

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.features import FEATURES, KEY, LABEL, NUMERIC_FEATURES, UNUSED_COLUMNS, encode_flags
 from ..operators import profile
@@ -20,8 +21,9 @@ from ..operators.transactions import (
     select_features_label,
     tail_rows,
 )
-from ..sources.tables import read_card_txns
+from ..sources.tables import CARD_TXNS_SCHEMA, read_card_txns
 from .common import transactions
+from .reference_sql import DISTINCT_TXNS, present_sql
 
 
 def encode_flags_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +100,101 @@ def invalid_feature_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_transaction_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """txn_ids delivered more than once, with copy count and arrival range."""
     return repeated_rows(read_card_txns(spark, folder).select(KEY, "ingestedAt"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the reports above return, over views named after
+# the tables.  They are the independent statement the reports are tested
+# against.
+
+_FLAG_INTS = "CAST(cardPresent AS INTEGER) AS cardPresent, CAST(expirationDateKeyInMatch AS INTEGER) AS expirationDateKeyInMatch, CAST(isFraud AS INTEGER) AS isFraud"
+
+ENCODE_FLAGS_SQL = f"SELECT * REPLACE ({_FLAG_INTS}) FROM ({DISTINCT_TXNS})"
+
+DROP_UNUSED_COLUMNS_SQL = f"SELECT * EXCLUDE ({', '.join(UNUSED_COLUMNS)}) FROM ({DISTINCT_TXNS})"
+
+SELECT_FEATURES_LABEL_SQL = (
+    f"SELECT txn_id, {', '.join(NUMERIC_FEATURES)}, {_FLAG_INTS} FROM ({DISTINCT_TXNS})"
+)
+
+ASSEMBLE_FEATURES_SQL = (
+    "SELECT txn_id, ["
+    + ", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURES)
+    + f"] AS features, CAST(isFraud AS INTEGER) AS isFraud FROM ({DISTINCT_TXNS}) WHERE "
+    + present_sql(FEATURES)
+)
+
+FILTER_CLASS_SQL = f"SELECT * FROM ({DISTINCT_TXNS}) WHERE CAST(isFraud AS INTEGER) = 1"
+
+HEAD_ROWS_SQL = f"SELECT * FROM ({DISTINCT_TXNS}) ORDER BY txn_id LIMIT 20"
+
+TAIL_ROWS_SQL = f"SELECT * FROM (SELECT * FROM ({DISTINCT_TXNS}) ORDER BY txn_id DESC LIMIT 10) ORDER BY txn_id"
+
+_SPARK_TYPES = {
+    T.LongType: "bigint", T.DoubleType: "double", T.StringType: "string", T.BooleanType: "boolean",
+    T.DateType: "date", T.TimestampNTZType: "timestamp_ntz",
+}
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS ordinal, '{f.name}' AS column_name, "
+    f"'{_SPARK_TYPES[type(f.dataType)]}' AS data_type, CAST(count({f.name}) AS BIGINT) AS non_null, "
+    f"CAST(count(*) AS BIGINT) AS rows FROM card_txns"
+    for i, f in enumerate(CARD_TXNS_SCHEMA.fields)
+)
+
+DESCRIBE_COLUMNS_SQL = " UNION ALL ".join(
+    (
+        f"SELECT '{f.name}' AS column_name, CAST(count({f.name}) AS BIGINT) AS count, "
+        f"avg(CAST({f.name} AS DOUBLE)) AS mean, stddev_samp(CAST({f.name} AS DOUBLE)) AS stddev, "
+        f"CAST(min({f.name}) AS DOUBLE) AS min, CAST(max({f.name}) AS DOUBLE) AS max, "
+        f"CAST(NULL AS VARCHAR) AS min_text, CAST(NULL AS VARCHAR) AS max_text FROM card_txns"
+    )
+    if isinstance(f.dataType, (T.LongType, T.DoubleType))
+    else (
+        f"SELECT '{f.name}' AS column_name, CAST(count({f.name}) AS BIGINT) AS count, "
+        f"CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS stddev, CAST(NULL AS DOUBLE) AS min, "
+        f"CAST(NULL AS DOUBLE) AS max, min({f.name}) AS min_text, max({f.name}) AS max_text FROM card_txns"
+    )
+    for f in CARD_TXNS_SCHEMA.fields
+    if isinstance(f.dataType, (T.LongType, T.DoubleType, T.StringType))
+)
+
+DESCRIBE_BY_CLASS_SQL = " UNION ALL ".join(
+    f"SELECT CAST(isFraud AS INTEGER) AS isFraud, '{c}' AS feature, "
+    f"CAST(count(x) AS BIGINT) AS count, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min, max(x) AS max "
+    f"FROM (SELECT isFraud, CAST(CAST({c} AS INTEGER) AS DOUBLE) AS x FROM ({DISTINCT_TXNS}) WHERE isFraud IS NOT NULL) "
+    f"GROUP BY 1"
+    if c in ("cardPresent", "expirationDateKeyInMatch")
+    else f"SELECT CAST(isFraud AS INTEGER) AS isFraud, '{c}' AS feature, "
+    f"CAST(count(x) AS BIGINT) AS count, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min, max(x) AS max "
+    f"FROM (SELECT isFraud, CAST({c} AS DOUBLE) AS x FROM ({DISTINCT_TXNS}) WHERE isFraud IS NOT NULL) "
+    f"GROUP BY 1"
+    for c in FEATURES
+)
+
+CLASS_COUNTS_SQL = f"""
+    WITH c AS (SELECT CAST(isFraud AS INTEGER) AS isFraud, count(*) AS transactions
+               FROM ({DISTINCT_TXNS}) GROUP BY 1)
+    SELECT isFraud, CAST(transactions AS BIGINT) AS transactions,
+           transactions / sum(transactions) OVER () AS share
+    FROM c ORDER BY transactions DESC, isFraud ASC NULLS LAST
+"""
+
+TABLE_SHAPE_SQL = f"""
+    SELECT l.isFraud, CAST(count(t.txn_id) AS BIGINT) AS rows, CAST(14 AS INTEGER) AS columns
+    FROM (VALUES (0), (1)) l(isFraud)
+    LEFT JOIN ({DISTINCT_TXNS}) t ON CAST(t.isFraud AS INTEGER) = l.isFraud
+    GROUP BY l.isFraud
+"""
+
+INVALID_FEATURE_ROWS_SQL = (
+    "SELECT txn_id, null_columns FROM (SELECT txn_id, list_filter(["
+    + ", ".join(f"CASE WHEN NOT ({present_sql([c])}) THEN '{c}' END" for c in (*FEATURES, LABEL))
+    + f"], lambda x: x IS NOT NULL) AS null_columns FROM ({DISTINCT_TXNS})) WHERE len(null_columns) > 0"
+)
+
+REPEATED_TRANSACTION_ROWS_SQL = """
+    SELECT txn_id, CAST(count(*) AS BIGINT) AS copies, min(ingestedAt) AS first_ingested_at,
+           max(ingestedAt) AS last_ingested_at
+    FROM card_txns GROUP BY txn_id HAVING count(*) > 1
+"""

@@ -41,9 +41,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Uses the folder already set on the SparkContext, else the
-    ``spark.checkpoint.dir`` setting (and registers it with the context).
-    Raises when neither is set: writing lineage-cutting data to a machine
-    local folder would not survive the loss of that machine.
+    ``spark.checkpoint.dir`` setting.  When neither is set, a folder under
+    the session's warehouse location (``spark.sql.warehouse.dir``, shared
+    storage on a cluster) is registered instead -- never a machine-local
+    temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,9 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF)
     if not configured:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a shared folder before running jobs that checkpoint"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = os.path.join(warehouse, "_rarecatch_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
