@@ -2,14 +2,12 @@
 
 A transaction may be scored several times by one model (rescoring under a
 new version, retries).  The current score of a (model, transaction) pair is
-its latest successful scoring.  It is picked with a hash aggregate
-(``max`` over a ``(scored_at, score_id, ...)`` struct) rather than a window,
-so there is no per-key sort.
-
-The scores are first hash-partitioned on ``txn_id``; that one exchange
-satisfies both the (model, txn) aggregate and the join with the
-transaction labels, which are deduplicated on ``txn_id`` too -- the join
-then needs no further shuffle on either side.
+its latest successful scoring.  It is picked with an aggregate (``max`` over
+a ``(scored_at, score_id, ...)`` struct) rather than a window, so partial
+aggregation collapses a pair's rescorings map-side before the shuffle: even
+a transaction holding a large share of all score rows reaches the reducer as
+one row per map task.  After that the pairs are at most one per (model,
+txn), and the join with the deduplicated labels is on ``txn_id``.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ def latest_scores(scores: DataFrame) -> DataFrame:
     Ties on ``scored_at`` go to the largest ``score_id``.  ``times_scored``
     counts the pair's successful scorings.
     """
-    ok = scores.filter(F.col("prediction").isNotNull()).repartition(KEY)
+    ok = scores.filter(F.col("prediction").isNotNull())
     latest = F.max(
         F.struct("scored_at", "score_id", "model_version", "score", "prediction")
     ).alias("_last")
@@ -149,7 +147,31 @@ def cluster_label_readings(outcomes: DataFrame, cluster: str = "prediction") ->
 
 
 def unmatched_scores(scores: DataFrame, txns: DataFrame) -> DataFrame:
-    """Score rows whose txn_id is in no transaction row (anti join)."""
-    return scores.join(txns.select(KEY), KEY, "left_anti").select(
+    """Score rows whose txn_id is in no transaction row (anti join).
+
+    Transaction ids are made distinct first, so repeated deliveries of one
+    transaction are combined map-side instead of all reaching one task.
+    """
+    return scores.join(txns.select(KEY).distinct(), KEY, "left_anti").select(
         "score_id", KEY, "model_name", "scored_at"
     )
+
+
+def score_calibration(outcomes: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model and score bin: rows, mean score and observed fraud rate.
+
+    Bin b holds scores in [b/bins, (b+1)/bins), with a score of exactly 1 in
+    the top bin.  Scores outside [0, 1] or null are left out.
+    """
+    scored = outcomes.filter(F.col("score").between(0.0, 1.0))
+    b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    return (
+        scored.groupBy("model_name", b.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("score").alias("mean_score"),
+            F.avg(F.col(LABEL).cast("double")).alias("fraud_rate"),
+        )
+        .withColumn("bin_low", F.col("bin") / F.lit(float(bins)))
+        .select("model_name", "bin", "bin_low", "rows", "mean_score", "fraud_rate")
+    )

@@ -103,6 +103,11 @@ def unmatched_scores_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def score_calibration_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed fraud rate against mean score in ten score bins, per classifier."""
+    return ops.score_calibration(_outcomes(spark, folder))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the reports above return.
 
@@ -199,3 +204,11 @@ UNMATCHED_SCORES_SQL = """
     SELECT score_id, txn_id, model_name, scored_at FROM model_scores s
     WHERE NOT EXISTS (SELECT 1 FROM card_txns t WHERE t.txn_id = s.txn_id)
 """
+
+SCORE_CALIBRATION_SQL = f"""
+    SELECT model_name, bin, bin / 10.0 AS bin_low, CAST(count(*) AS BIGINT) AS rows,
+           avg(score) AS mean_score, avg(CAST(isFraud AS DOUBLE)) AS fraud_rate
+    FROM (SELECT *, CAST(least(floor(score * 10), 9) AS INTEGER) AS bin
+          FROM ({current_pairs_sql()}) WHERE score BETWEEN 0.0 AND 1.0)
+    GROUP BY model_name, bin
+"""

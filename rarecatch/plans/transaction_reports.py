@@ -102,6 +102,29 @@ def repeated_transaction_rows_report(spark: SparkSession, folder: str) -> DataFr
     return repeated_rows(read_card_txns(spark, folder).select(KEY, "ingestedAt"))
 
 
+def fraud_rate_by_category_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud count, rate and amounts per (merchant category, card present).
+
+    Over distinct labelled transactions; a null category or flag is its own
+    group.  Grouping keys have few values, so partial aggregation reduces
+    every task to a handful of rows before the shuffle, however skewed the
+    categories are.
+    """
+    labelled = transactions(spark, folder).filter(F.col(LABEL).isNotNull())
+    fraud = F.col(LABEL).cast("int") == 1
+    return (
+        labelled.groupBy("merchantCategoryCode", "cardPresent")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.count_if(fraud).cast("bigint").alias("fraud"),
+            F.sum("transactionAmount").alias("amount"),
+            F.coalesce(F.sum(F.when(fraud, F.col("transactionAmount"))), F.lit(0.0)).alias("fraud_amount"),
+        )
+        .withColumn("fraud_rate", F.col("fraud") / F.col("transactions"))
+        .select("merchantCategoryCode", "cardPresent", "transactions", "fraud", "fraud_rate", "amount", "fraud_amount")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the reports above return, over views named after
 # the tables.  They are the independent statement the reports are tested
@@ -198,3 +221,12 @@ REPEATED_TRANSACTION_ROWS_SQL = """
            max(ingestedAt) AS last_ingested_at
     FROM card_txns GROUP BY txn_id HAVING count(*) > 1
 """
+
+FRAUD_RATE_BY_CATEGORY_SQL = f"""
+    SELECT merchantCategoryCode, cardPresent, CAST(count(*) AS BIGINT) AS transactions,
+           CAST(count_if(isFraud) AS BIGINT) AS fraud, count_if(isFraud) / count(*) AS fraud_rate,
+           sum(transactionAmount) AS amount,
+           coalesce(sum(CASE WHEN isFraud THEN transactionAmount END), 0.0) AS fraud_amount
+    FROM ({DISTINCT_TXNS}) WHERE isFraud IS NOT NULL
+    GROUP BY merchantCategoryCode, cardPresent
+"""

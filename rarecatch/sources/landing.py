@@ -93,7 +93,7 @@ def json_records(lines: DataFrame) -> DataFrame:
     ))
 
 
-def _parse_value(v: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def parse_value(v: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(typed value, converts-ok flag) for one text value.
 
     An empty or null value is null (and fine) outside text columns.
@@ -138,7 +138,7 @@ def typed_record(
     typed, fines = [], []
     for name, dtype in fields:
         v = F.try_element_at(record, F.lit(name))
-        value, fine = _parse_value(v, dtype)
+        value, fine = parse_value(v, dtype)
         typed.append(value.cast(dtype).alias(name))
         fines.append(fine)
     names = F.array(*[F.lit(name) for name, _ in fields])
@@ -227,7 +227,7 @@ def csv_scan(lines: DataFrame) -> DataFrame:
         v = F.col(c)
         bits = F.lit(0)
         for i, (_, dtype) in enumerate(_LADDER):
-            _, fine = _parse_value(v, dtype)
+            _, fine = parse_value(v, dtype)
             bits = bits + F.when(fine, F.lit(1 << i)).otherwise(F.lit(0))
         masks.append(F.bit_and(F.when(v.isNotNull(), bits)).alias(c))
     fits = values.agg(*masks).collect()[0].asDict()
@@ -240,6 +240,6 @@ def csv_scan(lines: DataFrame) -> DataFrame:
                 if mask & (1 << i):
                     chosen = dtype
                     break
-        typed, _ = _parse_value(F.col(c), chosen)
+        typed, _ = parse_value(F.col(c), chosen)
         columns.append(typed.cast(chosen).alias(c))
     return values.select("line_id", *columns)

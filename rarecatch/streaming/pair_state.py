@@ -44,10 +44,16 @@ def current_outcome(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     previous = tuple(state.get) if state.exists else None
     best = previous
     for pdf in batches:
-        for at, sid, pred, label in zip(pdf["scored_at_us"], pdf["score_id"], pdf["prediction"], pdf["isFraud"]):
-            candidate = (int(at), int(sid), outcome_cell(int(label), int(pred)))
-            if best is None or candidate[:2] > best[:2]:
-                best = candidate
+        # Latest row of this chunk, vectorised: a pair with many rescorings
+        # costs one sort of its rows, not a Python loop over them.
+        last = pdf.sort_values(["scored_at_us", "score_id"]).iloc[-1]
+        candidate = (
+            int(last["scored_at_us"]),
+            int(last["score_id"]),
+            outcome_cell(int(last["isFraud"]), int(last["prediction"])),
+        )
+        if best is None or candidate[:2] > best[:2]:
+            best = candidate
     if best is None or best == previous:
         return
     state.update(best)

@@ -122,3 +122,18 @@ def test_ingest_merges_first_arrival_and_is_idempotent(spark):
     assert [(r.file_name, r.reason) for r in quarantine_table(spark, quarantine).collect()] == [
         ("feed/2.csv", "field_count")
     ]
+
+
+def test_file_readers(spark):
+    from rarecatch.sources.files import read_csv, read_jsonl
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    csv_path, json_path = os.path.join(root, "t.csv"), os.path.join(root, "t.jsonl")
+    with open(csv_path, "w") as fh:
+        fh.write("a,b,c\n0123,,True\n7,\"x,y\",False\n")
+    with open(json_path, "w") as fh:
+        fh.write(json.dumps(_record(5, cardCVV="0386", enteredCVV="")) + "\n")
+    csv_rows = read_csv(spark, csv_path).orderBy("a").collect()
+    assert [(r.a, r.b, r.c) for r in csv_rows] == [(7, "x,y", False), (123, None, True)]
+    rec = read_jsonl(spark, json_path).first()
+    assert (rec.cardCVV, rec.enteredCVV, rec.merchantCity) == (386, None, "")

@@ -42,6 +42,8 @@ REPORTS = {
     "silhouette": score_reports.silhouette_report,
     "filter_outcome": score_reports.filter_outcome_report,
     "unmatched_scores": score_reports.unmatched_scores_report,
+    "fraud_rate_by_category": transaction_reports.fraud_rate_by_category_report,
+    "score_calibration": score_reports.score_calibration_report,
 }
 
 ORDERED = {"class_counts", "head_rows", "tail_rows"}
