@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL that states, in DuckDB, what reports return.
+"""Shared pieces of the expected-result SQL that states, in DuckDB, what reports return.
 
-The reference SQL of each report lives beside the report (``*_SQL`` constants
+The expected-result SQL of each report lives beside the report (``*_SQL`` constants
 in the plans modules).  These helpers spell out the parts every statement
 repeats -- one row per transaction, the salted hash, the balanced set -- as
 plain SQL text, so each statement stays self-contained.

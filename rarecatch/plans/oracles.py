@@ -1,4 +1,4 @@
-"""Index of the reference SQL statements, by report name."""
+"""Index of the expected-result SQL statements, by report name."""
 
 from __future__ import annotations
 

@@ -13,7 +13,7 @@ from ..operators import sampling
 from ..operators.transactions import assemble_array
 from ..session import scratch_path
 from .common import balanced_rows, balanced_split, model_rows, transactions
-from .reference_sql import DISTINCT_TXNS, balanced_split_sql, balanced_sql, hash_sql
+from .expected_sql import DISTINCT_TXNS, balanced_split_sql, balanced_sql, hash_sql
 
 
 def sample_exact_report(spark: SparkSession, folder: str, n: int = 1000, salt: str = "sample") -> DataFrame:
@@ -89,7 +89,7 @@ def balanced_train_test_report(spark: SparkSession, folder: str, output: str | N
     return write_balanced_train_test(transactions(spark, folder), target)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements of what the reports above return.
 
 SAMPLE_EXACT_SQL = f"""

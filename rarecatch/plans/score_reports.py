@@ -10,7 +10,7 @@ from ..operators import scores as ops
 from ..operators.clustering import mean_silhouette
 from ..operators.transactions import distinct_transactions
 from ..sources.tables import read_card_txns, read_model_scores
-from .reference_sql import DISTINCT_TXNS, confusion_sql, current_pairs_sql, metrics_sql, present_sql
+from .expected_sql import DISTINCT_TXNS, confusion_sql, current_pairs_sql, metrics_sql, present_sql
 
 CLUSTERER = "kmeans_k2"
 
@@ -108,7 +108,7 @@ def score_calibration_report(spark: SparkSession, folder: str) -> DataFrame:
     return ops.score_calibration(_outcomes(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements of what the reports above return.
 
 LATEST_MODEL_SCORES_SQL = """

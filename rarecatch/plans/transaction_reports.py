@@ -23,7 +23,7 @@ from ..operators.transactions import (
 )
 from ..sources.tables import CARD_TXNS_SCHEMA, read_card_txns
 from .common import transactions
-from .reference_sql import DISTINCT_TXNS, present_sql
+from .expected_sql import DISTINCT_TXNS, present_sql
 
 
 def encode_flags_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +125,7 @@ def fraud_rate_by_category_report(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements of what the reports above return, over views named after
 # the tables.  They are the independent statement the reports are tested
 # against.

@@ -1,4 +1,4 @@
-"""Reports against their reference SQL, run by DuckDB over the same tables."""
+"""Reports against their expected-result SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -49,13 +49,13 @@ REPORTS = {
 ORDERED = {"class_counts", "head_rows", "tail_rows"}
 
 
-def test_every_reference_statement_has_a_report():
+def test_every_expected_statement_has_a_report():
     assert set(oracle_queries()) == set(REPORTS)
 
 
 @pytest.mark.parametrize("table_folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_report_matches_reference_sql(spark, name, table_folder):
+def test_report_matches_expected_sql(spark, name, table_folder):
     path = folder(table_folder)
     got = REPORTS[name](spark, path)
     expected = duck(path).execute(oracle_queries()[name])
