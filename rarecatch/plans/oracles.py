@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from . import landing_reports as landing
 from . import sampling_reports as sampling
 from . import score_reports as scores
 from . import transaction_reports as txns
@@ -45,4 +46,8 @@ def oracle_queries() -> dict[str, str]:
         "unmatched_scores": scores.UNMATCHED_SCORES_SQL,
         "fraud_rate_by_category": txns.FRAUD_RATE_BY_CATEGORY_SQL,
         "score_calibration": scores.SCORE_CALIBRATION_SQL,
+        "jsonl_scan": landing.JSONL_SCAN_SQL,
+        "union_rows": landing.UNION_ROWS_SQL,
+        "malformed_landing_lines": landing.MALFORMED_LANDING_LINES_SQL,
+        "ingest_landing_files": landing.INGEST_LANDING_FILES_SQL,
     }

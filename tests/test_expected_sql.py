@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, folder, rows_of, same_rows
-from rarecatch.plans import sampling_reports, score_reports, transaction_reports
+from rarecatch.plans import landing_reports, sampling_reports, score_reports, transaction_reports
 from rarecatch.plans.oracles import oracle_queries
 
 REPORTS = {
@@ -44,6 +44,10 @@ REPORTS = {
     "unmatched_scores": score_reports.unmatched_scores_report,
     "fraud_rate_by_category": transaction_reports.fraud_rate_by_category_report,
     "score_calibration": score_reports.score_calibration_report,
+    "jsonl_scan": landing_reports.jsonl_scan_report,
+    "union_rows": landing_reports.union_rows_report,
+    "malformed_landing_lines": landing_reports.malformed_landing_lines_report,
+    "ingest_landing_files": landing_reports.ingest_landing_files_report,
 }
 
 ORDERED = {"class_counts", "head_rows", "tail_rows"}
