@@ -103,7 +103,8 @@ def invalid_rows_result(spark: SparkSession, output: str) -> DataFrame:
     return read_appended(spark, output, INVALID_SCHEMA)
 
 
-def _complete_features(feed: DataFrame) -> DataFrame:
+def complete_features(feed: DataFrame) -> DataFrame:
+    """Distinct transactions with every feature present: txn_id and the 11 features (flags 0/1)."""
     enc = encode_flags(distinct_feed(feed).select(KEY, *FEATURES), FLAGS)
     return enc.filter(all_present(enc, FEATURES))
 
@@ -123,7 +124,7 @@ def start_score_logistic(
     The fitted coefficients are bound into the plan as literals when the
     query starts, so the model is loaded once, not per batch.
     """
-    scored = score_logistic(_complete_features(feed), terms).select(KEY, "probability", "prediction")
+    scored = score_logistic(complete_features(feed), terms).select(KEY, "probability", "prediction")
     return start_append(scored, output, checkpoint, trigger)
 
 
@@ -140,7 +141,7 @@ def start_kmeans_assign(
 ) -> StreamingQuery:
     """Assign each distinct, complete transaction to its nearest fixed centre."""
     idx, _ = nearest_center(FEATURES, centers)
-    assigned = _complete_features(feed).select(KEY, idx.alias("cluster"))
+    assigned = complete_features(feed).select(KEY, idx.alias("cluster"))
     return start_append(assigned, output, checkpoint, trigger)
 
 

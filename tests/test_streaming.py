@@ -58,3 +58,48 @@ def test_invalid_rows_stream_equals_batch(spark):
     got = rows_of(jobs.invalid_rows_result(spark, out).collect())
     want = rows_of(transaction_reports.invalid_feature_rows_report(spark, folder("odd")).collect())
     assert same_rows(got, want)
+
+
+def test_landing_stream_equals_batch_ingest(spark):
+    from rarecatch.plans.landing_reports import ingest_landing_files_report
+    from rarecatch.sources.tables import read_landing_lines
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed_dir, table, quarantine, chk = (os.path.join(root, n) for n in ("feed", "t", "q", "chk"))
+    lines = read_landing_lines(spark, folder("odd"))
+    # Whole files arrive together: cut the feed by arrival time of files.
+    files = [r.received_at for r in lines.select("received_at").distinct().orderBy("received_at").collect()]
+    for at in files:
+        lines.filter(F.col("received_at") == at).coalesce(1).write.mode("append").parquet(feed_dir)
+    jobs.start_ingest_landing(feeds.landing_feed(spark, feed_dir, 1), table, quarantine, chk).awaitTermination()
+    got = rows_of(jobs.ingest_landing_result(spark, table).collect())
+    want = rows_of(ingest_landing_files_report(spark, folder("odd"), os.path.join(root, "batch")).collect())
+    assert same_rows(got, want)
+
+
+def test_scoring_streams_equal_batch_scoring(spark):
+    from rarecatch.functions.features import FEATURES
+    from rarecatch.operators import models
+    from rarecatch.operators.clustering import assign_clusters
+    from rarecatch.plans.common import balanced_split, part, transactions
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed_dir = os.path.join(root, "feed")
+    txns = read_card_txns(spark, folder("odd"))
+    split = balanced_split(txns)
+    terms = models.logistic_terms(models.fit_logistic(part(split, "train")))
+    centers = models.fit_kmeans(part(split, "train"), FEATURES, k=2, seed=0)
+    _write_parts(txns, "ingestedAt", feed_dir, 3)
+    jobs.start_score_logistic(
+        feeds.transaction_feed(spark, feed_dir, 1), terms, os.path.join(root, "s"), os.path.join(root, "cs")
+    ).awaitTermination()
+    jobs.start_kmeans_assign(
+        feeds.transaction_feed(spark, feed_dir, 1), centers, os.path.join(root, "k"), os.path.join(root, "ck")
+    ).awaitTermination()
+    complete = jobs.complete_features(transactions(spark, folder("odd")))
+    want_scores = models.score_logistic(complete, terms).select("txn_id", "probability", "prediction")
+    want_clusters = assign_clusters(complete, FEATURES, centers).select("txn_id", "cluster")
+    assert same_rows(rows_of(jobs.score_logistic_result(spark, os.path.join(root, "s")).collect()),
+                     rows_of(want_scores.collect()))
+    assert same_rows(rows_of(jobs.kmeans_assign_result(spark, os.path.join(root, "k")).collect()),
+                     rows_of(want_clusters.collect()))
