@@ -65,14 +65,14 @@ def write_balanced_train_test(txns: DataFrame, output: str) -> DataFrame:
     """Write the balanced train and test sets as Parquet folders under ``output``.
 
     Rows carry txn_id, isFraud, split and the 11-feature array.  Writes
-    ``output/train`` and ``output/test`` and returns both read back as one
-    DataFrame.
+    ``output/train`` and ``output/test`` (failing if either exists) and
+    returns both read back as one DataFrame.
     """
     split = balanced_split(txns, checkpoint=False)
     table = assemble_array(split.drop("split")).join(split.select(KEY, "split"), KEY)
     table = table.select(KEY, LABEL, "split", "features")
     for name in ("train", "test"):
-        table.filter(F.col("split") == name).write.mode("overwrite").parquet(os.path.join(output, name))
+        table.filter(F.col("split") == name).write.mode("errorifexists").parquet(os.path.join(output, name))
     spark = txns.sparkSession
     return spark.read.parquet(os.path.join(output, "train")).unionByName(
         spark.read.parquet(os.path.join(output, "test"))

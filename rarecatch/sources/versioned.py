@@ -1,52 +1,61 @@
-"""A minimal versioned Parquet table: immutable version folders plus commit markers.
-
-Each write produces ``<root>/v<N>`` and, only after the data is complete, a
-commit marker ``<root>/_commits/v<N>``.  Readers see the highest committed
-version, so a writer that dies half-way leaves nothing visible, and rerunning
-the same version number overwrites the unfinished folder.  This gives
-idempotent, resumable upserts on any Hadoop-compatible shared storage without
-an external table format.
+"""A minimal versioned Parquet table: immutable attempt folders plus commit markers.
+
+Each write of version N goes to a fresh folder ``<root>/v<N>-<attempt>`` and,
+only after the data is complete, a commit marker
+``<root>/_commits/v<N>-<attempt>`` names it.  Readers see the highest
+committed version, so a writer that dies half-way leaves nothing visible.
+Nothing is ever overwritten or deleted: replaying version N writes a new
+attempt folder, and because a version's content is a pure function of the
+previous version and the batch, any committed attempt of N is as good as
+another.  This gives idempotent, resumable upserts on any Hadoop-compatible
+shared storage without an external table format.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_COMMITS = "_commits"
 
-def _version_dir(root: str, version: int) -> str:
-    return os.path.join(root, f"v{version:010d}")
 
-
-def _commit_dir(root: str, version: int) -> str:
-    return os.path.join(root, "_commits", f"v{version:010d}")
+def _committed(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("version long, folder string").json(os.path.join(root, _COMMITS, "*"))
+    except AnalysisException:
+        return None
 
 
 def latest_version(spark: SparkSession, root: str) -> int:
     """Highest committed version under ``root`` (0 when there is none)."""
-    try:
-        marks = spark.read.schema("version long").json(os.path.join(root, "_commits", "*"))
-        row = marks.agg({"version": "max"}).collect()[0][0]
-    except AnalysisException:
+    marks = _committed(spark, root)
+    if marks is None:
         return 0
-    return int(row or 0)
+    return int(marks.agg(F.max("version")).collect()[0][0] or 0)
 
 
 def read_version(spark: SparkSession, root: str, schema: T.StructType, version: int | None = None) -> DataFrame:
     """The given (default: latest committed) version; empty with ``schema`` when none."""
+    marks = _committed(spark, root)
     v = latest_version(spark, root) if version is None else version
-    if v == 0:
+    if marks is None or v == 0:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_version_dir(root, v))
+    found = marks.filter(F.col("version") == v).agg(F.min("folder")).collect()[0][0]
+    if found is None:
+        raise ValueError(f"version {v} of {root} is not committed")
+    return spark.read.schema(schema).parquet(os.path.join(root, found))
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as ``version`` and commit it (overwrites an uncommitted attempt)."""
-    df.write.mode("overwrite").parquet(_version_dir(root, version))
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as a new attempt of ``version`` and commit it; returns the folder name."""
+    folder = f"v{version:010d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(os.path.join(root, folder))
     spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("overwrite").json(
-        _commit_dir(root, version)
-    )
+    marker = spark.createDataFrame([(version, folder)], "version long, folder string").coalesce(1)
+    marker.write.mode("errorifexists").json(os.path.join(root, _COMMITS, folder))
+    return folder

@@ -10,16 +10,19 @@ Two sink shapes are used:
   Parquet file sink, which commits each micro-batch atomically through its
   own metadata log -- replays never duplicate rows;
 * running aggregates are written by ``foreachBatch`` as one snapshot folder
-  per micro-batch (``batch_id=<n>``), overwritten on replay, so the latest
-  snapshot is always exact.
+  per micro-batch attempt (``batch_id=<n>/attempt=<id>``).  A replayed
+  micro-batch writes a second, identical attempt instead of overwriting, and
+  readers use one attempt per batch, so the latest snapshot is always exact
+  and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -60,21 +63,39 @@ def start_append(df: DataFrame, output: str, checkpoint: str, trigger: dict | No
     return _start(df.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, trigger)
 
 
+def write_snapshot(batch: DataFrame, output: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as a new attempt folder of ``batch_id``."""
+    folder = os.path.join(output, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex[:12]}")
+    batch.write.mode("errorifexists").parquet(folder)
+
+
 def start_snapshots(
     df: DataFrame, output: str, checkpoint: str, mode: str = "update", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Write each micro-batch's aggregate rows to ``output/batch_id=<n>``.
+    """Write each micro-batch's aggregate rows under ``output/batch_id=<n>``.
 
     ``mode`` is ``update`` (changed keys only) or ``complete`` (all keys).
-    A replayed batch overwrites its own folder.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
+        write_snapshot(batch, output, batch_id)
 
     return _start(df.writeStream.outputMode(mode).foreachBatch(write), checkpoint, trigger)
 
 
+def read_snapshots(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """Snapshot rows with their ``batch_id``, one attempt per batch (empty before the first)."""
+    full = T.StructType(
+        schema.fields + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+    )
+    try:
+        snaps = spark.read.schema(full).parquet(output)
+    except AnalysisException:
+        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
+    first = snaps.withColumn("_first", F.min("attempt").over(Window.partitionBy("batch_id")))
+    return first.filter(F.col("attempt") == F.col("_first")).drop("attempt", "_first")
+
+
 def read_appended(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
     """Committed rows of a file sink (empty with ``schema`` before the first commit)."""
     try:
@@ -88,10 +109,7 @@ def latest_snapshot(spark: SparkSession, output: str, keys: list[str], schema: T
 
     With no ``keys`` (a global aggregate) the whole latest batch is returned.
     """
-    try:
-        snaps = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(output)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    snaps = read_snapshots(spark, output, schema)
     values = [c for c in schema.names if c not in keys]
     if not keys:
         last = snaps.agg(F.max("batch_id")).collect()[0][0]

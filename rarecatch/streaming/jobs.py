@@ -14,7 +14,6 @@ store (use the RocksDB state store provider for large feeds).
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from ..operators.ingest import ingest_batch, typed_table
 from ..operators.models import score_logistic
 from ..operators.transactions import invalid_feature_rows
 from . import pair_state
-from .feeds import latest_snapshot, read_appended, start_append, start_snapshots
+from .feeds import latest_snapshot, read_appended, read_snapshots, start_append, start_snapshots, write_snapshot
 from .pair_state import CELLS, DELTA_SCHEMA, PAIR_STATE_SCHEMA, current_outcome
 
 CLASS_COUNTS_SCHEMA = T.StructType(
@@ -188,7 +187,7 @@ def start_model_confusion(
         totals = previous.unionByName(change).groupBy("model_name").agg(
             *[F.sum(c).cast("bigint").alias(c) for c in CELLS]
         )
-        totals.write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
+        write_snapshot(totals, output, batch_id)
 
     writer = deltas.writeStream.outputMode("update").foreachBatch(add)
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
@@ -196,10 +195,7 @@ def start_model_confusion(
 
 
 def _totals_before(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
-    snaps = read_appended(
-        spark, output, T.StructType(CONFUSION_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    )
-    earlier = snaps.filter(F.col("batch_id") < batch_id)
+    earlier = read_snapshots(spark, output, CONFUSION_SCHEMA).filter(F.col("batch_id") < batch_id)
     last = earlier.agg(F.max("batch_id")).collect()[0][0]
     if last is None:
         return spark.createDataFrame([], CONFUSION_SCHEMA)
