@@ -31,7 +31,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.features import FEATURES, KEY, LABEL
-from ..functions.hashing import hash_uniform
 from ..functions.ratios import safe_ratio
 from ..session import reliable_checkpoint
 from .clustering import nearest_center
