@@ -25,8 +25,9 @@ from ..sources.tables import read_card_txns, read_landing_lines
 from .common import balanced_rows, balanced_split, model_rows, part
 from .evaluation import METRIC_COLUMNS, split_metrics
 
-IN_TRAIN = F.col("split") == "train"
-IN_TEST = F.col("split") == "test"
+
+def _in(part_name: str):
+    return F.col("split") == part_name
 
 
 def logistic_workflow(txns: DataFrame) -> dict[str, DataFrame]:
@@ -35,10 +36,10 @@ def logistic_workflow(txns: DataFrame) -> dict[str, DataFrame]:
     terms = models.logistic_terms(models.fit_logistic(part(split, "train")))
     scored = models.score_logistic(split, terms)
     return {
-        "metrics": split_metrics(scored, IN_TRAIN, IN_TEST).select(*METRIC_COLUMNS),
+        "metrics": split_metrics(scored, _in("train"), _in("test")).select(*METRIC_COLUMNS),
         "label_counts_before": profile.class_counts(model_rows(txns).select(LABEL)),
         "label_counts_after": profile.class_counts(split.select(LABEL)),
-        "fraud_examples": scored.filter(IN_TEST & (F.col(LABEL) == 1)).orderBy(KEY).limit(5),
+        "fraud_examples": scored.filter(_in("test") & (F.col(LABEL) == 1)).orderBy(KEY).limit(5),
     }
 
 
@@ -49,7 +50,7 @@ def forest_workflow(txns: DataFrame) -> dict[str, DataFrame]:
         part(split, "train"), num_trees=10, max_depth=5, max_bins=32, feature_subset="sqrt", seed=42
     )
     scored = models.score_classifier(model, split)
-    metrics = split_metrics(scored, IN_TRAIN, IN_TEST)
+    metrics = split_metrics(scored, _in("train"), _in("test"))
     return {
         "metrics": metrics.select(
             "train_rows", "test_rows", (F.col("tp") + F.col("tn")).alias("correct"), "accuracy"
@@ -72,7 +73,7 @@ def cluster_workflow(txns: DataFrame, scaled: bool = False) -> dict[str, DataFra
     stats = cluster_statistics(part(assigned, "test"), FEATURES, "prediction")
     scored = assigned.withColumn("silhouette", silhouette_column(stats, FEATURES, "prediction"))
     metrics = split_metrics(
-        scored, IN_TRAIN, IN_TEST, extra={"silhouette": F.avg(F.when(IN_TEST, F.col("silhouette")))}
+        scored, _in("train"), _in("test"), extra={"silhouette": F.avg(F.when(_in("test"), F.col("silhouette")))}
     )
     return {
         "metrics": metrics.select(
@@ -91,7 +92,7 @@ def logistic_workflow_train_balanced(txns: DataFrame) -> dict[str, DataFrame]:
     balanced_train = reliable_checkpoint(train_rows.filter(in_balanced))
     terms = models.logistic_terms(models.fit_logistic(balanced_train))
     scored = models.score_logistic(rows, terms)
-    metrics = split_metrics(scored, IN_TRAIN & in_balanced, IN_TEST)
+    metrics = split_metrics(scored, _in("train") & in_balanced, _in("test"))
     return {"metrics": metrics.select(*METRIC_COLUMNS)}
 
 
@@ -102,10 +103,10 @@ def compare_logistic_forest(txns: DataFrame) -> dict[str, DataFrame]:
     terms = models.logistic_terms(models.fit_logistic(train))
     forest = models.fit_forest(train, num_trees=10, max_depth=5, max_bins=32, feature_subset="sqrt", seed=42)
     cols = ["model", "test_rows", "tp", "tn", "fp", "fn", "accuracy", "precision", "recall", "f1"]
-    logistic = split_metrics(models.score_logistic(split, terms), IN_TRAIN, IN_TEST).withColumn(
+    logistic = split_metrics(models.score_logistic(split, terms), _in("train"), _in("test")).withColumn(
         "model", F.lit("logistic")
     )
-    trees = split_metrics(models.score_classifier(forest, split), IN_TRAIN, IN_TEST).withColumn(
+    trees = split_metrics(models.score_classifier(forest, split), _in("train"), _in("test")).withColumn(
         "model", F.lit("forest")
     )
     return {"metrics": logistic.select(*cols).unionByName(trees.select(*cols))}
@@ -124,7 +125,7 @@ def split_salt_stability(
     def run(salt: str) -> DataFrame:
         split = random_split(balanced, 0.7, salt)
         terms = models.logistic_terms(models.fit_logistic(part(split, "train")))
-        metrics = split_metrics(models.score_logistic(split, terms), IN_TRAIN, IN_TEST)
+        metrics = split_metrics(models.score_logistic(split, terms), _in("train"), _in("test"))
         return metrics.select(F.lit(salt).alias("salt"), *METRIC_COLUMNS)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -194,10 +195,10 @@ def compare_models(records: DataFrame) -> dict[str, DataFrame]:
         train, features, num_trees=80, max_depth=30, max_bins=256, feature_subset="all",
         min_instances_per_node=30, seed=101,
     )
-    logistic = split_metrics(models.score_logistic(split, terms), IN_TRAIN, IN_TEST).select(
+    logistic = split_metrics(models.score_logistic(split, terms), _in("train"), _in("test")).select(
         F.lit("logistic_l2").alias("model"), "train_rows", "test_rows", "accuracy"
     )
-    bagged = split_metrics(models.score_classifier(forest, split, features), IN_TRAIN, IN_TEST).select(
+    bagged = split_metrics(models.score_classifier(forest, split, features), _in("train"), _in("test")).select(
         F.lit("bagged_forest").alias("model"), "train_rows", "test_rows", "accuracy"
     )
     return {
