@@ -185,3 +185,35 @@ INGEST_LANDING_FILES_SQL = f"""
     FROM ({_classified_sql()}) WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY received_at, file_name, line_no) = 1
 """
+
+# csv_scan infers its types from the data; on the delivered files the
+# inference settles on these types, which the statement below spells out.
+CSV_SCAN_TYPES_ON_FEED = {
+    "txn_id": T.LongType(), "accountNumber": T.IntegerType(), "customerId": T.IntegerType(),
+    "creditLimit": T.DoubleType(), "availableMoney": T.DoubleType(), "transactionDateTime": T.TimestampType(),
+    "transactionAmount": T.DoubleType(), "posEntryMode": T.IntegerType(), "posConditionCode": T.IntegerType(),
+    "accountOpenDate": T.DateType(), "dateOfLastAddressChange": T.DateType(), "cardCVV": T.IntegerType(),
+    "enteredCVV": T.IntegerType(), "cardLast4Digits": T.IntegerType(), "currentBalance": T.DoubleType(),
+    "cardPresent": T.BooleanType(), "expirationDateKeyInMatch": T.BooleanType(), "isFraud": T.BooleanType(),
+}
+
+
+def _csv_cell_sql(name: str) -> str:
+    v = f"NULLIF(v_{name}, '')"
+    dtype = CSV_SCAN_TYPES_ON_FEED.get(name, T.StringType())
+    if isinstance(dtype, T.StringType):
+        return f"{v} AS {name}"
+    sql_type = {T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.DoubleType: "DOUBLE"}.get(type(dtype))
+    if sql_type:
+        return f"TRY_CAST({v} AS {sql_type}) AS {name}"
+    if isinstance(dtype, T.BooleanType):
+        return f"CASE lower({v}) WHEN 'true' THEN true WHEN 'false' THEN false END AS {name}"
+    if isinstance(dtype, T.DateType):
+        return f"CAST(TRY_STRPTIME({v}, '%Y-%m-%d') AS DATE) AS {name}"
+    return f"TRY_STRPTIME({v}, '%Y-%m-%dT%H:%M:%S') AS {name}"
+
+
+CSV_SCAN_SQL = f"""
+    SELECT line_id, {", ".join(_csv_cell_sql(n) for n in RECORD_COLUMNS)}
+    FROM ({_parsed_lines_sql()}) WHERE format = 'csv'
+"""

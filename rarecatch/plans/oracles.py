@@ -49,5 +49,6 @@ def oracle_queries() -> dict[str, str]:
         "jsonl_scan": landing.JSONL_SCAN_SQL,
         "union_rows": landing.UNION_ROWS_SQL,
         "malformed_landing_lines": landing.MALFORMED_LANDING_LINES_SQL,
+        "csv_scan": landing.CSV_SCAN_SQL,
         "ingest_landing_files": landing.INGEST_LANDING_FILES_SQL,
     }
