@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ def test_sample_exact_equals_window_ranks(spark, max_candidates):
     assert {r.txn_id: r.sample_rank for r in got.collect()} == want
 
 
+def test_sample_exact_of_zero_rows_is_empty(spark):
+    assert sampling.sample_exact(_ids(spark, 50), 0).count() == 0
+
+
 def test_sample_exact_short_input_returns_all(spark):
     got = sampling.sample_exact(_ids(spark, 4), 10).collect()
     assert sorted(r.sample_rank for r in got) == [1, 2, 3, 4]
@@ -95,3 +101,13 @@ def test_bernoulli_undersample_within_bound(spark):
     fraud = 20000 // 50
     assert counts[1] == fraud
     assert abs(counts[0] - fraud) <= 4 * fraud ** 0.5 + 1
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.integers(1, 2500), n=st.integers(0, 2600), max_candidates=st.integers(1, 60))
+def test_sample_exact_matches_brute_force(spark, rows, n, max_candidates):
+    df = _ids(spark, rows, 4)
+    ranks = _window_ranks(df, "prop")
+    want = {k: v for k, v in ranks.items() if v <= n}
+    got = sampling.sample_exact(df, n, "prop", max_candidates=max_candidates)
+    assert {r.txn_id: r.sample_rank for r in got.collect()} == want
