@@ -60,40 +60,79 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
 
 
-def merge_first_arrival(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per txn_id: the earliest-arriving record among both inputs."""
+def first_arrival(rows: DataFrame) -> DataFrame:
+    """One row per txn_id: the earliest-arriving record (received_at, file_name, line_no)."""
     payload = [c for c in TYPED_SCHEMA.names if c not in ("txn_id", *ORDER_COLUMNS)]
-    both = existing.select(*TYPED_SCHEMA.names).unionByName(incoming.select(*TYPED_SCHEMA.names))
     first = F.min(F.struct(*ORDER_COLUMNS, *payload)).alias("_first")
-    return both.groupBy("txn_id").agg(first).select(
-        "txn_id", *[F.col(f"_first.{c}").alias(c) for c in payload], *[F.col(f"_first.{c}").alias(c) for c in ORDER_COLUMNS]
+    return rows.select(*TYPED_SCHEMA.names).groupBy("txn_id").agg(first).select(
+        "txn_id", *[F.col(f"_first.{c}").alias(c) for c in (*payload, *ORDER_COLUMNS)]
     ).select(*TYPED_SCHEMA.names)
 
 
+def merge_first_arrival(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One row per txn_id: the earliest-arriving record among both inputs."""
+    return first_arrival(existing.select(*TYPED_SCHEMA.names).unionByName(incoming.select(*TYPED_SCHEMA.names)))
+
+
 def merge_quarantine(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return existing.unionByName(incoming).dropDuplicates(["line_id"])
 
 
-def ingest_batch(lines: DataFrame, table_root: str, quarantine_root: str, version: int | None = None) -> int:
+COMPACT_AFTER = 64
+
+
+def ingest_batch(
+    lines: DataFrame,
+    table_root: str,
+    quarantine_root: str,
+    version: int | None = None,
+    compact_after: int = COMPACT_AFTER,
+) -> int:
     """Parse ``lines`` and merge them into the versioned typed and quarantine tables.
 
     ``version`` is the version to write (default: one past the latest
-    committed).  Writing the same version again replaces an unfinished or
-    repeated attempt, which makes replays after a failure exactly-once.
-    Returns the version written.
+    committed).  Writing the same version again adds an equivalent attempt,
+    which makes replays after a failure exactly-once.  Returns the version.
+
+    The usual case is an append: the batch's new txn_ids (and new bad lines)
+    become one more segment, found with an anti join on the key column only,
+    so the cost follows the batch, not the table.  The table is rewritten only
+    when a record arrives that precedes one already stored (it must replace
+    it), or to compact once a version has ``compact_after`` segments.
     """
     spark = lines.sparkSession
     table_version = versioned.latest_version(spark, table_root)
     target = (table_version + 1) if version is None else version
-    base_version = target - 1
+    base = target - 1
     parsed = parse_landing(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        existing = versioned.read_version(spark, table_root, TYPED_SCHEMA, base_version)
-        merged = merge_first_arrival(existing, typed_candidates(parsed))
-        old_q = versioned.read_version(spark, quarantine_root, QUARANTINE_SCHEMA, min(base_version, versioned.latest_version(spark, quarantine_root)))
-        new_q = merge_quarantine(old_q, quarantine_rows(parsed))
-        versioned.write_version(new_q, quarantine_root, target)
-        versioned.write_version(merged, table_root, target)
+        q_base = min(base, versioned.latest_version(spark, quarantine_root))
+        q_keep = versioned.segments(spark, quarantine_root, q_base)
+        old_q = versioned.read_version(spark, quarantine_root, QUARANTINE_SCHEMA, q_base)
+        bad = quarantine_rows(parsed)
+        if len(q_keep) >= compact_after:
+            versioned.write_version(merge_quarantine(old_q, bad), quarantine_root, target)
+        else:
+            fresh_bad = bad.dropDuplicates(["line_id"]).join(old_q.select("line_id"), "line_id", "left_anti")
+            versioned.write_version(fresh_bad, quarantine_root, target, keep=q_keep)
+
+        keep = versioned.segments(spark, table_root, base)
+        existing = versioned.read_version(spark, table_root, TYPED_SCHEMA, base)
+        incoming = first_arrival(typed_candidates(parsed))
+        known = existing.select("txn_id", F.struct(*ORDER_COLUMNS).alias("_stored"))
+        matched = incoming.join(known, "txn_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            earlier = matched.filter(
+                F.col("_stored").isNotNull() & (F.struct(*ORDER_COLUMNS) < F.col("_stored"))
+            ).limit(1).count() > 0
+            if earlier or len(keep) >= compact_after:
+                merged = merge_first_arrival(existing, typed_candidates(parsed))
+                versioned.write_version(merged, table_root, target)
+            else:
+                fresh = matched.filter(F.col("_stored").isNull()).select(*TYPED_SCHEMA.names)
+                versioned.write_version(fresh, table_root, target, keep=keep)
+        finally:
+            matched.unpersist()
     finally:
         parsed.unpersist()
     return target

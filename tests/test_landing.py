@@ -137,3 +137,18 @@ def test_file_readers(spark):
     assert [(r.a, r.b, r.c) for r in csv_rows] == [(7, "x,y", False), (123, None, True)]
     rec = read_jsonl(spark, json_path).first()
     assert (rec.cardCVV, rec.enteredCVV, rec.merchantCity) == (386, None, "")
+
+
+def test_ingest_rewrites_when_an_earlier_arrival_shows_up(spark):
+    from rarecatch.sources import versioned
+
+    early = ARRIVED - datetime.timedelta(days=2)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table, quarantine = os.path.join(root, "t"), os.path.join(root, "q")
+    ingest_batch(_frame(spark, _lines([("feed/late.jsonl", [json.dumps(_record(1, merchantName="Late"))], ARRIVED)])), table, quarantine)
+    ingest_batch(_frame(spark, _lines([("feed/more.jsonl", [json.dumps(_record(2))], ARRIVED)], 10)), table, quarantine)
+    assert len(versioned.segments(spark, table)) == 2
+    ingest_batch(_frame(spark, _lines([("feed/early.jsonl", [json.dumps(_record(1, merchantName="Early"))], early)], 20)), table, quarantine)
+    assert len(versioned.segments(spark, table)) == 1
+    got = {r.txn_id: r.merchantName for r in typed_table(spark, table).collect()}
+    assert got == {1: "Early", 2: "Test Shop #1"}
