@@ -7,10 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.features import FEATURES, KEY, LABEL
+from ..functions.features import FEATURES, KEY, LABEL, feature_array
 from ..operators import profile
 from ..operators import sampling
-from ..operators.transactions import assemble_array
 from ..session import scratch_path
 from .common import balanced_rows, balanced_split, model_rows, transactions
 from .expected_sql import DISTINCT_TXNS, balanced_split_sql, balanced_sql, hash_sql
@@ -69,8 +68,7 @@ def write_balanced_train_test(txns: DataFrame, output: str) -> DataFrame:
     returns both read back as one DataFrame.
     """
     split = balanced_split(txns, checkpoint=False)
-    table = assemble_array(split.drop("split")).join(split.select(KEY, "split"), KEY)
-    table = table.select(KEY, LABEL, "split", "features")
+    table = split.select(KEY, LABEL, "split", feature_array(FEATURES).alias("features"))
     for name in ("train", "test"):
         table.filter(F.col("split") == name).write.mode("errorifexists").parquet(os.path.join(output, name))
     spark = txns.sparkSession
