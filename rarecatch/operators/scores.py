@@ -19,29 +19,24 @@ from ..functions.features import KEY, LABEL
 from ..functions.ratios import confusion_aggs, metric_columns
 
 
-def latest_scores(scores: DataFrame) -> DataFrame:
+SCORE_PAYLOAD = ("score_id", "model_version", "score", "prediction", "scored_at")
+
+
+def latest_scores(scores: DataFrame, payload: tuple[str, ...] = SCORE_PAYLOAD) -> DataFrame:
     """One row per (model_name, txn_id): the latest scoring with a prediction.
 
     Ties on ``scored_at`` go to the largest ``score_id``.  ``times_scored``
-    counts the pair's successful scorings.
+    counts the pair's successful scorings.  ``payload`` names the columns of
+    the chosen row to keep; reports that need fewer pass fewer, so the scan
+    and the shuffle carry only those.
     """
     ok = scores.filter(F.col("prediction").isNotNull())
-    latest = F.max(
-        F.struct("scored_at", "score_id", "model_version", "score", "prediction")
-    ).alias("_last")
+    carried = [c for c in ("model_version", "score", "prediction") if c in payload]
+    latest = F.max(F.struct("scored_at", "score_id", *carried)).alias("_last")
     return (
         ok.groupBy(KEY, "model_name")
         .agg(latest, F.count(F.lit(1)).alias("times_scored"))
-        .select(
-            "model_name",
-            KEY,
-            "_last.score_id",
-            "_last.model_version",
-            "_last.score",
-            "_last.prediction",
-            "_last.scored_at",
-            "times_scored",
-        )
+        .select("model_name", KEY, *[F.col(f"_last.{c}").alias(c) for c in payload], "times_scored")
     )
 
 
@@ -56,13 +51,16 @@ def transaction_labels(txns: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
 
 
 def labelled_outcomes(
-    scores: DataFrame, txns: DataFrame, extra: tuple[str, ...] = ()
+    scores: DataFrame,
+    txns: DataFrame,
+    extra: tuple[str, ...] = (),
+    payload: tuple[str, ...] = SCORE_PAYLOAD,
 ) -> DataFrame:
     """Current prediction of each (model, transaction) pair beside its label.
 
     Pairs whose transaction is unknown or unlabelled are dropped.
     """
-    return latest_scores(scores).join(transaction_labels(txns, extra), KEY, "inner")
+    return latest_scores(scores, payload).join(transaction_labels(txns, extra), KEY, "inner")
 
 
 def confusion_by(outcomes: DataFrame, *group: str) -> DataFrame:

@@ -15,9 +15,11 @@ from .expected_sql import DISTINCT_TXNS, confusion_sql, current_pairs_sql, metri
 CLUSTERER = "kmeans_k2"
 
 
-def _outcomes(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def _outcomes(
+    spark: SparkSession, folder: str, extra: tuple[str, ...] = (), payload: tuple[str, ...] = ("prediction",)
+) -> DataFrame:
     return ops.labelled_outcomes(
-        read_model_scores(spark, folder), read_card_txns(spark, folder), extra
+        read_model_scores(spark, folder), read_card_txns(spark, folder), extra, payload
     )
 
 
@@ -50,7 +52,8 @@ def recall_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_scorecard_report(spark: SparkSession, folder: str) -> DataFrame:
     """All metrics per (model, version of the current score)."""
-    return ops.scorecard_by(_outcomes(spark, folder), "model_name", "model_version").select(
+    outcomes = _outcomes(spark, folder, payload=("model_version", "prediction"))
+    return ops.scorecard_by(outcomes, "model_name", "model_version").select(
         "model_name", "model_version", "rows", "tp", "tn", "fp", "fn", "accuracy", "precision", "recall", "f1"
     )
 
@@ -64,7 +67,7 @@ def segment_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_at_thresholds_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of each classifier when flagging at score > t, t = 0.1..0.9."""
-    return ops.metrics_at_thresholds(_outcomes(spark, folder))
+    return ops.metrics_at_thresholds(_outcomes(spark, folder, payload=("score", "prediction")))
 
 
 def cluster_label_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +81,7 @@ def cluster_label_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
 def silhouette_report(spark: SparkSession, folder: str) -> DataFrame:
     """Mean silhouette of the clusterer's current assignments over the 11 features."""
     scores = read_model_scores(spark, folder).filter(F.col("model_name") == CLUSTERER)
-    current = ops.latest_scores(scores).select(KEY, F.col("prediction").alias("cluster"))
+    current = ops.latest_scores(scores, ("prediction",)).select(KEY, F.col("prediction").alias("cluster"))
     txns = distinct_transactions(read_card_txns(spark, folder).select(KEY, *FEATURES))
     feats = encode_flags(txns, FLAGS)
     feats = feats.filter(all_present(feats, FEATURES))
@@ -91,7 +94,7 @@ def silhouette_report(spark: SparkSession, folder: str) -> DataFrame:
 def filter_outcome_report(spark: SparkSession, folder: str, label: int = 1, prediction: int = 0) -> DataFrame:
     """Current scores with a given label and predicted class (default: missed fraud)."""
     return (
-        _outcomes(spark, folder)
+        _outcomes(spark, folder, payload=("score_id", "score", "prediction"))
         .filter((F.col(LABEL) == label) & (F.col("prediction") == prediction))
         .select("model_name", KEY, "score_id", "score", "prediction", LABEL)
     )
@@ -105,7 +108,7 @@ def unmatched_scores_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_calibration_report(spark: SparkSession, folder: str) -> DataFrame:
     """Observed fraud rate against mean score in ten score bins, per classifier."""
-    return ops.score_calibration(_outcomes(spark, folder))
+    return ops.score_calibration(_outcomes(spark, folder, payload=("score", "prediction")))
 
 
 # ---------------------------------------------------------------- expected-result SQL
