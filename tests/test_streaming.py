@@ -103,3 +103,19 @@ def test_scoring_streams_equal_batch_scoring(spark):
                      rows_of(want_scores.collect()))
     assert same_rows(rows_of(jobs.kmeans_assign_result(spark, os.path.join(root, "k")).collect()),
                      rows_of(want_clusters.collect()))
+
+
+def test_model_confusion_resumes_across_a_stop(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed_dir, out, chk = (os.path.join(root, n) for n in ("feed", "out", "chk"))
+    scores = read_model_scores(spark, folder("sf0.01"))
+    labels = transaction_labels(read_card_txns(spark, folder("sf0.01")))
+    cut = "2016-08-01"
+    _write_parts(scores.filter(F.col("scored_at") < cut), "scored_at", feed_dir, 2)
+    jobs.start_model_confusion(feeds.score_feed(spark, feed_dir, 1), labels, out, chk).awaitTermination()
+    # More scores, some of them rescorings of pairs seen before the stop.
+    _write_parts(scores.filter(F.col("scored_at") >= cut), "scored_at", feed_dir, 2)
+    jobs.start_model_confusion(feeds.score_feed(spark, feed_dir, 1), labels, out, chk).awaitTermination()
+    got = rows_of(jobs.model_confusion_result(spark, out).collect())
+    want = rows_of(score_reports.confusion_counts_report(spark, folder("sf0.01")).collect())
+    assert same_rows(got, want)
