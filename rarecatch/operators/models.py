@@ -37,6 +37,11 @@ from .clustering import nearest_center
 
 VECTOR = "features_vec"
 
+# Tree training keeps each row's node id with the data (cacheNodeIds) instead
+# of shipping the growing trees every round, and may split this many MB of
+# node statistics per pass; deep forests then need fewer passes over the data.
+TREE_MEMORY_MB = 1024
+
 
 def with_vector(df: DataFrame, features: Sequence[str] = FEATURES, output: str = VECTOR) -> DataFrame:
     """Adds the features as an MLlib vector; fails on a null or NaN feature."""
@@ -144,6 +149,8 @@ def fit_forest(
         bootstrap=True,
         subsamplingRate=1.0,
         seed=seed,
+        cacheNodeIds=True,
+        maxMemoryInMB=TREE_MEMORY_MB,
     )
     return rf.fit(data)
 
