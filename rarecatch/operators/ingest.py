@@ -80,6 +80,23 @@ def merge_quarantine(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 COMPACT_AFTER = 64
 
+# A batch with at most this many distinct keys is broadcast when probing the
+# stored table (about 8 bytes per key), so the table's key column is scanned
+# but never shuffled; larger batches use a shuffled semi join.
+BROADCAST_KEYS_LIMIT = 5_000_000
+
+
+def stored_matches(stored: DataFrame, batch_keys: DataFrame, key: str, batch_size: int) -> DataFrame:
+    """Rows of ``stored`` whose ``key`` occurs in ``batch_keys`` (a semi join).
+
+    ``batch_size`` is the measured number of batch keys; the batch side is
+    broadcast only when it is within :data:`BROADCAST_KEYS_LIMIT`.
+    """
+    keys = batch_keys.select(key)
+    if batch_size <= BROADCAST_KEYS_LIMIT:
+        keys = F.broadcast(keys)
+    return stored.join(keys, key, "left_semi")
+
 
 def ingest_batch(
     lines: DataFrame,
@@ -95,45 +112,48 @@ def ingest_batch(
     which makes replays after a failure exactly-once.  Returns the version.
 
     The usual case is an append: the batch's new txn_ids (and new bad lines)
-    become one more segment, found with an anti join on the key column only,
-    so the cost follows the batch, not the table.  The table is rewritten only
-    when a record arrives that precedes one already stored (it must replace
-    it), or to compact once a version has ``compact_after`` segments.
+    become one more segment.  Stored rows sharing a key with the batch are
+    found with a semi join on the key column (broadcasting the batch keys
+    when their measured count allows), so the stored table is never
+    shuffled.  The table is rewritten only when a record arrives that
+    precedes one already stored (it must replace it), or to compact once a
+    version has ``compact_after`` segments.
     """
     spark = lines.sparkSession
     table_version = versioned.latest_version(spark, table_root)
     target = (table_version + 1) if version is None else version
     base = target - 1
     parsed = parse_landing(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    incoming = first_arrival(typed_candidates(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         q_base = min(base, versioned.latest_version(spark, quarantine_root))
         q_keep = versioned.segments(spark, quarantine_root, q_base)
         old_q = versioned.read_version(spark, quarantine_root, QUARANTINE_SCHEMA, q_base)
-        bad = quarantine_rows(parsed)
+        bad = quarantine_rows(parsed).dropDuplicates(["line_id"])
         if len(q_keep) >= compact_after:
             versioned.write_version(merge_quarantine(old_q, bad), quarantine_root, target)
         else:
-            fresh_bad = bad.dropDuplicates(["line_id"]).join(old_q.select("line_id"), "line_id", "left_anti")
+            seen = stored_matches(old_q.select("line_id"), bad, "line_id", bad.count())
+            fresh_bad = bad.join(seen, "line_id", "left_anti")
             versioned.write_version(fresh_bad, quarantine_root, target, keep=q_keep)
 
         keep = versioned.segments(spark, table_root, base)
         existing = versioned.read_version(spark, table_root, TYPED_SCHEMA, base)
-        incoming = first_arrival(typed_candidates(parsed))
-        known = existing.select("txn_id", F.struct(*ORDER_COLUMNS).alias("_stored"))
+        stored = existing.select("txn_id", F.struct(*ORDER_COLUMNS).alias("_stored"))
+        known = stored_matches(stored, incoming, "txn_id", incoming.count())
         matched = incoming.join(known, "txn_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            earlier = matched.filter(
-                F.col("_stored").isNotNull() & (F.struct(*ORDER_COLUMNS) < F.col("_stored"))
-            ).limit(1).count() > 0
-            if earlier or len(keep) >= compact_after:
-                merged = merge_first_arrival(existing, typed_candidates(parsed))
-                versioned.write_version(merged, table_root, target)
-            else:
-                fresh = matched.filter(F.col("_stored").isNull()).select(*TYPED_SCHEMA.names)
-                versioned.write_version(fresh, table_root, target, keep=keep)
-        finally:
-            matched.unpersist()
+        earlier = matched.filter(
+            F.col("_stored").isNotNull() & (F.struct(*ORDER_COLUMNS) < F.col("_stored"))
+        ).limit(1).count() > 0
+        if earlier or len(keep) >= compact_after:
+            merged = merge_first_arrival(existing, typed_candidates(parsed))
+            versioned.write_version(merged, table_root, target)
+        else:
+            fresh = matched.filter(F.col("_stored").isNull()).select(*TYPED_SCHEMA.names)
+            versioned.write_version(fresh, table_root, target, keep=keep)
+        matched.unpersist()
     finally:
+        incoming.unpersist()
         parsed.unpersist()
     return target
 
