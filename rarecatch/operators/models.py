@@ -48,14 +48,23 @@ def with_vector(df: DataFrame, features: Sequence[str] = FEATURES, output: str =
     return VectorAssembler(inputCols=list(features), outputCol=output, handleInvalid="error").transform(df)
 
 
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+
 def deterministic_layout(df: DataFrame, partitions: int | None = None, key: str = KEY) -> DataFrame:
     """Hash-partition on the key and sort within partitions.
 
     Makes seeded MLlib training repeatable: the same rows land in the same
-    partition in the same order on every run.
+    partition in the same order on every run.  Without ``partitions`` the
+    count follows the data -- about 100,000 rows per partition, at most
+    ``spark.sql.shuffle.partitions`` -- so small training sets do not pay
+    for hundreds of near-empty tasks in every training round.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).sortWithinPartitions(key)
+    if partitions is None:
+        limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = df.count()
+        partitions = max(1, min(limit, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 # ---------------------------------------------------------------- logistic
