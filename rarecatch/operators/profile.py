@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.features import LABEL, NUMERIC_FEATURES, encode_flags, FEATURES, FLAGS
+from ..functions.features import FEATURES, FLAGS, LABEL, NUMERIC_FEATURES, encode_flags
 
 
 def _explode_structs(df: DataFrame, structs: list, keep: Sequence[str] = ()) -> DataFrame:
