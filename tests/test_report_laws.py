@@ -103,3 +103,18 @@ def test_cluster_workflow_silhouette_brute_force(spark, sf001):
         scores.append(0.0 if max(a, b) == 0 else (b - a) / max(a, b))
     assert row.silhouette == pytest.approx(float(np.mean(scores)), abs=1e-6)
     assert row.test_rows == len(x)
+
+
+def test_out_of_bag_accuracy_laws(spark, sf001):
+    row = model_reports.bagged_forest_oob_accuracy_report(spark, sf001).first()
+    assert 0 < row.oob_rows <= row.train_rows
+    assert row.oob_rows >= 0.95 * row.train_rows
+    assert 0.0 <= row.oob_accuracy <= 1.0
+
+
+def test_compare_models_shares_one_stratified_split(spark):
+    rows = workflows.compare_models_report(spark, folder("sf0.1")).collect()
+    assert sorted(r.model for r in rows) == ["bagged_forest", "logistic_l2"]
+    assert len({(r.train_rows, r.test_rows) for r in rows}) == 1
+    n = rows[0].train_rows + rows[0].test_rows
+    assert rows[0].test_rows == -(-3 * n // 10)
