@@ -50,6 +50,11 @@ def test_kmeans_fit_and_assign_laws(spark, sf001):
     assert sum(r["size"] for r in fitted) == part(split, "train").count()
     assert all(r["size"] > 0 for r in fitted)
     centers = np.array([r.center for r in fitted])
+    train = np.array([[float(r[c]) for c in FEATURES] for r in part(split, "train").collect()])
+    nearest = np.argmin(((train[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2), axis=1)
+    for k, r in enumerate(fitted):
+        assert (nearest == k).sum() == r["size"]
+        assert np.allclose(train[nearest == k].mean(axis=0), centers[k], rtol=1e-4)
     assigned = model_reports.kmeans_assign_report(spark, sf001).collect()
     test_rows = {r.txn_id: r for r in part(split, "test").collect()}
     assert len(assigned) == len(test_rows)
