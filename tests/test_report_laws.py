@@ -123,3 +123,17 @@ def test_compare_models_shares_one_stratified_split(spark):
     assert len({(r.train_rows, r.test_rows) for r in rows}) == 1
     n = rows[0].train_rows + rows[0].test_rows
     assert rows[0].test_rows == -(-3 * n // 10)
+
+
+def test_kmeans_fit_scaled_laws(spark, sf001):
+    from rarecatch.operators import models
+
+    fitted = model_reports.kmeans_fit_scaled_report(spark, sf001).orderBy("cluster").collect()
+    train_df = part(balanced_split(read_card_txns(spark, sf001)), "train")
+    scales = np.array(models.feature_scales(train_df, FEATURES))
+    train = np.array([[float(r[c]) for c in FEATURES] for r in train_df.collect()]) / scales
+    centers = np.array([r.center for r in fitted])
+    nearest = np.argmin(((train[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2), axis=1)
+    assert sum(r["size"] for r in fitted) == len(train)
+    for k, r in enumerate(fitted):
+        assert (nearest == k).sum() == r["size"] > 0
