@@ -57,6 +57,7 @@ def hash_cutoffs(
     grouped: bool,
     key: str = KEY,
     max_candidates: int = MAX_CANDIDATES,
+    histogram: dict[Any, dict[int, int]] | None = None,
 ) -> tuple[dict[Any, Any], dict[Any, int]]:
     """Exact per-group cutoffs for "the first m rows by (hash, key)".
 
@@ -64,7 +65,8 @@ def hash_cutoffs(
     ``_group``.  ``quotas`` receives the row count of every group and returns
     how many rows m to take from each.  Returns ``(cutoffs, totals)`` where a
     cutoff is ``None`` (take nothing), :data:`ALL`, or the ``(hash, key)``
-    pair of the m-th row.
+    pair of the m-th row.  When ``histogram`` is given it receives the
+    per-group counts of each top-level hash bucket.
     """
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -79,6 +81,8 @@ def hash_cutoffs(
         for row in hist:
             per_group.setdefault(row["g"], {})[row["b"]] = row["count"]
         totals = {g: sum(b.values()) for g, b in per_group.items()}
+        if histogram is not None:
+            histogram.update({g: dict(b) for g, b in per_group.items()})
         wanted = quotas(dict(totals))
 
         cutoffs: dict[Any, Any] = {}
@@ -178,30 +182,28 @@ def sample_exact(
     Rows are the first ``n`` in order of ``(h(salt, key), key)``.  Returns
     ``key`` and ``sample_rank`` (1-based place in that order).  ``df`` must
     have unique keys.  Ranks are computed per 12-bit hash bucket with a
-    broadcast table of bucket offsets (at most 4096 rows), so no single task
-    ranks the whole sample.
+    broadcast table of bucket offsets (at most 4096 rows, taken from the
+    bucket counts the selection already gathered), so no single task ranks
+    the whole sample.
     """
     hashed = df.select(F.col(key), salted_hash(salt, key).alias(_HASH))
-    cutoffs, _ = hash_cutoffs(hashed, lambda t: {0: n}, False, key, max_candidates)
+    buckets: dict[Any, dict[int, int]] = {}
+    cutoffs, _ = hash_cutoffs(hashed, lambda t: {0: n}, False, key, max_candidates, buckets)
     chosen = hashed.filter(_cutoff_condition(cutoffs, F.col(_HASH), F.col(key), None))
     chosen = chosen.withColumn("_b", F.shiftright(_HASH, HASH_BITS - BUCKET_BITS))
-    offsets = (
-        chosen.groupBy("_b")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn(
-            "_off",
-            F.coalesce(
-                F.sum("_c").over(
-                    Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("_b", "_off")
-    )
+    # Rank offsets of the top-level buckets from the counts already known:
+    # the first n rows fill whole buckets in hash order, the last one partly.
+    offsets, taken = [], 0
+    for b in sorted(buckets.get(0, {})):
+        if taken >= n:
+            break
+        offsets.append((b, taken))
+        taken += min(buckets[0][b], n - taken)
+    spark = df.sparkSession
+    offset_table = spark.createDataFrame(offsets, "_b long, _off long")
     in_bucket = Window.partitionBy("_b").orderBy(F.col(_HASH), F.col(key))
     return (
-        chosen.join(F.broadcast(offsets), "_b")
+        chosen.join(F.broadcast(offset_table), "_b")
         .select(
             F.col(key),
             (F.col("_off") + F.row_number().over(in_bucket)).cast("bigint").alias("sample_rank"),
