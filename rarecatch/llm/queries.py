@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rarecatch.llm import bpe, html_text, language
 from rarecatch.llm.similarity_join import jaccard_components
 
 
@@ -11,6 +15,37 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _remainder(column: str, parts: int) -> F.Column:
+    """Which of ``parts`` fixed parts of the ids a row belongs to."""
+    return F.crc32(F.col(column).cast("string")) % parts
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text of every document."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = bpe.decode(bpe.encode(_documents(spark, folder), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return jaccard_components(_documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    return html_text.extract(pages, keep=["url"]).withColumn("n_chars", F.length("text").cast("long")).select("page_id", "url", "text", "n_chars")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    documents = _documents(spark, folder)
+    held_out = _remainder("doc_id", 4) == 2
+    model = language.fit_languages(documents.where(~held_out))
+    return language.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

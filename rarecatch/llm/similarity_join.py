@@ -5,13 +5,12 @@ at least the threshold.  Such sets share most of their elements, so they also
 share elements among the first few of any fixed order.  Here the order is the
 hash order, and the join runs in these steps:
 
-1. Texts with equal shingle sets become one class, represented by the
-   smallest id; only representatives go on.
+1. Texts with equal shingle sets are one class; only classes are joined.
 2. Each set is cut to a prefix.  With ``size - needed + k`` elements, where
    ``needed`` is the least overlap with any partner, two linked sets share at
    least ``k`` prefix elements.
-3. Inside each family of near copies the texts are compared with the family's
-   smallest id only.  What these comparisons link is one component from then on,
+3. Inside each family of near copies every set is compared with the family's
+   smallest only.  What these comparisons link is one component from then on,
    so that no family ever emits all of its pairs.
 4. An element found in many components is costly: it would make many
    candidates.  Costly elements are not joined.  Instead, ``k`` was chosen
@@ -20,7 +19,9 @@ hash order, and the join runs in these steps:
 5. Sets with more costly elements than that are ordered anew, among
    themselves, from the rarest element to the most frequent, and get the
    shortest prefix of that order.
-6. Every candidate pair is verified on the whole sets.
+6. Every candidate pair is verified on the whole texts.
+
+A class is named by a 64-bit hash of its set.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarecatch.llm.components import connected_components
+from rarecatch.llm.slots import in_table, slot_of, slot_table
 from rarecatch.llm.words import mix, shingle_sets
 from rarecatch.session import reliable_checkpoint
 
@@ -40,59 +42,83 @@ WORDS = 5
 PERCENT = 80
 COSTLY = 64  # components that hold an element, from which on it is not joined
 SPARE = 2  # prefix elements beyond the shortest prefix: these, and one for SPARE_SHARE elements
-SPARE_SHARE = 20
+SPARE_SHARE = 40
+
+
+def _set_hash(elements: np.ndarray) -> int:
+    return int(np.add.reduce(mix(elements ^ np.uint64(0x5BD1E995))).view(np.int64)) if len(elements) else 0
 
 
-def _needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
+def _needed(size: int, percent: int) -> int:
     """Least number of elements that a set of ``size`` shares with any linked set."""
     return -(-size * percent // 100)
 
 
-def _hashed(docs: DataFrame, words: int, percent: int, whole: bool) -> DataFrame:
-    """``(id, size, set_hash, k, elements)``; elements are the whole set or its prefix."""
+def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """``(id, size, node)`` of each document; ``node`` is its set's hash."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            sizes, keys, spares, kept = [], [], [], []
-            for elements in shingle_sets(part.column(1), words):
-                size = len(elements)
-                spare = 1 + SPARE + size // SPARE_SHARE
-                sizes.append(size)
-                keys.append(int(np.add.reduce(mix(elements ^ np.uint64(0x5BD1E995))).view(np.int64)) if size else 0)
-                spares.append(spare)
-                kept.append(elements if whole else elements[: size - _needed(size, percent) + spare])
-            values = np.concatenate(kept).view(np.int64) if kept else np.empty(0, np.int64)
-            bounds = np.concatenate([[0], np.cumsum([len(x) for x in kept])]).astype(np.int32)
-            columns = [part.column(0), pa.array(sizes, pa.int32()), pa.array(keys, pa.int64()), pa.array(spares, pa.int32()), pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "set_hash", "k", "elements"])
-
-    return docs.mapInArrow(batches, "id long, size int, set_hash long, k int, elements array<long>")
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = reliable_checkpoint(_hashed(docs.join(wanted, "id", "left_semi"), words, percent, whole=True).select("id", "elements"))
-    both = pairs.join(sets.select(F.col("id").alias("b"), F.col("elements").alias("of_b")), "b").join(
-        sets.select(F.col("id").alias("a"), F.col("elements").alias("of_a")), "a"
-    )
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.withColumn("shared", shared).where(F.col("shared") * 100 >= percent * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
+            found = [(len(x), _set_hash(x)) for x in shingle_sets(part.column(1), words)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x[0] for x in found], pa.int32()), pa.array([x[1] for x in found], pa.int64())], ["id", "size", "node"])
+
+    return docs.select("id", "text").mapInArrow(batches, "id long, size int, node long")
+
+
+def _elements(docs: DataFrame, words: int, percent: int, whole: bool) -> DataFrame:
+    """``(node, element)`` for all elements of each document's set, or for those of its prefix."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for first in range(0, part.num_rows, 1024):
+                kept, nodes = [np.empty(0, np.uint64)], [0]
+                for elements in shingle_sets(part.column(1).slice(first, 1024), words):
+                    size = len(elements)
+                    nodes.append(_set_hash(elements))
+                    kept.append(elements if whole else elements[: size - _needed(size, percent) + 1 + SPARE + size // SPARE_SHARE])
+                owner = np.repeat(np.array(nodes, np.int64), [len(x) for x in kept])
+                yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(kept).view(np.int64))], ["node", "element"])
+
+    return docs.select("id", "text").mapInArrow(batches, "node long, element long")
+
+
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these ids; most others are dropped before anything is shuffled."""
+    slot = slot_of(F.xxhash64("id"))
+    return docs.where(in_table(slot_table(ids.select(slot.alias("slot"))), slot)).join(ids, "id", "left_semi")
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of classes whose whole sets are similar enough."""
+    wanted = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "id")
+    wanted = reliable_checkpoint(wanted)
+    texts = _only(docs, wanted.select("id")).join(wanted, "id")
+    both = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("of_b")), "b").join(texts.select(F.col("node").alias("a"), F.col("text").alias("of_a")), "a")
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            similar = []
+            for one, other in zip(shingle_sets(part.column(2), words), shingle_sets(part.column(3), words), strict=True):
+                shared = len(one) + len(other) - len(np.union1d(one, other))
+                similar.append(100 * shared >= percent * (len(one) + len(other) - shared))
+            yield part.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    return both.select("a", "b", "of_a", "of_b").mapInArrow(batches, "a long, b long")
 
 
 def _labelled(table: DataFrame, components: DataFrame) -> DataFrame:
-    """``table`` with the component of each id; an id without links is its own."""
-    return table.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    """``table`` with the component of each node; a node without links is its own."""
+    return table.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _pairs(prefixes: DataFrame, enough: F.Column, percent: int) -> DataFrame:
-    """Pairs of different components that share enough of the given elements."""
+def _pairs(prefixes: DataFrame, enough: Column, percent: int) -> DataFrame:
+    """Pairs of nodes in different components that share enough of the given elements."""
     one, other = prefixes.alias("one"), prefixes.alias("other")
     sizes = F.col("one.size") * 100 >= F.col("other.size") * percent
+    order = (F.col("one.size") < F.col("other.size")) | ((F.col("one.size") == F.col("other.size")) & (F.col("one.node") < F.col("other.node")))
     return (
-        one.join(other, (F.col("one.element") == F.col("other.element")) & (F.col("one.component") != F.col("other.component")) & sizes)
-        .where((F.col("one.size") < F.col("other.size")) | ((F.col("one.size") == F.col("other.size")) & (F.col("one.id") < F.col("other.id"))))
-        .groupBy(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
+        one.join(other, (F.col("one.element") == F.col("other.element")) & (F.col("one.component") != F.col("other.component")) & sizes & order)
+        .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
         .agg(F.count("*").alias("shared"), F.first(enough).alias("enough"))
         .where("shared >= enough")
         .select("a", "b")
@@ -104,45 +130,46 @@ def jaccard_components(documents: DataFrame, id_column: str = "doc_id", text_col
 
     ``component_id`` is the smallest id reachable over links.  Documents with
     a null text or without words have no shingles and link with nothing.  Ids
-    are whole numbers, one to a row; a repeated id counts as one document only
-    if its rows are equal.  Other columns of ``documents`` are ignored.
+    are whole numbers, one to a row.  Other columns of ``documents`` are
+    ignored.
     """
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    hashed = reliable_checkpoint(_hashed(docs, words, percent, whole=False))
-    classes = hashed.where("size > 0").groupBy("size", "set_hash").agg(F.min("id").alias("representative"))
-    first = hashed.join(classes.select(F.col("representative").alias("id")), "id", "left_semi")
-    prefixes = first.select("id", "size", "k", F.explode("elements").alias("element"))
-
-    found = prefixes.groupBy("element").agg(F.count("*").alias("found"), F.min("id").alias("leader")).where("found > 1")
-    shared = reliable_checkpoint(prefixes.join(found, "element").select("id", "size", "k", "element", "leader"))
-    # A near copy shares most of its prefix with its family's smallest id.
-    near = shared.where("id <> leader").groupBy("id", "leader").agg(F.count("*").alias("n"), F.first("size").alias("size"))
-    near = near.where(F.col("n") * 1000 >= F.col("size") * (100 - percent) * 4).groupBy("id").agg(F.max_by("leader", "n").alias("leader"))
-    links = reliable_checkpoint(_verified(near.select(F.col("id").alias("a"), F.col("leader").alias("b")), docs, words, percent))
-    labelled = _labelled(shared.drop("leader"), connected_components(links))
-
+    sets = reliable_checkpoint(_sets(docs, words))
+    classes = reliable_checkpoint(sets.where("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size")))
+
+    prefixes = _elements(docs, words, percent, whole=False)
+    found = prefixes.groupBy("element").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
+    shared = reliable_checkpoint(prefixes.join(found, "element").distinct().join(classes.select("node", "size"), "node"))
+    # A near copy shares most of its prefix with its family's smallest node.
+    near = shared.where("node <> leader").groupBy("node", "leader").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    near = near.where(F.col("n") * 1000 >= F.col("size") * (100 - percent) * 4).groupBy("node").agg(F.max_by("leader", "n").alias("leader"))
+    near = reliable_checkpoint(near.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    links = reliable_checkpoint(_verified(near, classes, docs, words, percent))
+    families = connected_components(links)
+
+    k = 1 + SPARE + F.floor(F.col("size") / SPARE_SHARE)
+    needed = F.ceil(F.col("size") * percent / 100)
+    least_k = 1 + SPARE + F.floor(needed / SPARE_SHARE)  # of the smallest partner
+    labelled = _labelled(shared.drop("leader"), families)
     spread = labelled.groupBy("element", "component").agg(F.lit(1).alias("one")).groupBy("element").agg(F.count("*").alias("components")).where("components > 1")
-    labelled = reliable_checkpoint(labelled.join(spread, "element").withColumn("costly", F.col("components") > COSTLY))
-    laden = labelled.where("costly").groupBy("id").agg(F.count("*").cast("int").alias("costly_elements"))
-    cheap = labelled.where("not costly").drop("costly").join(laden, "id", "left").withColumn("k", F.col("k") - F.coalesce("costly_elements", F.lit(0)))
-    candidates = _pairs(cheap.select("id", "component", "size", "k", "element"), F.greatest(F.lit(1), F.least("one.k", "other.k")), percent)
+    labelled = reliable_checkpoint(labelled.join(spread, "element").withColumn("costly", F.col("components") > COSTLY).drop("components"))
+    laden = labelled.where("costly").groupBy("node").agg(F.count("*").alias("costly_elements"), F.first("size").alias("size"))
+    cheap = labelled.where("not costly").join(laden.drop("size"), "node", "left").withColumn("k", k - F.coalesce("costly_elements", F.lit(0)))
+    candidates = _pairs(cheap.select("node", "component", "size", "k", "element"), F.greatest(F.lit(1), F.least("one.k", "other.k")), percent)
 
     # Sets whose prefix holds more costly elements than it can spare meet again in order of frequency.
-    needed = F.ceil(F.col("size") * percent / 100)
-    least_k = 1 + SPARE + F.floor(needed / SPARE_SHARE)  # of the smallest partner
-    heavy = laden.join(first.select("id", "size"), "id").where(F.col("costly_elements") >= least_k).select("id")
-    whole = _hashed(docs.join(heavy, "id", "left_semi"), words, percent, whole=True).select("id", "size", F.explode("elements").alias("element"))
-    whole = reliable_checkpoint(_labelled(whole, connected_components(links)))
+    heavy = reliable_checkpoint(laden.where(F.col("costly_elements") >= least_k).join(classes.select("node", "id"), "node").select("id"))
+    whole = _elements(_only(docs, heavy), words, percent, whole=True)
+    whole = reliable_checkpoint(_labelled(whole.join(classes.select("node", "size"), "node"), families))
     counts = whole.groupBy("element").agg(F.count("*").alias("found"))
-    order = Window.partitionBy("id").orderBy("found", "element")
-    rare = whole.join(counts, "element").withColumn("at", F.row_number().over(order))
-    rare = rare.where(F.col("at") <= F.col("size") - needed + 1).where("found > 1")
+    order = Window.partitionBy("node").orderBy("found", "element")
+    rare = whole.join(counts, "element").withColumn("at", F.row_number().over(order)).where((F.col("at") <= F.col("size") - needed + 1) & (F.col("found") > 1))
     candidates = reliable_checkpoint(candidates.unionByName(_pairs(rare, F.lit(1), percent)).distinct())
 
-    links = links.unionByName(_verified(candidates, docs, words, percent))
-    groups = _labelled(classes.withColumnRenamed("representative", "id"), connected_components(links)).select("size", "set_hash", "component")
+    links = links.unionByName(_verified(candidates, classes, docs, words, percent))
+    members = _labelled(classes.select("node", "id"), connected_components(links))
+    smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
     return (
-        hashed.select("id", "size", "set_hash")
-        .join(groups, ["size", "set_hash"], "left")
-        .select(F.col("id").alias(id_column), F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+        sets.join(members.join(smallest, "component").select("node", "component_id"), "node", "left")
+        .select(F.col("id").alias(id_column), F.col("size").cast("long").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
     )
