@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding with an existing vocabulary file.
 
 A text is cut into words by the vocabulary's split pattern.  Each word is
-merged in one contiguous array that holds its part boundaries and, beside
-each, the rank of joining the two parts that follow: the smallest rank is
-looked up, its boundary deleted, and the neighbouring ranks refreshed, until
-no adjacent parts can be joined.  Words are short, so scanning beats a heap.
+merged in a contiguous array of its parts with, for each boundary between two
+parts, the rank of joining them: the smallest rank is looked up, its boundary
+deleted, and the neighbouring ranks refreshed, until no adjacent parts can be
+joined.  Words are short, so scanning beats a heap.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +44,14 @@ class BytePairCodec:
             content = json.load(file)
         letters = _byte_letters()
         raw = {token: bytes(letters[c] for c in token) for token in content["model"]["vocab"]}
-        self.ids = {raw[token]: i for token, i in content["model"]["vocab"].items()}
-        pairs = (tuple(pair) if isinstance(pair, list) else tuple(pair.split(" ")) for pair in content["model"]["merges"])
-        self.ranks = {(raw[a], raw[b]): rank for rank, (a, b) in enumerate(pairs)}
-        self.bytes_of = {i: token for token, i in self.ids.items()}
+        ids = {raw[token]: i for token, i in content["model"]["vocab"].items()}
+        pairs = [tuple(pair) if isinstance(pair, list) else tuple(pair.split(" ")) for pair in content["model"]["merges"]]
+        self.byte_ids = [ids[bytes([b])] for b in range(256)]
+        self.joined = [ids[raw[a] + raw[b]] for a, b in pairs]
+        self.ranks = {ids[raw[a]] << 32 | ids[raw[b]]: rank for rank, (a, b) in enumerate(pairs)}
         self.added = {x["content"]: x["id"] for x in content.get("added_tokens", [])}
-        self.bytes_of.update({i: token.encode() for token, i in self.added.items()})
+        bytes_of = {i: token for token, i in ids.items()} | {i: token.encode() for token, i in self.added.items()}
+        self.bytes_of = pa.array([bytes_of.get(i, b"") for i in range(max(bytes_of) + 2)], pa.large_binary())  # the last is empty
         longest_first = sorted(self.added, key=len, reverse=True)
         self._cut = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.added else None
         self._words = regex.compile(SPLIT).findall
@@ -56,24 +59,18 @@ class BytePairCodec:
 
     def merge(self, word: bytes) -> tuple[int, ...]:
         """Ids of one word."""
-        if (whole := self.ids.get(word)) is not None and len(word) == 1:
-            return (whole,)
-        bounds = list(range(len(word) + 1))
-
-        def rank(i: int) -> int:
-            """Rank of joining the parts that start at boundaries i and i + 1."""
-            if i + 2 >= len(bounds):
-                return _NO_RANK
-            return self.ranks.get((word[bounds[i] : bounds[i + 1]], word[bounds[i + 1] : bounds[i + 2]]), _NO_RANK)
-
-        ranks = [rank(i) for i in range(len(word))]
-        while len(ranks) > 1 and (least := min(ranks)) < _NO_RANK:
+        rank_of = self.ranks.get
+        parts = [self.byte_ids[b] for b in word]
+        ranks = [rank_of(a << 32 | b, _NO_RANK) for a, b in zip(parts, parts[1:], strict=False)]
+        while ranks and (least := min(ranks)) < _NO_RANK:
             i = ranks.index(least)
-            del bounds[i + 1], ranks[i + 1]
-            ranks[i] = rank(i)
+            parts[i] = self.joined[least]
+            del parts[i + 1], ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank_of(parts[i] << 32 | parts[i + 1], _NO_RANK)
             if i:
-                ranks[i - 1] = rank(i - 1)
-        return tuple(self.ids[word[a:b]] for a, b in zip(bounds, bounds[1:], strict=False))
+                ranks[i - 1] = rank_of(parts[i - 1] << 32 | parts[i], _NO_RANK)
+        return tuple(parts)
 
     def _encode_plain(self, text: str) -> list[int]:
         words = self._words(text)
@@ -95,9 +92,16 @@ class BytePairCodec:
             ids += [self.added[part]] if i % 2 else self._encode_plain(part)
         return ids
 
-    def decode(self, ids: np.ndarray | list[int]) -> str:
-        """The text of some ids; unknown ids are left out, broken UTF-8 is replaced."""
-        return b"".join(self.bytes_of.get(i, b"") for i in ids).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts of ``ids[bounds[i]:bounds[i + 1]]``.
+
+        Unknown ids are left out, broken UTF-8 is replaced.
+        """
+        nothing = len(self.bytes_of) - 1
+        tokens = self.bytes_of.take(pa.array(np.where((ids < 0) | (ids > nothing), nothing, ids)))
+        ends = np.frombuffer(tokens.buffers()[1], np.int64)[bounds]
+        data = memoryview(tokens.buffers()[2] or b"")
+        return [str(data[a:b], "utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
 @lru_cache(maxsize=2)
@@ -131,7 +135,9 @@ def decode(encoded: DataFrame, vocabulary: str, id_column: str = "doc_id", ids_c
         for part in parts:
             for first in range(0, part.num_rows, ROWS_AT_ONCE):
                 rows = part.slice(first, ROWS_AT_ONCE)
-                texts = [codec.decode(ids or []) for ids in rows.column(1).to_pylist()]
+                lists = pc.fill_null(rows.column(1), [])
+                bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]).astype(np.int64)
+                texts = codec.decode(lists.flatten().to_numpy(zero_copy_only=False), bounds)
                 yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(texts, pa.string())], [id_column, "ids", "text"])
 
     return encoded.select(F.col(id_column).cast("long"), F.col(ids_column).alias("ids")).mapInArrow(batches, f"`{id_column}` long, ids array<int>, text string")

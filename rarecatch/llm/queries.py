@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecatch.llm import bpe, html_text, language
+from rarecatch.llm import bpe, decontamination, html_text, language, secrets, sharding, toxicity
 from rarecatch.llm.similarity_join import jaccard_components
 
 
@@ -20,6 +20,16 @@ def _remainder(column: str, parts: int) -> F.Column:
     return F.crc32(F.col(column).cast("string")) % parts
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    documents = _documents(spark, folder).select("doc_id", "text")
+    held_out = _remainder("doc_id", 3) == 1
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", "toxic")
+    lexicon = toxicity.fit_lexicon(documents.where(~held_out).join(labels, "doc_id"))
+    scored = toxicity.toxicity(documents, lexicon)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -32,6 +42,37 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds."""
+    return decontamination.find_leaks(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place of every document; shards have nearly equal bytes."""
+    placed = sharding.shards_by_size(_documents(spark, folder))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and spans of the secrets in every document."""
+
+    def joined(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+
+    known = F.filter("spans", lambda x: x["kind"] != "random")
+    return secrets.find_secrets(_documents(spark, folder)).select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(joined(known), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return jaccard_components(_documents(spark, folder))

@@ -10,8 +10,9 @@ hash order, and the join runs in these steps:
    ``needed`` is the least overlap with any partner, two linked sets share at
    least ``k`` prefix elements.
 3. Inside each family of near copies every set is compared with the family's
-   smallest only.  What these comparisons link is one component from then on,
-   so that no family ever emits all of its pairs.
+   most typical member, and what that leaves apart with a few others.  What
+   these comparisons link is one component from then on, so that no family
+   ever emits all of its pairs.
 4. An element found in many components is costly: it would make many
    candidates.  Costly elements are not joined.  Instead, ``k`` was chosen
    larger by the number of costly elements that a prefix may hold, and a
@@ -41,6 +42,7 @@ from rarecatch.session import reliable_checkpoint
 WORDS = 5
 PERCENT = 80
 COSTLY = 64  # components that hold an element, from which on it is not joined
+FAMILY_TURNS = 4  # comparisons of family members with a leader, before the general join
 SPARE = 2  # prefix elements beyond the shortest prefix: these, and one for SPARE_SHARE elements
 SPARE_SHARE = 40
 
@@ -111,13 +113,34 @@ def _labelled(table: DataFrame, components: DataFrame) -> DataFrame:
     return table.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _pairs(prefixes: DataFrame, enough: Column, percent: int) -> DataFrame:
-    """Pairs of nodes in different components that share enough of the given elements."""
+def _with_leaders(shared: DataFrame, families: DataFrame | None, turn: int, percent: int) -> DataFrame:
+    """Pairs of each node and the leader, outside its component, with which it shares most elements.
+
+    An element's leader is the most typical node that has it, and in later
+    turns any node.  Nodes that share less with a leader than near copies do
+    are left to the general join.
+    """
+    table = shared.withColumn("component", F.col("node")) if families is None else _labelled(shared, families)
+    rank = F.struct("typical", "node") if turn == 0 else F.struct(F.xxhash64("node", F.lit(turn)), "node")
+    leaders = table.groupBy("element").agg(F.max_by(F.struct("node", "component"), rank).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+    leaders = leaders.where("low < high").select("element", "leader")
+    near = table.join(leaders, "element").where(F.col("component") != F.col("leader.component"))
+    near = near.groupBy("node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    near = near.where(F.col("n") * 1000 >= F.col("size") * (100 - percent) * 5).groupBy("node").agg(F.max_by("leader", "n").alias("leader"))
+    return reliable_checkpoint(near.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+
+
+def _pairs(prefixes: DataFrame, enough: Column, percent: int, further: Column | None = None) -> DataFrame:
+    """Pairs of nodes in different components that share enough of the given elements.
+
+    An element only counts where ``further`` holds of its two rows.
+    """
     one, other = prefixes.alias("one"), prefixes.alias("other")
     sizes = F.col("one.size") * 100 >= F.col("other.size") * percent
     order = (F.col("one.size") < F.col("other.size")) | ((F.col("one.size") == F.col("other.size")) & (F.col("one.node") < F.col("other.node")))
+    further = F.lit(True) if further is None else further
     return (
-        one.join(other, (F.col("one.element") == F.col("other.element")) & (F.col("one.component") != F.col("other.component")) & sizes & order)
+        one.join(other, further & (F.col("one.element") == F.col("other.element")) & (F.col("one.component") != F.col("other.component")) & sizes & order)
         .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
         .agg(F.count("*").alias("shared"), F.first(enough).alias("enough"))
         .where("shared >= enough")
@@ -138,19 +161,24 @@ def jaccard_components(documents: DataFrame, id_column: str = "doc_id", text_col
     classes = reliable_checkpoint(sets.where("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size")))
 
     prefixes = _elements(docs, words, percent, whole=False)
-    found = prefixes.groupBy("element").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
+    found = prefixes.groupBy("element").agg(F.min("node").alias("least"), F.max("node").alias("last")).where("least < last").select("element")
     shared = reliable_checkpoint(prefixes.join(found, "element").distinct().join(classes.select("node", "size"), "node"))
-    # A near copy shares most of its prefix with its family's smallest node.
-    near = shared.where("node <> leader").groupBy("node", "leader").agg(F.count("*").alias("n"), F.first("size").alias("size"))
-    near = near.where(F.col("n") * 1000 >= F.col("size") * (100 - percent) * 4).groupBy("node").agg(F.max_by("leader", "n").alias("leader"))
-    near = reliable_checkpoint(near.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-    links = reliable_checkpoint(_verified(near, classes, docs, words, percent))
-    families = connected_components(links)
+    # The most typical member of a family has the fewest elements of its own.
+    typical = shared.groupBy("node").agg((F.count("*") / F.first("size")).alias("typical"))
+    shared = reliable_checkpoint(shared.join(typical, "node"))
+    links, families = None, None
+    for turn in range(FAMILY_TURNS):
+        more = reliable_checkpoint(_verified(_with_leaders(shared, families, turn, percent), classes, docs, words, percent))
+        links = more if links is None else links.unionByName(more)
+        if more.isEmpty():
+            break
+        families = connected_components(links)
+    families = families if families is not None else connected_components(links)
 
     k = 1 + SPARE + F.floor(F.col("size") / SPARE_SHARE)
     needed = F.ceil(F.col("size") * percent / 100)
     least_k = 1 + SPARE + F.floor(needed / SPARE_SHARE)  # of the smallest partner
-    labelled = _labelled(shared.drop("leader"), families)
+    labelled = _labelled(shared.drop("typical"), families)
     spread = labelled.groupBy("element", "component").agg(F.lit(1).alias("one")).groupBy("element").agg(F.count("*").alias("components")).where("components > 1")
     labelled = reliable_checkpoint(labelled.join(spread, "element").withColumn("costly", F.col("components") > COSTLY).drop("components"))
     laden = labelled.where("costly").groupBy("node").agg(F.count("*").alias("costly_elements"), F.first("size").alias("size"))
@@ -164,7 +192,10 @@ def jaccard_components(documents: DataFrame, id_column: str = "doc_id", text_col
     counts = whole.groupBy("element").agg(F.count("*").alias("found"))
     order = Window.partitionBy("node").orderBy("found", "element")
     rare = whole.join(counts, "element").withColumn("at", F.row_number().over(order)).where((F.col("at") <= F.col("size") - needed + 1) & (F.col("found") > 1))
-    candidates = reliable_checkpoint(candidates.unionByName(_pairs(rare, F.lit(1), percent)).distinct())
+    # Sets share nothing before their first common element, so it must leave enough on both sides.
+    left = F.least(F.col("one.size") - F.col("one.at"), F.col("other.size") - F.col("other.at")) + 1
+    enough_left = left * (100 + percent) >= (F.col("one.size") + F.col("other.size")) * percent
+    candidates = reliable_checkpoint(candidates.unionByName(_pairs(rare, F.lit(1), percent, enough_left)).distinct())
 
     links = links.unionByName(_verified(candidates, classes, docs, words, percent))
     members = _labelled(classes.select("node", "id"), connected_components(links))

@@ -8,9 +8,13 @@ vocabulary whose terms are counted by slot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarecatch.functions.barriers import computed_once
+
 SLOTS = 1 << 22
 
 
@@ -28,6 +32,16 @@ def slot_table(slots: DataFrame) -> Column:
     return every.agg(ordered["bits"].alias("table")).scalar()
 
 
+def with_scalar(rows: DataFrame, scalar: Column, name: str, expression: Callable[[Column], Column]) -> DataFrame:
+    """``rows`` with a column computed from a scalar query inside higher-order functions.
+
+    Spark takes such a query there only by way of a column.  ``expression``
+    must use it once: the optimiser then puts the query in its place, and the
+    scalar is never copied into rows.
+    """
+    return computed_once(rows).withColumn("_scalar", scalar).select(*rows.columns, expression(F.col("_scalar")).alias(name))
+
+
 def in_table(table: Column, slot: Column) -> Column:
     """Whether the table holds the slot."""
     word = F.get(table, F.shiftright(slot, 6).cast("int"))
