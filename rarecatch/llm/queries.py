@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecatch.llm import bpe, decontamination, html_text, language, secrets, sharding, toxicity
+from rarecatch.llm import bpe, decontamination, html_text, language, licenses, secrets, sharding, toxicity
 from rarecatch.llm.similarity_join import jaccard_components
 
 
@@ -78,6 +78,11 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_components(_documents(spark, folder))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license that a document holds a notice of."""
+    return licenses.scan_licenses(_documents(spark, folder))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")

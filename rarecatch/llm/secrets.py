@@ -23,6 +23,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarecatch.functions.barriers import computed_once
+
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 LEAST_ASSIGNED = 12
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -104,26 +106,29 @@ def _discoveries(tested: Column) -> Column:
     return F.filter(tested, lambda x: x["p"] <= F.coalesce(F.array_max(passed), F.lit(-1.0)))
 
 
-def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """All rows with ``spans``: an ordered array of (start, kind, end) in the whole text.
+def with_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """The documents with ``_spans``: an ordered array of (start, kind, end) in the whole text.
 
-    ``kind`` is a name of ``KINDS``.  Random strings inside a span of a known
-    form are not listed again.  A null text has no spans.  The result has the
-    columns id, text and spans.
+    ``kind`` is a name of ``KINDS``.  Random strings that overlap a span of a
+    known form are not listed again.  A null text has no spans.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = documents.select(F.col(id_column), F.col(text_column).alias("text"), text.alias("whole"))
-    rows = rows.withColumn("known", F.concat(_spans(F.col("whole"), ASSIGNED, "assign", 2, LEAST_ASSIGNED), _spans(F.col("whole"), ACCESS, "access"), _spans(F.col("whole"), HEX, "hex")))
-    rows = rows.withColumn("long", _spans(F.col("whole"), LONG_STRING, "random"))
-    new = F.filter("long", lambda x: ~F.exists("known", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-    rows = rows.withColumn("long", F.when(F.size("long") > 0, new).otherwise(F.col("long")))
-    rows = rows.withColumn("long", F.when(F.size("long") > 0, F.transform("long", _tested)))
-    random = F.when(F.size("long") > 0, F.transform(_discoveries(F.col("long")), lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"))))
-    known = F.transform("known", lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
-    ordered = F.sort_array(F.concat(known, F.coalesce(random, F.slice(known, F.lit(1), F.lit(0)))))
-    names = F.array(*map(F.lit, KINDS))
-    named = F.transform(ordered, lambda x: F.struct(x["start"].alias("start"), names[x["kind"]].alias("kind"), x["end"].alias("end")))
-    return rows.select(id_column, "text", named.alias("spans"))
+    known = F.concat(_spans(text, ASSIGNED, "assign", 2, LEAST_ASSIGNED), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))
+    rows = computed_once(documents.withColumns({"_known": known, "_long": _spans(text, LONG_STRING, "random")}))
+    new = F.filter("_long", lambda x: ~F.exists("_known", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
+    rows = computed_once(rows.withColumn("_long", F.transform(new, _tested)))
+
+    def placed(spans: Column) -> Column:
+        return F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
+
+    ordered = F.sort_array(F.concat(placed(F.col("_known")), placed(_discoveries(F.col("_long")))))
+    named = F.transform(ordered, lambda x: F.struct(x["start"].alias("start"), F.element_at(F.array(*map(F.lit, KINDS)), x["kind"] + 1).alias("kind"), x["end"].alias("end")))
+    return computed_once(rows.withColumn("_spans", named).drop("_known", "_long"))
+
+
+def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(id, spans)`` of every document, as ``with_secrets`` finds them."""
+    return with_secrets(documents.select(id_column, text_column), text_column).select(id_column, F.col("_spans").alias("spans"))
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
@@ -136,3 +141,10 @@ def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     cut_out = F.aggregate(spans, begin, cut, lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, cut_out).otherwise(text)
+
+
+def redact(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """The documents, all columns kept, with every secret in their texts replaced by a mark."""
+    name = "_text" if text_column != "_text" else "_whole"
+    found = with_secrets(documents, text_column)
+    return found.withColumn(name, redacted(F.col(text_column), F.col("_spans"))).select(*[F.col(name).alias(c) if c == text_column else F.col(f"`{c}`") for c in documents.columns])

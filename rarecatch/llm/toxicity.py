@@ -24,10 +24,11 @@ from rarecatch.functions.barriers import computed_once
 
 SAMPLE_DOCUMENTS = 20_000  # labelled documents used for training, about
 MOST_TERMS = 2_000
-LEAST_TOXIC = 4  # toxic documents of the sample that hold a term
-LEAST_LIFT = 8.0  # how much more often a term is in toxic documents than in others
+LEAST_DEVIATIONS = 5.0  # by which a term's toxic documents exceed what chance would give
+LEAST_PRECISION = 0.5  # share of a term's documents that are toxic
 LEAST_STEM = 4  # letters
 LEAST_FUZZY = 5  # letters of a term that is also matched with one edit
+LEAST_FUZZY_PRECISION = 0.9  # and its precision
 FUZZY_WEIGHT = 0.6
 WINDOW = 6  # words on each side of a hit
 REPORTED = 0.25
@@ -46,17 +47,19 @@ _END = "$"
 
 @dataclass
 class Lexicon:
-    """Toxic terms; one that ends in ``$`` is a whole word, any other a stem.
+    """Toxic terms and their precision.
+
+    A term that ends in ``$`` is a whole word, any other a stem.
 
     ``innocent`` holds words one edit away from a term that clean documents use.
     """
 
-    terms: list[str]
+    terms: dict[str, float]
     innocent: frozenset[str] = frozenset()
     bias: float = -3.0
     slope: float = 3.0
     _trie: list[dict[str, int]] = field(default_factory=list, repr=False)
-    _accepts: dict[int, int] = field(default_factory=dict, repr=False)
+    _accepts: dict[int, tuple[float, float]] = field(default_factory=dict, repr=False)
     _states: dict[frozenset, int] = field(default_factory=dict, repr=False)
     _sets: list[frozenset] = field(default_factory=list, repr=False)
     _steps: dict[tuple[int, str], int] = field(default_factory=dict, repr=False)
@@ -64,14 +67,15 @@ class Lexicon:
 
     def __post_init__(self) -> None:
         self._trie = [{}]
-        for term in self.terms:
+        for term, precision in self.terms.items():
             node = 0
             for letter in term:
                 if letter not in self._trie[node]:
                     self._trie.append({})
                     self._trie[node][letter] = len(self._trie) - 1
                 node = self._trie[node][letter]
-            self._accepts[node] = len(term.removesuffix(_END))
+            fuzzy = len(term.removesuffix(_END)) >= LEAST_FUZZY and precision >= LEAST_FUZZY_PRECISION
+            self._accepts[node] = precision, precision * FUZZY_WEIGHT * fuzzy
         self._number(frozenset({(0, 0)}))
 
     def __getstate__(self) -> dict:
@@ -103,7 +107,7 @@ class Lexicon:
         return self._number(frozenset(x for x in after if (x[0], 0) == x or (x[0], 0) not in after))
 
     def weight(self, word: str) -> float:
-        """1 for a word of the lexicon, less for a misspelled one, 0 for any other."""
+        """A lexicon word's precision, less for a misspelled one, 0 for any other word."""
         best, state = 0.0, 0
         for i, letter in enumerate(word + _END):
             key = (state, letter) if i else (-1, letter)
@@ -113,11 +117,9 @@ class Lexicon:
             if not self._sets[state]:
                 break
             for node, edits in self._sets[state]:
-                length = self._accepts.get(node)
-                if length and (not edits or length >= LEAST_FUZZY and word not in self.innocent):
-                    best = max(best, FUZZY_WEIGHT if edits else 1.0)
-            if best == 1.0:
-                break
+                weights = self._accepts.get(node)
+                if weights and not (edits and word in self.innocent):
+                    best = max(best, weights[edits])
         return best
 
     def evidence(self, text: str) -> float:
@@ -149,20 +151,21 @@ class Lexicon:
         return min(total, MOST_EVIDENCE)
 
 
-def _choose_terms(words: DataFrame, toxic: int, clean: int) -> list[str]:
+def _choose_terms(words: DataFrame, toxic: int, clean: int) -> dict[str, float]:
     """The shortest stems, or whole words, that are much more frequent in toxic documents."""
     ends = F.concat("word", F.lit(_END))
     stems = F.transform(F.sequence(F.least(F.lit(LEAST_STEM), F.length(ends)), F.length(ends)), lambda n: F.substr(ends, F.lit(1), n))
     counts = words.select("toxic", "clean", F.explode(stems).alias("stem")).groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    lift = (F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / (clean + 1))
-    rows = counts.where((F.col("toxic") >= LEAST_TOXIC) & (lift >= LEAST_LIFT)).orderBy(F.desc("toxic"), "stem").limit(20 * MOST_TERMS).collect()
-    held = {row["stem"]: row["toxic"] for row in rows}
-    longest_equal = {stem[:-1] for stem, n in held.items() if held.get(stem[:-1]) == n}
-    chosen: list[str] = []
-    for stem in sorted(held, key=lambda x: (len(x), x)):
-        if stem not in longest_equal and not any(stem[:n] in held and stem[:n] not in longest_equal for n in range(1, len(stem))):
-            chosen.append(stem)
-    return sorted(chosen, key=lambda x: (-held[x], x))[:MOST_TERMS]
+    found = F.col("toxic") + F.col("clean")
+    chance = found * toxic / (toxic + clean)
+    telling = (F.col("toxic") - chance >= LEAST_DEVIATIONS * F.sqrt(chance + 0.5)) & (F.col("toxic") >= LEAST_PRECISION * found)
+    rows = counts.where(telling).orderBy(F.desc("toxic"), "stem").limit(20 * MOST_TERMS).collect()
+    held = {row["stem"]: (row["toxic"], row["toxic"] / (row["toxic"] + row["clean"])) for row in rows}
+    # A stem that always goes on with the same letter is no stem yet.
+    unfinished = {stem[:-1] for stem, (n, _) in held.items() if stem[:-1] in held and held[stem[:-1]][0] == n}
+    finished = {stem for stem in held if stem not in unfinished}
+    chosen = [stem for stem in finished if not any(stem[:n] in finished for n in range(1, len(stem)))]
+    return {stem: held[stem][1] for stem in sorted(chosen, key=lambda x: (-held[x][0], x))[:MOST_TERMS]}
 
 
 def _logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -187,7 +190,7 @@ def fit_lexicon(labelled: DataFrame, id_column: str = "doc_id", text_column: str
     rows = rows.where(F.pmod(F.xxhash64("id", F.lit("toxicity")), F.lit(1_000_003)) / 1_000_003 < share)
     sizes = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
-        return Lexicon([])
+        return Lexicon({})
     distinct = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORDS), F.lit(0)))
     texts = computed_once(rows.select("label", distinct.alias("words")))
     texts = computed_once(texts.withColumn("family", F.slice(F.array_sort(F.transform("words", lambda word: F.xxhash64(word))), 1, 3)))
@@ -200,9 +203,10 @@ def fit_lexicon(labelled: DataFrame, id_column: str = "doc_id", text_column: str
 
     def misread(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            yield part[[0 < lexicon.weight(word) < 1 for word in part["word"]]]
+            yield part[[0 < lexicon.weight(word) for word in part["word"]]]
 
-    usual = words.where(F.col("clean") >= 2).where(F.col("toxic") * sizes[0] < LEAST_LIFT * F.col("clean") * sizes[1]).select("word")
+    # Misspellings are rare in clean documents; exact matches take no notice of this list.
+    usual = words.where((F.col("clean") >= 2) & (F.col("toxic") < LEAST_PRECISION * F.col("clean"))).select("word")
     lexicon = Lexicon(lexicon.terms, frozenset(row["word"] for row in usual.mapInPandas(misread, "word string").limit(20 * MOST_TERMS).collect()))
     seen = _evidence(rows, lexicon, "id", "text", "label int").groupBy("evidence", "label").count().toPandas()
     counts = seen["count"].to_numpy()

@@ -19,7 +19,7 @@ SLICE_BYTES = 1 << 21  # text hashed at once; one longer text is hashed alone
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -74,9 +74,12 @@ class Words:
     bounds: np.ndarray
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Hash every word of the texts that ``offsets`` cuts out of ``data``."""
-    inside = ~_SPACE[data]
+def hash_words(data: np.ndarray, offsets: np.ndarray, parting: np.ndarray = SPACE) -> Words:
+    """Hash every word of the texts that ``offsets`` cuts out of ``data``.
+
+    ``parting`` tells for each byte value whether it separates words.
+    """
+    inside = ~parting[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     starts_text = offsets[:-1][offsets[:-1] < len(data)]
