@@ -80,22 +80,11 @@ def merge_quarantine(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 COMPACT_AFTER = 64
 
-# A batch with at most this many distinct keys is broadcast when probing the
-# stored table (about 8 bytes per key), so the table's key column is scanned
-# but never shuffled; larger batches use a shuffled semi join.
-BROADCAST_KEYS_LIMIT = 5_000_000
 
-
-def stored_matches(stored: DataFrame, batch_keys: DataFrame, key: str, batch_size: int) -> DataFrame:
-    """Rows of ``stored`` whose ``key`` occurs in ``batch_keys`` (a semi join).
-
-    ``batch_size`` is the measured number of batch keys; the batch side is
-    broadcast only when it is within :data:`BROADCAST_KEYS_LIMIT`.
-    """
-    keys = batch_keys.select(key)
-    if batch_size <= BROADCAST_KEYS_LIMIT:
-        keys = F.broadcast(keys)
-    return stored.join(keys, key, "left_semi")
+def stored_matches(stored: DataFrame, batch_keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``stored`` whose ``key`` occurs in ``batch_keys``; a null key matches a null key."""
+    keys = batch_keys.select(F.col(key).alias("_key"))
+    return stored.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
 
 
 def ingest_batch(
@@ -113,9 +102,7 @@ def ingest_batch(
 
     The usual case is an append: the batch's new txn_ids (and new bad lines)
     become one more segment.  Stored rows sharing a key with the batch are
-    found with a semi join on the key column (broadcasting the batch keys
-    when their measured count allows), so the stored table is never
-    shuffled.  The table is rewritten only when a record arrives that
+    found with a semi join on the key column.  The table is rewritten only when a record arrives that
     precedes one already stored (it must replace it), or to compact once a
     version has ``compact_after`` segments.
     """
@@ -133,15 +120,15 @@ def ingest_batch(
         if len(q_keep) >= compact_after:
             versioned.write_version(merge_quarantine(old_q, bad), quarantine_root, target)
         else:
-            seen = stored_matches(old_q.select("line_id"), bad, "line_id", bad.count())
+            seen = stored_matches(old_q.select("line_id"), bad, "line_id")
             fresh_bad = bad.join(seen, "line_id", "left_anti")
             versioned.write_version(fresh_bad, quarantine_root, target, keep=q_keep)
 
         keep = versioned.segments(spark, table_root, base)
         existing = versioned.read_version(spark, table_root, TYPED_SCHEMA, base)
         stored = existing.select("txn_id", F.struct(*ORDER_COLUMNS).alias("_stored"))
-        known = stored_matches(stored, incoming, "txn_id", incoming.count())
-        matched = incoming.join(known, "txn_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
+        known = stored_matches(stored, incoming, "txn_id").withColumnRenamed("txn_id", "_key")
+        matched = incoming.join(known, F.col("txn_id").eqNullSafe(F.col("_key")), "left").drop("_key").persist(StorageLevel.MEMORY_AND_DISK)
         earlier = matched.filter(
             F.col("_stored").isNotNull() & (F.struct(*ORDER_COLUMNS) < F.col("_stored"))
         ).limit(1).count() > 0

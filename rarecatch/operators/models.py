@@ -56,14 +56,11 @@ def deterministic_layout(df: DataFrame, partitions: int | None = None, key: str
 
     Makes seeded MLlib training repeatable: the same rows land in the same
     partition in the same order on every run.  Without ``partitions`` the
-    count follows the data -- about 100,000 rows per partition, at most
-    ``spark.sql.shuffle.partitions`` -- so small training sets do not pay
-    for hundreds of near-empty tasks in every training round.
+    count follows the data alone, about 100,000 rows per partition, so no
+    session setting changes a fitted model.
     """
     if partitions is None:
-        limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = df.count()
-        partitions = max(1, min(limit, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+        partitions = max(1, -(-df.count() // ROWS_PER_TRAINING_PARTITION))
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
@@ -76,7 +73,7 @@ def fit_logistic(
     label: str = LABEL,
     l2_penalty: float = 0.0,
     standardization: bool = True,
-    max_iter: int = 300,
+    max_iter: int = 10_000,
     tol: float = 1e-9,
     partitions: int | None = None,
 ) -> LogisticRegressionModel:
@@ -86,6 +83,7 @@ def fit_logistic(
     log-loss (the intercept is not penalised).  MLlib averages the loss, so
     the penalty is passed as ``l2_penalty / n_train``; with
     ``standardization=False`` the penalty applies to raw-unit coefficients.
+    Fails if ``max_iter`` rounds do not reach the tolerance.
     """
     data = with_vector(deterministic_layout(train.select(KEY, *features, label), partitions), features)
     reg = 0.0
@@ -103,7 +101,10 @@ def fit_logistic(
         fitIntercept=True,
         family="binomial",
     )
-    return lr.fit(data)
+    model = lr.fit(data)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"logistic regression did not converge in {max_iter} rounds; raise max_iter or tol")
+    return model
 
 
 def logistic_terms(model: LogisticRegressionModel, features: Sequence[str] = FEATURES) -> list[tuple[str, float]]:

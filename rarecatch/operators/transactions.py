@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.features import (
@@ -81,14 +81,24 @@ def filter_class(df: DataFrame, value: int = 1, label: str = LABEL) -> DataFrame
     return df.filter(F.col(label).cast("int") == F.lit(value))
 
 
+def _rows_of_first_keys(df: DataFrame, n: int, key: str, order: Column) -> DataFrame:
+    """One row for each of the first ``n`` distinct keys, in ascending key order.
+
+    The keys are found from the key column alone; whole rows are read only
+    for them.
+    """
+    keys = df.select(key).distinct().orderBy(order).limit(n)
+    return distinct_transactions(df.join(F.broadcast(keys), key, "left_semi"), key).orderBy(F.col(key).asc())
+
+
 def head_rows(df: DataFrame, n: int = 20, key: str = KEY) -> DataFrame:
-    """The ``n`` rows with the smallest key (a top-k, not a full sort)."""
-    return df.orderBy(F.col(key).asc()).limit(n)
+    """The rows with the ``n`` smallest keys; repeated deliveries count once."""
+    return _rows_of_first_keys(df, n, key, F.col(key).asc())
 
 
 def tail_rows(df: DataFrame, n: int = 10, key: str = KEY) -> DataFrame:
-    """The ``n`` rows with the largest key, returned in ascending key order."""
-    return df.orderBy(F.col(key).desc()).limit(n).orderBy(F.col(key).asc())
+    """The rows with the ``n`` largest keys, in ascending order; repeated deliveries count once."""
+    return _rows_of_first_keys(df, n, key, F.col(key).desc())
 
 
 def union_rows(first: DataFrame, second: DataFrame, allow_missing: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.features import FEATURES, KEY, LABEL
-from ..operators.sampling import random_split, stratified_split, undersample
+from ..operators.sampling import random_split, stratified_split, undersample_mask
 from ..operators.transactions import distinct_transactions, model_input
 from ..session import reliable_checkpoint
 from ..sources.tables import read_card_txns
@@ -21,12 +21,18 @@ def transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_rows(txns: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Distinct transactions with label and every feature present (flags 0/1)."""
-    return model_input(distinct_transactions(txns), KEY, features, LABEL)
+    return distinct_transactions(model_input(txns, KEY, features, LABEL))
 
 
-def balanced_rows(txns: DataFrame, features: Sequence[str] = FEATURES, salt: str = "sample") -> DataFrame:
-    """All fraud rows plus as many valid ones, first by ``(h(salt, txn_id), txn_id)``."""
-    return undersample(model_rows(txns, features), salt=salt)
+def balanced_rows(txns: DataFrame, features: Sequence[str] = FEATURES, salt: str = "sample", n: int | None = None) -> DataFrame:
+    """All fraud rows plus ``n`` valid ones (default: as many), first by ``(h(salt, txn_id), txn_id)``.
+
+    ``txns`` may hold repeated deliveries.  They are counted by key and label
+    alone, and only the few selected rows are deduplicated in full.
+    """
+    rows = model_input(txns, KEY, features, LABEL)
+    chosen = undersample_mask(distinct_transactions(rows.select(KEY, LABEL)), n, salt=salt)
+    return distinct_transactions(rows.filter(chosen))
 
 
 def balanced_split(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from ..functions.features import FEATURES, KEY, LABEL, feature_array
 from ..operators import profile
 from ..operators import sampling
 from ..session import scratch_path
+from ..sources.tables import read_card_txns
 from .common import balanced_rows, balanced_split, model_rows, transactions
 from .expected_sql import DISTINCT_TXNS, balanced_split_sql, balanced_sql, hash_sql
 
@@ -22,13 +21,12 @@ def sample_exact_report(spark: SparkSession, folder: str, n: int = 1000, salt: s
 
 def undersample_report(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
     """All fraud plus the first n (default: fraud count) valid transactions in hash order."""
-    rows = model_rows(transactions(spark, folder))
-    return sampling.undersample(rows, n).select(KEY, LABEL)
+    return balanced_rows(read_card_txns(spark, folder), n=n).select(KEY, LABEL)
 
 
 def balanced_class_counts_report(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions per label 0 and 1 in the balanced set."""
-    return profile.label_counts(balanced_rows(transactions(spark, folder)))
+    return profile.label_counts(balanced_rows(read_card_txns(spark, folder)))
 
 
 def random_split_report(spark: SparkSession, folder: str, weight: float = 0.7, salt: str = "split") -> DataFrame:
@@ -44,13 +42,13 @@ def stratified_split_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_class_counts_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per (split, label) in the balanced train and test parts."""
-    split = balanced_split(transactions(spark, folder), checkpoint=False)
+    split = balanced_split(read_card_txns(spark, folder), checkpoint=False)
     return split.groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("transactions"))
 
 
 def approx_undersample_report(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """All fraud plus a Bernoulli sample of valid transactions of about the same size."""
-    rows = model_rows(transactions(spark, folder))
+    rows = model_rows(read_card_txns(spark, folder))
     return sampling.bernoulli_undersample(rows, seed).select(KEY, LABEL)
 
 
@@ -64,17 +62,13 @@ def write_balanced_train_test(txns: DataFrame, output: str) -> DataFrame:
     """Write the balanced train and test sets as Parquet folders under ``output``.
 
     Rows carry txn_id, isFraud, split and the 11-feature array.  Writes
-    ``output/train`` and ``output/test`` (failing if either exists) and
-    returns both read back as one DataFrame.
+    ``output/split=train`` and ``output/split=test`` in one pass (failing if
+    ``output`` exists) and returns both read back as one DataFrame.
     """
     split = balanced_split(txns, checkpoint=False)
     table = split.select(KEY, LABEL, "split", feature_array(FEATURES).alias("features"))
-    for name in ("train", "test"):
-        table.filter(F.col("split") == name).write.mode("errorifexists").parquet(os.path.join(output, name))
-    spark = txns.sparkSession
-    return spark.read.parquet(os.path.join(output, "train")).unionByName(
-        spark.read.parquet(os.path.join(output, "test"))
-    )
+    table.write.mode("errorifexists").partitionBy("split").parquet(output)
+    return txns.sparkSession.read.parquet(output).select(*table.columns)
 
 
 def balanced_train_test_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -84,7 +78,7 @@ def balanced_train_test_report(spark: SparkSession, folder: str, output: str | N
     checkpoint folder.
     """
     target = output or scratch_path(spark, "balanced_train_test")
-    return write_balanced_train_test(transactions(spark, folder), target)
+    return write_balanced_train_test(read_card_txns(spark, folder), target)
 
 
 # ---------------------------------------------------------------- expected-result SQL

@@ -13,6 +13,7 @@ from ..functions.features import FEATURES, KEY, LABEL, NUMERIC_FEATURES, UNUSED_
 from ..operators import profile
 from ..operators.transactions import (
     assemble_array,
+    distinct_transactions,
     drop_columns,
     filter_class,
     head_rows,
@@ -21,6 +22,7 @@ from ..operators.transactions import (
     select_features_label,
     tail_rows,
 )
+from ..session import scratch_path
 from ..sources.tables import CARD_TXNS_SCHEMA, read_card_txns
 from .common import transactions
 from .expected_sql import DISTINCT_TXNS, present_sql
@@ -43,22 +45,22 @@ def select_features_label_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features_report(spark: SparkSession, folder: str) -> DataFrame:
     """Key, the 11 features as one ordered array<double>, and the 0/1 label."""
-    return assemble_array(transactions(spark, folder)).withColumn(LABEL, F.col(LABEL).cast("int"))
+    return distinct_transactions(assemble_array(read_card_txns(spark, folder))).withColumn(LABEL, F.col(LABEL).cast("int"))
 
 
 def filter_class_report(spark: SparkSession, folder: str, value: int = 1) -> DataFrame:
     """Transactions of one class (default fraud), columns unchanged."""
-    return filter_class(transactions(spark, folder), value)
+    return distinct_transactions(filter_class(read_card_txns(spark, folder), value))
 
 
 def head_rows_report(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The n transactions with the smallest txn_id."""
-    return head_rows(transactions(spark, folder), n)
+    return head_rows(read_card_txns(spark, folder), n)
 
 
 def tail_rows_report(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The n transactions with the largest txn_id, in ascending order."""
-    return tail_rows(transactions(spark, folder), n)
+    return tail_rows(read_card_txns(spark, folder), n)
 
 
 def column_profile_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,9 +94,15 @@ def approx_feature_quantiles_report(spark: SparkSession, folder: str) -> DataFra
     return profile.approx_quantiles(transactions(spark, folder), NUMERIC_FEATURES)
 
 
-def invalid_feature_rows_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions whose label or a feature is missing, with the missing names."""
-    return invalid_feature_rows(transactions(spark, folder))
+def invalid_feature_rows_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Transactions whose label or a feature is missing, with the missing names.
+
+    They are put into a quarantine table of their own at ``output`` (default:
+    a fresh folder under the session's checkpoint folder) and read from there.
+    """
+    target = output or scratch_path(spark, "invalid_feature_rows")
+    distinct_transactions(invalid_feature_rows(read_card_txns(spark, folder))).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def repeated_transaction_rows_report(spark: SparkSession, folder: str) -> DataFrame:

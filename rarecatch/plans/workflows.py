@@ -9,6 +9,7 @@ schema and return the metrics.
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from ..operators import models, profile
 from ..operators.clustering import assign_clusters, cluster_statistics, silhouette_column
 from ..operators.sampling import random_split, stratified_split, undersample_mask
 from ..operators.transactions import drop_columns
-from ..session import reliable_checkpoint
+from ..session import reliable_checkpoint, scratch_path
 from ..sources.landing import jsonl_scan
 from ..sources.tables import read_card_txns, read_landing_lines
 from .common import balanced_rows, balanced_split, model_rows, part
@@ -136,9 +137,26 @@ def split_salt_stability(
     return {"metrics": out}
 
 
-def logistic_workflow_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out fraud metrics of unpenalised logistic regression on balanced transactions."""
-    return logistic_workflow(read_card_txns(spark, folder))["metrics"]
+def _with_side_reports(spark: SparkSession, name: str, reports: dict[str, DataFrame], output: str | None) -> DataFrame:
+    """The workflow's metrics; its other reports become Parquet tables beside each other.
+
+    They go to ``output/<report>``, by default in a fresh folder under the
+    session's checkpoint folder.
+    """
+    target = output or scratch_path(spark, name)
+    for report, df in reports.items():
+        if report != "metrics":
+            df.write.parquet(os.path.join(target, report))
+    return reports["metrics"]
+
+
+def logistic_workflow_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Held-out fraud metrics of unpenalised logistic regression on balanced transactions.
+
+    Also writes the label counts before and after balancing and five scored
+    fraud rows.
+    """
+    return _with_side_reports(spark, "logistic_workflow", logistic_workflow(read_card_txns(spark, folder)), output)
 
 
 def forest_workflow_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,9 +164,12 @@ def forest_workflow_report(spark: SparkSession, folder: str) -> DataFrame:
     return forest_workflow(read_card_txns(spark, folder))["metrics"]
 
 
-def cluster_workflow_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out silhouette and cluster-1-is-fraud metrics of k = 2 k-means."""
-    return cluster_workflow(read_card_txns(spark, folder))["metrics"]
+def cluster_workflow_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Held-out silhouette and cluster-1-is-fraud metrics of k = 2 k-means.
+
+    Also writes the column profile and the column statistics.
+    """
+    return _with_side_reports(spark, "cluster_workflow", cluster_workflow(read_card_txns(spark, folder)), output)
 
 
 def cluster_workflow_scaled_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,6 +229,9 @@ def compare_models(records: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def compare_models_report(spark: SparkSession, folder: str) -> DataFrame:
-    """L2 logistic regression vs 80-tree bagged forest on the delivered JSON-lines records."""
-    return compare_models(jsonl_scan(read_landing_lines(spark, folder)))["metrics"]
+def compare_models_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """L2 logistic regression vs 80-tree bagged forest on the delivered JSON-lines records.
+
+    Also writes the column profile and the label counts.
+    """
+    return _with_side_reports(spark, "compare_models", compare_models(jsonl_scan(read_landing_lines(spark, folder))), output)

@@ -41,10 +41,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Uses the folder already set on the SparkContext, else the
-    ``spark.checkpoint.dir`` setting.  When neither is set, a folder under
-    the session's warehouse location (``spark.sql.warehouse.dir``, shared
-    storage on a cluster) is registered instead -- never a machine-local
-    temporary folder.
+    ``spark.checkpoint.dir`` setting.  When neither is set, a session with a
+    local master uses a folder under its warehouse location; on a cluster
+    that could be a folder of one machine only, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = os.path.join(warehouse, "_rarecatch_checkpoints")
     sc.setCheckpointDir(configured)

@@ -3,13 +3,12 @@
 The landing table has one row per delivered line (line_id, file_name,
 line_no, line, received_at).  Parsing is column expressions only:
 
-* CSV fields are cut with one regular expression that honours double-quote
-  quoting (``""`` inside quotes is a literal quote); every file's first line
-  is its header, joined back to the file's data lines by file name.
+* CSV fields are read with ``from_csv``, all as text; the first line of every
+  delivery of a file is its header, joined back to that delivery's data lines.
 * JSON objects are read with ``from_json`` into ``map<string,string>``: every
   value arrives as text (numbers, quoted numbers and booleans alike), which
-  is then validated and cast per column.  A line that is not one complete
-  object yields a null map.
+  is then validated and cast per column.  A line that is not exactly one
+  complete object yields a null map.
 
 Both formats end in the same record shape -- a ``map<string,string>`` per
 line -- so validation, casting and quarantine are shared.
@@ -26,7 +25,8 @@ from pyspark.sql import types as T
 from ..functions.barriers import computed_once, rows_where
 from .tables import RECORD_COLUMNS, RECORD_FIELDS
 
-CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -40,59 +40,85 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     fmt = (
         F.when(F.col("file_name").endswith(".csv"), F.lit("csv"))
         .when(F.col("file_name").endswith(".jsonl"), F.lit("jsonl"))
+        .otherwise(F.lit("unknown"))
     )
     return lines.withColumn("line", text).withColumn("format", fmt)
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line as ``array<string>``, quotes removed."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD), 1)
-    return F.transform(raw, _unquote)
+def field_count(line: Column) -> Column:
+    """Number of fields of one CSV line: its commas outside quotes, and one."""
+    unquoted = F.regexp_replace(line, '"[^"]*"', "")
+    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 
-def _unquote(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(f)
+def csv_fields(line: Column, widest: int = len(RECORD_COLUMNS)) -> Column:
+    """The fields of one CSV line as ``array<string>``, quotes removed; at most ``widest``."""
+    schema = ", ".join(f"f{i} string" for i in range(widest))
+    parsed = F.from_csv(line, schema, CSV_OPTIONS)
+    # An empty field and one that the line lacks are both read as null.
+    return F.slice(F.array(*[F.coalesce(parsed[f"f{i}"], F.lit("")) for i in range(widest)]), F.lit(1), F.least(field_count(line), F.lit(widest)))
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
-    """Data lines of .csv files as ``record`` maps keyed by their file's header.
+    """Data lines of .csv files as ``record`` maps keyed by their header.
 
     Adds ``fields`` (the data line's field count) and ``header_fields`` (the
     header's).  Header lines and blank lines are left out.  When counts
     differ, the map is built over the shorter of the two, so a short line
-    gets nulls for its missing fields.
+    gets nulls for its missing fields.  A file delivered again under its own
+    name has a header for each delivery (``received_at``).
     """
     csv = clean_lines(lines).filter(F.col("format") == "csv")
-    headers = csv.filter(F.col("line_no") == 1).select(
-        "file_name", csv_fields(F.col("line")).alias("header")
+    first = csv.filter(F.col("line_no") == 1).groupBy("file_name", "received_at").agg(F.min_by("line", "line_id").alias("line"))
+    widest = first.agg(F.max(field_count(F.col("line")))).first()[0] or 1
+    headers = first.select(
+        F.col("file_name").alias("_file"), F.col("received_at").alias("_received"), csv_fields(F.col("line"), widest).alias("header")
     )
-    data = csv.filter((F.col("line_no") != 1) & (F.col("line") != "")).withColumn(
-        "values", csv_fields(F.col("line"))
+    data = computed_once(
+        csv.filter((F.col("line_no") != 1) & (F.col("line") != "")).select(
+            "line_id", "file_name", "line_no", "received_at", "format",
+            csv_fields(F.col("line"), widest).alias("values"), field_count(F.col("line")).alias("fields"),
+        )
     )
-    joined = data.join(headers, "file_name", "left")
+    same_delivery = (F.col("file_name") == F.col("_file")) & F.col("received_at").eqNullSafe(F.col("_received"))
+    joined = data.join(headers, same_delivery, "left")
     n = F.least(F.size("header"), F.size("values"))
     record = F.map_from_arrays(F.slice("header", 1, n), F.slice("values", 1, n))
     return computed_once(joined.select(
         "line_id", "file_name", "line_no", "received_at", "format",
         F.when(F.col("header").isNotNull(), record).alias("record"),
-        F.size("values").alias("fields"),
+        "fields",
         F.size("header").alias("header_fields"),
     ))
 
 
-def json_records(lines: DataFrame) -> DataFrame:
-    """Non-blank lines of .jsonl files as ``record`` maps (null when not one JSON object)."""
-    js = clean_lines(lines).filter((F.col("format") == "jsonl") & (F.col("line") != ""))
-    return computed_once(js.select(
+def json_object(line: Column) -> Column:
+    """The one complete JSON object that a line holds as ``map<string,string>``, else null.
+
+    The line is read as the first of two array elements.  The second tells
+    that the first ended where the line did.
+    """
+    end = F.create_map(F.lit("_end"), F.lit("1"))
+    both = F.from_json(F.concat(F.lit("["), line, F.lit(',{"_end":"1"}]')), "array<map<string,string>>", JSON_OPTIONS)
+    alone = (F.size(both) == 2) & (F.map_entries(F.get(both, F.lit(1))) == F.map_entries(end))
+    return F.when(alone, F.get(both, F.lit(0)))
+
+
+def _other_records(lines: DataFrame, kind: str, record: Column) -> DataFrame:
+    chosen = clean_lines(lines).filter((F.col("format") == kind) & (F.col("line") != ""))
+    return computed_once(chosen.select(
         "line_id", "file_name", "line_no", "received_at", "format",
-        F.from_json(F.col("line"), T.MapType(T.StringType(), T.StringType())).alias("record"),
+        record.alias("record"),
         F.lit(None).cast("int").alias("fields"),
         F.lit(None).cast("int").alias("header_fields"),
     ))
 
 
+def json_records(lines: DataFrame) -> DataFrame:
+    """Non-blank lines of .jsonl files as ``record`` maps (null when not one JSON object)."""
+    return _other_records(lines, "jsonl", json_object(F.col("line")))
+
+
 def parse_value(v: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(typed value, converts-ok flag) for one text value.
 
@@ -150,14 +176,16 @@ def typed_record(
 def classify_records(records: DataFrame, fields: Sequence[tuple[str, T.DataType]] = RECORD_FIELDS) -> DataFrame:
     """Adds the typed record columns and ``reason`` (null for a valid record).
 
-    Reasons, first that applies: ``field_count`` (CSV line whose field count
+    Reasons, first that applies: ``unknown_format`` (a file that is neither
+    .csv nor .jsonl), ``field_count`` (CSV line whose field count
     differs from its header's), ``not_json`` (not one complete JSON object),
     ``missing_field`` (a record column is absent), ``bad_value`` (a value
     does not convert to its column's type).
     """
     typed, present, ok = typed_record(F.col("record"), fields)
     reason = (
-        F.when((F.col("format") == "csv") & (F.col("header_fields").isNull() | (F.col("fields") != F.col("header_fields"))), F.lit("field_count"))
+        F.when(F.col("format") == "unknown", F.lit("unknown_format"))
+        .when((F.col("format") == "csv") & (F.col("header_fields").isNull() | (F.col("fields") != F.col("header_fields"))), F.lit("field_count"))
         .when((F.col("format") == "jsonl") & F.col("record").isNull(), F.lit("not_json"))
         .when(~present, F.lit("missing_field"))
         .when(~ok, F.lit("bad_value"))
@@ -169,7 +197,8 @@ def classify_records(records: DataFrame, fields: Sequence[tuple[str, T.DataType]
 
 def parse_landing(lines: DataFrame) -> DataFrame:
     """Every non-blank, non-header line with its typed record and ``reason``."""
-    return classify_records(csv_records(lines).unionByName(json_records(lines)))
+    unknown = _other_records(lines, "unknown", F.lit(None).cast("map<string,string>"))
+    return classify_records(csv_records(lines).unionByName(json_records(lines)).unionByName(unknown))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

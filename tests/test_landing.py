@@ -152,3 +152,40 @@ def test_ingest_rewrites_when_an_earlier_arrival_shows_up(spark):
     assert len(versioned.segments(spark, table)) == 1
     got = {r.txn_id: r.merchantName for r in typed_table(spark, table).collect()}
     assert got == {1: "Early", 2: "Test Shop #1"}
+
+
+def test_only_one_complete_json_object_is_a_record(spark):
+    # Deliberately broken lines, made up for the test.
+    good = json.dumps(_record(1))
+    bad = [good + " trailing", good + good, good.replace('"', "'"), "NaN", "[" + good + "]", good + ',{"a":1}', good[:-3], '"text"', "null", good + ",", good + "]["]
+    rows = _lines([("feed/a.jsonl", [good, *bad, " " + good + " "], ARRIVED)])
+    assert sorted(r.line_id for r in landing.jsonl_scan(_frame(spark, rows)).collect()) == [1, len(bad) + 2]
+    found = {r.line_id: r.reason for r in landing.malformed_lines(_frame(spark, rows)).collect()}
+    assert found == {i + 2: "not_json" for i in range(len(bad))}
+
+
+def test_very_long_quoted_csv_field(spark):
+    name = 'a "quoted", name ' * 4000
+    rows = _lines([("feed/a.csv", _csv_file([_record(1, merchantName=name)]), ARRIVED)])
+    assert landing.csv_scan(_frame(spark, rows)).first().merchantName == name
+    assert landing.malformed_lines(_frame(spark, rows)).count() == 0
+
+
+def test_file_sent_again_under_its_own_name(spark):
+    lines = _csv_file([_record(1), _record(2)])
+    later = ARRIVED + datetime.timedelta(days=1)
+    rows = _lines([("feed/a.csv", lines, ARRIVED), ("feed/a.csv", lines, later)])
+    assert sorted(r.line_id for r in landing.csv_scan(_frame(spark, rows)).collect()) == [2, 3, 5, 6]
+
+
+def test_lines_of_unknown_files_are_reported(spark):
+    rows = _lines([("feed/a.txt", [json.dumps(_record(1)), ""], ARRIVED)])
+    assert [(r.line_id, r.reason) for r in landing.malformed_lines(_frame(spark, rows)).collect()] == [(1, "unknown_format")]
+
+
+def test_record_without_id_is_ingested_once(spark, tmp_path):
+    frame = _frame(spark, _lines([("feed/a.jsonl", [json.dumps(_record("")), json.dumps(_record(2))], ARRIVED)]))
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    for _ in range(3):
+        ingest_batch(frame, table, quarantine)
+        assert sorted(r.txn_id or 0 for r in typed_table(spark, table).collect()) == [0, 2]
