@@ -44,6 +44,7 @@ def oracle_queries() -> dict[str, str]:
         "silhouette": scores.SILHOUETTE_SQL,
         "filter_outcome": scores.FILTER_OUTCOME_SQL,
         "unmatched_scores": scores.UNMATCHED_SCORES_SQL,
+        "account_velocity": txns.ACCOUNT_VELOCITY_SQL,
         "fraud_rate_by_category": txns.FRAUD_RATE_BY_CATEGORY_SQL,
         "score_calibration": scores.SCORE_CALIBRATION_SQL,
         "jsonl_scan": landing.JSONL_SCAN_SQL,

@@ -22,6 +22,7 @@ from ..operators.transactions import (
     select_features_label,
     tail_rows,
 )
+from ..operators.velocity import account_velocity
 from ..session import scratch_path
 from ..sources.tables import CARD_TXNS_SCHEMA, read_card_txns
 from .common import transactions
@@ -133,6 +134,11 @@ def fraud_rate_by_category_report(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def account_velocity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's transactions and amount in the hour and the day before every transaction."""
+    return account_velocity(read_card_txns(spark, folder))
+
+
 # ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements of what the reports above return, over views named after
 # the tables.  They are the independent statement the reports are tested
@@ -230,6 +236,17 @@ REPEATED_TRANSACTION_ROWS_SQL = """
     FROM card_txns GROUP BY txn_id HAVING count(*) > 1
 """
 
+ACCOUNT_VELOCITY_SQL = f"""
+    SELECT txn_id, accountNumber, transactionDateTime,
+           CAST(count(*) OVER hour AS BIGINT) AS count_1h, coalesce(sum(transactionAmount) OVER hour, 0) AS amount_1h,
+           CAST(count(*) OVER day AS BIGINT) AS count_24h, coalesce(sum(transactionAmount) OVER day, 0) AS amount_24h
+    FROM ({DISTINCT_TXNS})
+    WINDOW hour AS (PARTITION BY accountNumber ORDER BY transactionDateTime
+                    RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+           day AS (PARTITION BY accountNumber ORDER BY transactionDateTime
+                   RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+
 FRAUD_RATE_BY_CATEGORY_SQL = f"""
     SELECT merchantCategoryCode, cardPresent, CAST(count(*) AS BIGINT) AS transactions,
            CAST(count_if(isFraud) AS BIGINT) AS fraud, count_if(isFraud) / count(*) AS fraud_rate,

@@ -9,24 +9,20 @@ Two sink shapes are used:
 * append-only outputs (scores, assignments, quarantined rows) go to Spark's
   Parquet file sink, which commits each micro-batch atomically through its
   own metadata log -- replays never duplicate rows;
-* running aggregates are written by ``foreachBatch`` as one snapshot folder
-  per micro-batch attempt (``batch_id=<n>/attempt=<id>``).  A replayed
-  micro-batch writes a second, identical attempt instead of overwriting, and
-  readers use one attempt per batch, so the latest snapshot is always exact
-  and nothing is ever deleted.
+* running aggregates are written by ``foreachBatch``, whole, as one version of
+  a versioned table per micro-batch.  A version shows once it is committed, a
+  replayed micro-batch commits an equal one, and readers open the last version
+  only, however long the job has run.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources import versioned
 from ..sources.tables import CARD_TXNS_SCHEMA, LANDING_LINES_SCHEMA, MODEL_SCORES_SCHEMA
 
 
@@ -63,37 +59,18 @@ def start_append(df: DataFrame, output: str, checkpoint: str, trigger: dict | No
     return _start(df.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, trigger)
 
 
-def write_snapshot(batch: DataFrame, output: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as a new attempt folder of ``batch_id``."""
-    folder = os.path.join(output, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex[:12]}")
-    batch.write.mode("errorifexists").parquet(folder)
-
-
-def start_snapshots(
-    df: DataFrame, output: str, checkpoint: str, mode: str = "update", trigger: dict | None = None
-) -> StreamingQuery:
-    """Write each micro-batch's aggregate rows under ``output/batch_id=<n>``.
-
-    ``mode`` is ``update`` (changed keys only) or ``complete`` (all keys).
-    """
+def start_snapshots(df: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Commit the whole running aggregate after each micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, output, batch_id)
+        versioned.write_version(batch, output, batch_id + 1)
 
-    return _start(df.writeStream.outputMode(mode).foreachBatch(write), checkpoint, trigger)
+    return _start(df.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
 
 
-def read_snapshots(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    """Snapshot rows with their ``batch_id``, one attempt per batch (empty before the first)."""
-    full = T.StructType(
-        schema.fields + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-    )
-    try:
-        snaps = spark.read.schema(full).parquet(output)
-    except AnalysisException:
-        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
-    first = snaps.withColumn("_first", F.min("attempt").over(Window.partitionBy("batch_id")))
-    return first.filter(F.col("attempt") == F.col("_first")).drop("attempt", "_first")
+def latest_snapshot(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """The last committed snapshot (empty with ``schema`` before the first)."""
+    return versioned.read_version(spark, output, schema)
 
 
 def read_appended(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
@@ -102,17 +79,3 @@ def read_appended(spark: SparkSession, output: str, schema: T.StructType) -> Dat
         return spark.read.schema(schema).parquet(output)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-
-
-def latest_snapshot(spark: SparkSession, output: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current value of a snapshot sink: per key, the row from the latest batch.
-
-    With no ``keys`` (a global aggregate) the whole latest batch is returned.
-    """
-    snaps = read_snapshots(spark, output, schema)
-    values = [c for c in schema.names if c not in keys]
-    if not keys:
-        last = snaps.agg(F.max("batch_id")).collect()[0][0]
-        return snaps.filter(F.col("batch_id") == F.lit(last)).select(*schema.names)
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return snaps.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -20,16 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.features import FEATURES, FLAGS, KEY, LABEL, NUMERIC_FEATURES, all_present, encode_flags
 from ..operators.clustering import nearest_center
 from ..operators.ingest import ingest_batch, typed_table
 from ..operators.models import score_logistic
 from ..operators.transactions import invalid_feature_rows
-from . import pair_state
-from .feeds import latest_snapshot, read_appended, read_snapshots, start_append, start_snapshots, write_snapshot
-from .pair_state import CELLS, DELTA_SCHEMA, PAIR_STATE_SCHEMA, current_outcome
+from .feeds import latest_snapshot, read_appended, start_append, start_snapshots
 
 CLASS_COUNTS_SCHEMA = T.StructType(
     [T.StructField(LABEL, T.IntegerType()), T.StructField("transactions", T.LongType())]
@@ -46,11 +43,11 @@ def start_class_counts(feed: DataFrame, output: str, checkpoint: str, trigger: d
     counts = distinct_feed(feed).groupBy(F.col(LABEL).cast("int").alias(LABEL)).agg(
         F.count(F.lit(1)).alias("transactions")
     )
-    return start_snapshots(counts, output, checkpoint, "update", trigger)
+    return start_snapshots(counts, output, checkpoint, trigger)
 
 
 def class_counts_result(spark: SparkSession, output: str) -> DataFrame:
-    return latest_snapshot(spark, output, [LABEL], CLASS_COUNTS_SCHEMA)
+    return latest_snapshot(spark, output, CLASS_COUNTS_SCHEMA)
 
 
 def start_describe(
@@ -66,7 +63,7 @@ def start_describe(
             F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
         ]
     stats = distinct_feed(feed).agg(*aggs)
-    return start_snapshots(stats, output, checkpoint, "complete", trigger)
+    return start_snapshots(stats, output, checkpoint, trigger)
 
 
 def describe_result(spark: SparkSession, output: str, columns: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -77,7 +74,7 @@ def describe_result(spark: SparkSession, output: str, columns: Sequence[str] = N
             T.StructField(f"s{i}", T.DoubleType()), T.StructField(f"lo{i}", T.DoubleType()),
             T.StructField(f"hi{i}", T.DoubleType()),
         ]
-    wide = latest_snapshot(spark, output, [], T.StructType(fields))
+    wide = latest_snapshot(spark, output, T.StructType(fields))
     rows = F.array(*[
         F.struct(
             F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
@@ -151,59 +148,36 @@ def kmeans_assign_result(spark: SparkSession, output: str) -> DataFrame:
 # ------------------------------------------------------------- rescoring
 
 
-CONFUSION_SCHEMA = T.StructType(
-    [T.StructField("model_name", T.StringType())] + [T.StructField(c, T.LongType()) for c in CELLS]
+OUTCOMES_SCHEMA = T.StructType(
+    [T.StructField("model_name", T.StringType()), T.StructField(KEY, T.LongType()),
+     T.StructField("scored_at", T.TimestampNTZType()), T.StructField("score_id", T.LongType()),
+     T.StructField("prediction", T.IntegerType()), T.StructField(LABEL, T.IntegerType())]
 )
 
 
 def start_model_confusion(
     scores: DataFrame, labels: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running confusion counts per model; a rescoring replaces the pair's earlier outcome.
+    """Collect the labelled outcome of every arriving score.
 
     ``scores`` is the streaming score feed, ``labels`` a static DataFrame of
-    (txn_id, isFraud 0/1) with one row per transaction.  Per-pair state is
-    kept in the state store; each micro-batch's count changes are added to
-    the previous batch's totals and written as a snapshot.
+    (txn_id, isFraud 0/1) with one row per transaction.  A micro-batch only
+    appends its own outcomes, so its cost does not grow with the job's life.
+    Which scoring of a pair counts is decided when the result is read.
     """
-    joined = (
-        scores.filter(F.col("prediction").isNotNull())
-        .join(labels.select(KEY, LABEL), KEY, "inner")
-        .select(
-            "model_name", KEY, "score_id", "prediction", LABEL,
-            F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), F.col("scored_at"))
-            .alias("scored_at_us"),
-        )
-    )
-    pair_state.ship_by_value()
-    deltas = joined.groupBy("model_name", KEY).applyInPandasWithState(
-        current_outcome, DELTA_SCHEMA, PAIR_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        change = batch.groupBy("model_name").agg(*[F.sum(f"d_{c}").alias(c) for c in CELLS])
-        previous = _totals_before(spark, output, batch_id)
-        totals = previous.unionByName(change).groupBy("model_name").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in CELLS]
-        )
-        write_snapshot(totals, output, batch_id)
-
-    writer = deltas.writeStream.outputMode("update").foreachBatch(add)
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
-
-
-def _totals_before(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
-    earlier = read_snapshots(spark, output, CONFUSION_SCHEMA).filter(F.col("batch_id") < batch_id)
-    last = earlier.agg(F.max("batch_id")).collect()[0][0]
-    if last is None:
-        return spark.createDataFrame([], CONFUSION_SCHEMA)
-    return earlier.filter(F.col("batch_id") == last).select(*CONFUSION_SCHEMA.names)
+    outcomes = scores.filter(F.col("prediction").isNotNull()).join(labels.select(KEY, LABEL), KEY, "inner")
+    return start_append(outcomes.select(*OUTCOMES_SCHEMA.names), output, checkpoint, trigger)
 
 
 def model_confusion_result(spark: SparkSession, output: str) -> DataFrame:
-    return latest_snapshot(spark, output, [], CONFUSION_SCHEMA)
+    """Confusion counts per model over the latest scoring of each (model, transaction) pair."""
+    latest = F.max(F.struct("scored_at", "score_id", "prediction", LABEL)).alias("_last")
+    pairs = read_appended(spark, output, OUTCOMES_SCHEMA).groupBy("model_name", KEY).agg(latest)
+    predicted, fraud = F.col("_last.prediction") == 1, F.col(f"_last.{LABEL}") == 1
+    return pairs.groupBy("model_name").agg(
+        F.count_if(predicted & fraud).alias("tp"), F.count_if(~predicted & ~fraud).alias("tn"),
+        F.count_if(predicted & ~fraud).alias("fp"), F.count_if(~predicted & fraud).alias("fn"),
+    )
 
 
 # ------------------------------------------------------------- landing

@@ -42,6 +42,7 @@ REPORTS = {
     "silhouette": score_reports.silhouette_report,
     "filter_outcome": score_reports.filter_outcome_report,
     "unmatched_scores": score_reports.unmatched_scores_report,
+    "account_velocity": transaction_reports.account_velocity_report,
     "fraud_rate_by_category": transaction_reports.fraud_rate_by_category_report,
     "score_calibration": score_reports.score_calibration_report,
     "jsonl_scan": landing_reports.jsonl_scan_report,
