@@ -137,3 +137,46 @@ def test_kmeans_fit_scaled_laws(spark, sf001):
     assert sum(r["size"] for r in fitted) == len(train)
     for k, r in enumerate(fitted):
         assert (nearest == k).sum() == r["size"] > 0
+
+
+def test_forest_fit_laws(spark, sf001):
+    rows = model_reports.forest_fit_report(spark, sf001).collect()
+    assert [r.feature for r in rows] == list(FEATURES)
+    assert {r.trees for r in rows} == {10}
+    assert sum(r.importance for r in rows) == pytest.approx(1) and min(r.importance for r in rows) >= 0
+    assert 10 < rows[0].total_nodes <= 10 * (2 ** 6 - 1)  # depth 5
+
+
+def test_bagged_forest_fit_laws(spark, sf001):
+    from rarecatch.plans.common import balanced_stratified
+
+    rows = model_reports.bagged_forest_fit_report(spark, sf001).collect()
+    train = part(balanced_stratified(read_card_txns(spark, sf001)), "train").count()
+    assert [r.tree for r in rows] == list(range(80))
+    # Every leaf holds 30 rows or more of a draw of about as many rows as there are.
+    assert all(r.nodes % 2 == 1 and (r.nodes + 1) // 2 <= 1.5 * train / 30 for r in rows)
+    assert max(r.depth for r in rows) > 1
+
+
+def test_training_balance_leaves_the_test_rows_alone(spark, sf001):
+    from rarecatch.operators.sampling import random_split
+
+    row = workflows.logistic_workflow_train_balanced_report(spark, sf001).first()
+    rows = random_split(model_rows(read_card_txns(spark, sf001)), 0.7, "split")
+    counts = {(r.split, r.isFraud): r["count"] for r in rows.groupBy("split", "isFraud").count().collect()}
+    assert row.train_rows == 2 * counts["train", 1]
+    assert (row.tp + row.fn, row.tn + row.fp) == (counts["test", 1], counts["test", 0])
+
+
+def test_scaled_cluster_workflow_uses_the_scaled_centres(spark, sf001):
+    from rarecatch.operators import models
+
+    row = workflows.cluster_workflow_scaled_report(spark, sf001).first()
+    fitted = model_reports.kmeans_fit_scaled_report(spark, sf001).orderBy("cluster").collect()
+    split = balanced_split(read_card_txns(spark, sf001))
+    scales = np.array(models.feature_scales(part(split, "train"), FEATURES))
+    test_rows = part(split, "test").collect()
+    x = np.array([[float(r[c]) for c in FEATURES] for r in test_rows]) / scales
+    nearest = np.argmin(((x[:, None, :] - np.array([r.center for r in fitted])[None]) ** 2).sum(axis=2), axis=1)
+    fraud = np.array([r.isFraud for r in test_rows])
+    assert (row.tp, row.fp) == (((nearest == 1) & (fraud == 1)).sum(), ((nearest == 1) & (fraud == 0)).sum())

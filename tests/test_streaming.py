@@ -119,3 +119,19 @@ def test_model_confusion_resumes_across_a_stop(spark):
     got = rows_of(jobs.model_confusion_result(spark, out).collect())
     want = rows_of(score_reports.confusion_counts_report(spark, folder("sf0.01")).collect())
     assert same_rows(got, want)
+
+
+def test_running_statistics_equal_those_of_distinct_transactions(spark):
+    from rarecatch.functions.features import NUMERIC_FEATURES
+    from rarecatch.plans.common import transactions
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed_dir, out, chk = (os.path.join(root, n) for n in ("feed", "out", "chk"))
+    _write_parts(read_card_txns(spark, folder("odd")), "ingestedAt", feed_dir, 3)
+    jobs.start_describe(feeds.transaction_feed(spark, feed_dir, 1), out, chk).awaitTermination()
+    got = {r.column_name: tuple(r)[1:] for r in jobs.describe_result(spark, out).collect()}
+    rows = transactions(spark, folder("odd"))
+    assert set(got) == set(NUMERIC_FEATURES)
+    for c in NUMERIC_FEATURES:
+        want = rows.agg(F.count(c), F.avg(c), F.stddev_samp(c), F.min(c), F.max(c)).first()
+        assert [float(f"{v:.9g}") for v in got[c]] == [float(f"{v:.9g}") for v in want]
