@@ -20,13 +20,15 @@ hash order, and the join runs in these steps:
 5. Sets with more costly elements than that are ordered anew, among
    themselves, from the rarest element to the most frequent, and get the
    shortest prefix of that order.
-6. Every candidate pair is verified on the whole texts.
+6. Every candidate pair is verified on the whole texts, but for those that a
+   summary of 256 bits a set already rules out.
 
 A class is named by a 64-bit hash of its set.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +44,8 @@ from rarecatch.session import reliable_checkpoint
 WORDS = 5
 PERCENT = 80
 COSTLY = 64  # components that hold an element, from which on it is not joined
-FAMILY_TURNS = 4  # comparisons of family members with a leader, before the general join
+FAMILY_TURNS = 2  # comparisons of family members with a leader, before the general join
+PARITIES = ["p0", "p1", "p2", "p3"]
 SPARE = 2  # prefix elements beyond the shortest prefix: these, and one for SPARE_SHARE elements
 SPARE_SHARE = 40
 
@@ -56,15 +59,23 @@ def _needed(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def _parities(elements: np.ndarray) -> np.ndarray:
+    """For each of 256 parts of the hash range, whether the set has an odd number of elements there."""
+    odd = np.bincount((elements & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """``(id, size, node)`` of each document; ``node`` is its set's hash."""
+    """``(id, size, node, p0 to p3)`` of each document; ``node`` is its set's hash, p the parities."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            found = [(len(x), _set_hash(x)) for x in shingle_sets(part.column(1), words)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x[0] for x in found], pa.int32()), pa.array([x[1] for x in found], pa.int64())], ["id", "size", "node"])
+            found = [(len(x), _set_hash(x), _parities(x)) for x in shingle_sets(part.column(1), words)]
+            parities = np.array([x[2] for x in found], np.int64).reshape(-1, 4)
+            columns = [part.column(0), pa.array([x[0] for x in found], pa.int32()), pa.array([x[1] for x in found], pa.int64()), *map(pa.array, parities.T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "node", *PARITIES])
 
-    return docs.select("id", "text").mapInArrow(batches, "id long, size int, node long")
+    return docs.select("id", "text").mapInArrow(batches, "id long, size int, node long, " + ", ".join(f"{p} long" for p in PARITIES))
 
 
 def _elements(docs: DataFrame, words: int, percent: int, whole: bool) -> DataFrame:
@@ -116,29 +127,36 @@ def _labelled(table: DataFrame, components: DataFrame) -> DataFrame:
 def _with_leaders(shared: DataFrame, families: DataFrame | None, turn: int, percent: int) -> DataFrame:
     """Pairs of each node and the leader, outside its component, with which it shares most elements.
 
-    An element's leader is the most typical node that has it, and in later
-    turns any node.  Nodes that share less with a leader than near copies do
+    An element has a leader for each class of set size: the most typical node,
+    and in later turns any node.  Nodes that share less with a leader than near copies do
     are left to the general join.
     """
     table = shared.withColumn("component", F.col("node")) if families is None else _labelled(shared, families)
     rank = F.struct("typical", "node") if turn == 0 else F.struct(F.xxhash64("node", F.lit(turn)), "node")
-    leaders = table.groupBy("element").agg(F.max_by(F.struct("node", "component"), rank).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
-    leaders = leaders.where("low < high").select("element", "leader")
-    near = table.join(leaders, "element").where(F.col("component") != F.col("leader.component"))
+    # Linked sets are of similar size; every other turn cuts the classes of size elsewhere.
+    table = table.withColumn("class", F.floor(F.log(F.col("size")) / math.log(100 / percent) + turn % 2 / 2))
+    leaders = table.groupBy("element", "class").agg(F.max_by(F.struct("node", "component"), rank).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+    leaders = leaders.where("low < high").select("element", "class", "leader")
+    near = table.join(leaders, ["element", "class"]).where(F.col("component") != F.col("leader.component"))
     near = near.groupBy("node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"), F.first("size").alias("size"))
     near = near.where(F.col("n") * 1000 >= F.col("size") * (100 - percent) * 5).groupBy("node").agg(F.max_by("leader", "n").alias("leader"))
     return reliable_checkpoint(near.select(F.col("node").alias("a"), F.col("leader").alias("b")))
 
 
-def _pairs(prefixes: DataFrame, enough: Column, percent: int, further: Column | None = None) -> DataFrame:
+def _pairs(prefixes: DataFrame, classes: DataFrame, enough: Column, percent: int, further: Column | None = None) -> DataFrame:
     """Pairs of nodes in different components that share enough of the given elements.
 
-    An element only counts where ``further`` holds of its two rows.
+    An element only counts where ``further`` holds of its two rows.  Sets
+    differ in at least as many elements as they differ in parities, which
+    rules out most pairs that only have a passage in common.
     """
+    prefixes = prefixes.join(classes.select("node", *PARITIES), "node")
     one, other = prefixes.alias("one"), prefixes.alias("other")
     sizes = F.col("one.size") * 100 >= F.col("other.size") * percent
     order = (F.col("one.size") < F.col("other.size")) | ((F.col("one.size") == F.col("other.size")) & (F.col("one.node") < F.col("other.node")))
-    further = F.lit(True) if further is None else further
+    differences = sum((F.bit_count(F.col(f"one.{p}").bitwiseXOR(F.col(f"other.{p}"))) for p in PARITIES), F.lit(0))
+    close = differences * (100 + percent) <= (F.col("one.size") + F.col("other.size")) * (100 - percent)
+    further = close if further is None else close & further
     return (
         one.join(other, further & (F.col("one.element") == F.col("other.element")) & (F.col("one.component") != F.col("other.component")) & sizes & order)
         .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
@@ -157,8 +175,9 @@ def jaccard_components(documents: DataFrame, id_column: str = "doc_id", text_col
     ignored.
     """
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sets = reliable_checkpoint(_sets(docs, words))
-    classes = reliable_checkpoint(sets.where("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size")))
+    summaries = reliable_checkpoint(_sets(docs, words))
+    sets = summaries.drop(*PARITIES)
+    classes = reliable_checkpoint(summaries.where("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"), *[F.first(p).alias(p) for p in PARITIES]))
 
     prefixes = _elements(docs, words, percent, whole=False)
     found = prefixes.groupBy("element").agg(F.min("node").alias("least"), F.max("node").alias("last")).where("least < last").select("element")
@@ -183,7 +202,7 @@ def jaccard_components(documents: DataFrame, id_column: str = "doc_id", text_col
     labelled = reliable_checkpoint(labelled.join(spread, "element").withColumn("costly", F.col("components") > COSTLY).drop("components"))
     laden = labelled.where("costly").groupBy("node").agg(F.count("*").alias("costly_elements"), F.first("size").alias("size"))
     cheap = labelled.where("not costly").join(laden.drop("size"), "node", "left").withColumn("k", k - F.coalesce("costly_elements", F.lit(0)))
-    candidates = _pairs(cheap.select("node", "component", "size", "k", "element"), F.greatest(F.lit(1), F.least("one.k", "other.k")), percent)
+    candidates = _pairs(cheap.select("node", "component", "size", "k", "element"), classes, F.greatest(F.lit(1), F.least("one.k", "other.k")), percent)
 
     # Sets whose prefix holds more costly elements than it can spare meet again in order of frequency.
     heavy = reliable_checkpoint(laden.where(F.col("costly_elements") >= least_k).join(classes.select("node", "id"), "node").select("id"))
@@ -195,7 +214,7 @@ def jaccard_components(documents: DataFrame, id_column: str = "doc_id", text_col
     # Sets share nothing before their first common element, so it must leave enough on both sides.
     left = F.least(F.col("one.size") - F.col("one.at"), F.col("other.size") - F.col("other.at")) + 1
     enough_left = left * (100 + percent) >= (F.col("one.size") + F.col("other.size")) * percent
-    candidates = reliable_checkpoint(candidates.unionByName(_pairs(rare, F.lit(1), percent, enough_left)).distinct())
+    candidates = reliable_checkpoint(candidates.unionByName(_pairs(rare, classes, F.lit(1), percent, enough_left)).distinct())
 
     links = links.unionByName(_verified(candidates, classes, docs, words, percent))
     members = _labelled(classes.select("node", "id"), connected_components(links))
