@@ -14,8 +14,11 @@ reason), merged by ``line_id``.
 
 from __future__ import annotations
 
+import os
+from collections import Counter
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,7 +81,18 @@ def merge_quarantine(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return existing.unionByName(incoming).dropDuplicates(["line_id"])
 
 
-COMPACT_AFTER = 64
+BUCKETS = 64  # of txn_id; a stored table keeps the number it was begun with
+BUCKET = "_bucket"
+COMPACT_AFTER = 64  # segments of one bucket
+
+
+def bucket_of(key: str = "txn_id") -> Column:
+    """The bucket of the typed table that a transaction belongs to."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def _bucket_in(segment: str) -> int:
+    return int(segment.rpartition("=")[2])
 
 
 def stored_matches(stored: DataFrame, batch_keys: DataFrame, key: str) -> DataFrame:
@@ -100,11 +114,10 @@ def ingest_batch(
     committed).  Writing the same version again adds an equivalent attempt,
     which makes replays after a failure exactly-once.  Returns the version.
 
-    The usual case is an append: the batch's new txn_ids (and new bad lines)
-    become one more segment.  Stored rows sharing a key with the batch are
-    found with a semi join on the key column.  The table is rewritten only when a record arrives that
-    precedes one already stored (it must replace it), or to compact once a
-    version has ``compact_after`` segments.
+    The typed table is cut into buckets of txn_id.  A batch's new txn_ids are
+    appended to their buckets as further segments.  A bucket is rewritten only
+    if a record arrives that precedes one stored in it (and must replace it),
+    or to compact it once it has ``compact_after`` segments.
     """
     spark = lines.sparkSession
     table_version = versioned.latest_version(spark, table_root)
@@ -128,16 +141,19 @@ def ingest_batch(
         existing = versioned.read_version(spark, table_root, TYPED_SCHEMA, base)
         stored = existing.select("txn_id", F.struct(*ORDER_COLUMNS).alias("_stored"))
         known = stored_matches(stored, incoming, "txn_id").withColumnRenamed("txn_id", "_key")
-        matched = incoming.join(known, F.col("txn_id").eqNullSafe(F.col("_key")), "left").drop("_key").persist(StorageLevel.MEMORY_AND_DISK)
-        earlier = matched.filter(
-            F.col("_stored").isNotNull() & (F.struct(*ORDER_COLUMNS) < F.col("_stored"))
-        ).limit(1).count() > 0
-        if earlier or len(keep) >= compact_after:
-            merged = merge_first_arrival(existing, typed_candidates(parsed))
-            versioned.write_version(merged, table_root, target)
-        else:
-            fresh = matched.filter(F.col("_stored").isNull()).select(*TYPED_SCHEMA.names)
-            versioned.write_version(fresh, table_root, target, keep=keep)
+        matched = incoming.join(known, F.col("txn_id").eqNullSafe(F.col("_key")), "left").drop("_key").withColumn(BUCKET, bucket_of())
+        matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
+        earlier = matched.filter(F.col("_stored").isNotNull() & (F.struct(*ORDER_COLUMNS) < F.col("_stored")))
+        rewritten = {row[0] for row in earlier.select(BUCKET).distinct().collect()}
+        rewritten |= {b for b, n in Counter(map(_bucket_in, keep)).items() if n >= compact_after}
+        rows = matched.filter(F.col("_stored").isNull() & ~F.col(BUCKET).isin(*rewritten)).select(*TYPED_SCHEMA.names, BUCKET)
+        if rewritten:
+            old = [os.path.join(table_root, x) for x in keep if _bucket_in(x) in rewritten]
+            whole = spark.read.schema(TYPED_SCHEMA).parquet(*old)
+            merged = merge_first_arrival(whole, incoming.filter(bucket_of().isin(*rewritten)))
+            rows = rows.unionByName(merged.withColumn(BUCKET, bucket_of()))
+        keep = [x for x in keep if _bucket_in(x) not in rewritten]
+        versioned.write_version(rows, table_root, target, keep=keep, bucket=BUCKET)
         matched.unpersist()
     finally:
         incoming.unpersist()

@@ -1,6 +1,6 @@
 """A minimal versioned Parquet table: immutable segment folders plus commit markers.
 
-A version is a list of segment folders.  Writing version N adds one fresh
+A version is a list of segment folders, which may be buckets of rows.  Writing version N adds one fresh
 folder ``<root>/v<N>-<attempt>`` and, only after its data is complete, a
 commit marker ``<root>/_commits/v<N>-<attempt>`` naming the version's
 segments: either the previous version's segments plus the new one (an
@@ -63,16 +63,25 @@ def read_version(spark: SparkSession, root: str, schema: T.StructType, version:
     return spark.read.schema(schema).parquet(*[os.path.join(root, p) for p in parts])
 
 
-def write_version(df: DataFrame, root: str, version: int, keep: Sequence[str] = ()) -> str:
+def write_version(df: DataFrame, root: str, version: int, keep: Sequence[str] = (), bucket: str | None = None) -> str:
     """Write ``df`` as a new segment and commit ``version`` = ``keep`` + that segment.
 
     ``keep`` lists segments of the previous version to carry over (an
     append); leave it empty to make ``df`` the whole version (a rewrite).
-    Returns the new segment's folder name.
+    With ``bucket``, the name of an integer column, each of its values gets a
+    segment ``<folder>/<bucket>=<value>`` of its own.  Returns the new folder's
+    name.
     """
     folder = f"v{version:010d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(os.path.join(root, folder))
+    path = os.path.join(root, folder)
     spark = df.sparkSession
-    marker = spark.createDataFrame([(version, folder, [*keep, folder])], _MARKER_SCHEMA).coalesce(1)
+    new = [folder]
+    if bucket is None:
+        df.write.mode("errorifexists").parquet(path)
+    else:
+        df.write.mode("errorifexists").partitionBy(bucket).parquet(path)
+        written = spark.read.schema(df.schema).parquet(path).select(bucket).distinct().orderBy(bucket)
+        new = [f"{folder}/{bucket}={row[0]}" for row in written.collect()]
+    marker = spark.createDataFrame([(version, folder, [*keep, *new])], _MARKER_SCHEMA).coalesce(1)
     marker.write.mode("errorifexists").json(os.path.join(root, _COMMITS, folder))
     return folder

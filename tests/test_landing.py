@@ -147,9 +147,11 @@ def test_ingest_rewrites_when_an_earlier_arrival_shows_up(spark):
     table, quarantine = os.path.join(root, "t"), os.path.join(root, "q")
     ingest_batch(_frame(spark, _lines([("feed/late.jsonl", [json.dumps(_record(1, merchantName="Late"))], ARRIVED)])), table, quarantine)
     ingest_batch(_frame(spark, _lines([("feed/more.jsonl", [json.dumps(_record(2))], ARRIVED)], 10)), table, quarantine)
-    assert len(versioned.segments(spark, table)) == 2
+    before = versioned.segments(spark, table)
+    assert len(before) == 2
     ingest_batch(_frame(spark, _lines([("feed/early.jsonl", [json.dumps(_record(1, merchantName="Early"))], early)], 20)), table, quarantine)
-    assert len(versioned.segments(spark, table)) == 1
+    after = versioned.segments(spark, table)
+    assert len(after) == 2 and set(before) & set(after) == {before[1]}
     got = {r.txn_id: r.merchantName for r in typed_table(spark, table).collect()}
     assert got == {1: "Early", 2: "Test Shop #1"}
 
@@ -189,3 +191,20 @@ def test_record_without_id_is_ingested_once(spark, tmp_path):
     for _ in range(3):
         ingest_batch(frame, table, quarantine)
         assert sorted(r.txn_id or 0 for r in typed_table(spark, table).collect()) == [0, 2]
+
+
+def test_early_arrival_rewrites_only_its_bucket(spark, tmp_path):
+    from rarecatch.operators.ingest import BUCKET, bucket_of
+    from rarecatch.sources import versioned
+
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    later = [json.dumps(_record(i, merchantName="later")) for i in range(1, 41)]
+    ingest_batch(_frame(spark, _lines([("feed/b.jsonl", later, ARRIVED)])), table, quarantine)
+    before = set(versioned.segments(spark, table))
+    sooner = ARRIVED - datetime.timedelta(days=1)
+    batch = [json.dumps(_record(i, merchantName="sooner")) for i in (7, 99)]
+    ingest_batch(_frame(spark, _lines([("feed/a.jsonl", batch, sooner)], 500)), table, quarantine)
+    bucket = spark.createDataFrame([(7,)], "txn_id long").select(bucket_of()).first()[0]
+    assert {x.rpartition("/")[2] for x in before - set(versioned.segments(spark, table))} == {f"{BUCKET}={bucket}"}
+    names = {r.txn_id: r.merchantName for r in typed_table(spark, table).collect()}
+    assert names == {i: "later" for i in range(1, 41)} | {7: "sooner", 99: "sooner"}
