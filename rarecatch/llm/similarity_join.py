@@ -10,10 +10,9 @@ hash order, and the join runs in these steps:
    ``needed`` is the least overlap with any partner, two linked sets share at
    least ``k`` prefix elements.
 3. Inside each family of near copies every set is compared with the family's
-   most typical member, and what that leaves apart with a few others.  What
-   these comparisons link is one component from then on, so that no family
-   ever emits all of its pairs.
-4. An element found in many components is costly: it would make many
+   most typical member.  Those that this links are connected already, and are
+   not paired with each other again.
+4. An element found in many families is costly: it would make many
    candidates.  Costly elements are not joined.  Instead, ``k`` was chosen
    larger by the number of costly elements that a prefix may hold, and a
    candidate needs correspondingly more shared elements.
@@ -43,8 +42,7 @@ from rarecatch.session import reliable_checkpoint
 
 WORDS = 5
 PERCENT = 80
-COSTLY = 64  # components that hold an element, from which on it is not joined
-FAMILY_TURNS = 2  # comparisons of family members with a leader, before the general join
+COSTLY = 64  # families that hold an element, from which on it is not joined
 PARITIES = ["p0", "p1", "p2", "p3"]
 SPARE = 2  # prefix elements beyond the shortest prefix: these, and one for SPARE_SHARE elements
 SPARE_SHARE = 40
@@ -119,32 +117,28 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
     return both.select("a", "b", "of_a", "of_b").mapInArrow(batches, "a long, b long")
 
 
-def _labelled(table: DataFrame, components: DataFrame) -> DataFrame:
-    """``table`` with the component of each node; a node without links is its own."""
-    return table.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _labelled(table: DataFrame, groups: DataFrame, name: str) -> DataFrame:
+    """``table`` with the group of each node; a node that is in none is its own."""
+    return table.join(groups, "node", "left").withColumn(name, F.coalesce(name, "node"))
 
 
-def _with_leaders(shared: DataFrame, families: DataFrame | None, turn: int, percent: int) -> DataFrame:
-    """Pairs of each node and the leader, outside its component, with which it shares most elements.
+def _with_leaders(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each node and the leader with which it shares most elements.
 
-    An element has a leader for each class of set size: the most typical node,
-    and in later turns any node.  Nodes that share less with a leader than near copies do
-    are left to the general join.
+    An element has a leader for each class of set size: the most typical node.
+    Nodes that share less with a leader than near copies do are left to the
+    general join.
     """
-    table = shared.withColumn("component", F.col("node")) if families is None else _labelled(shared, families)
-    rank = F.struct("typical", "node") if turn == 0 else F.struct(F.xxhash64("node", F.lit(turn)), "node")
-    # Linked sets are of similar size; every other turn cuts the classes of size elsewhere.
-    table = table.withColumn("class", F.floor(F.log(F.col("size")) / math.log(100 / percent) + turn % 2 / 2))
-    leaders = table.groupBy("element", "class").agg(F.max_by(F.struct("node", "component"), rank).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
-    leaders = leaders.where("low < high").select("element", "class", "leader")
-    near = table.join(leaders, ["element", "class"]).where(F.col("component") != F.col("leader.component"))
-    near = near.groupBy("node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    table = shared.withColumn("class", F.floor(F.log(F.col("size")) / math.log(100 / percent)))
+    leaders = table.groupBy("element", "class").agg(F.max_by("node", F.struct("typical", "node")).alias("leader"))
+    near = table.join(leaders, ["element", "class"]).where(F.col("node") != F.col("leader"))
+    near = near.groupBy("node", "leader").agg(F.count("*").alias("n"), F.first("size").alias("size"))
     near = near.where(F.col("n") * 1000 >= F.col("size") * (100 - percent) * 5).groupBy("node").agg(F.max_by("leader", "n").alias("leader"))
     return reliable_checkpoint(near.select(F.col("node").alias("a"), F.col("leader").alias("b")))
 
 
 def _pairs(prefixes: DataFrame, classes: DataFrame, enough: Column, percent: int, further: Column | None = None) -> DataFrame:
-    """Pairs of nodes in different components that share enough of the given elements.
+    """Pairs of nodes in different families that share enough of the given elements.
 
     An element only counts where ``further`` holds of its two rows.  Sets
     differ in at least as many elements as they differ in parities, which
@@ -158,7 +152,7 @@ def _pairs(prefixes: DataFrame, classes: DataFrame, enough: Column, percent: int
     close = differences * (100 + percent) <= (F.col("one.size") + F.col("other.size")) * (100 - percent)
     further = close if further is None else close & further
     return (
-        one.join(other, further & (F.col("one.element") == F.col("other.element")) & (F.col("one.component") != F.col("other.component")) & sizes & order)
+        one.join(other, further & (F.col("one.element") == F.col("other.element")) & (F.col("one.family") != F.col("other.family")) & sizes & order)
         .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
         .agg(F.count("*").alias("shared"), F.first(enough).alias("enough"))
         .where("shared >= enough")
@@ -185,29 +179,23 @@ def jaccard_components(documents: DataFrame, id_column: str = "doc_id", text_col
     # The most typical member of a family has the fewest elements of its own.
     typical = shared.groupBy("node").agg((F.count("*") / F.first("size")).alias("typical"))
     shared = reliable_checkpoint(shared.join(typical, "node"))
-    links, families = None, None
-    for turn in range(FAMILY_TURNS):
-        more = reliable_checkpoint(_verified(_with_leaders(shared, families, turn, percent), classes, docs, words, percent))
-        links = more if links is None else links.unionByName(more)
-        if more.isEmpty():
-            break
-        families = connected_components(links)
-    families = families if families is not None else connected_components(links)
+    links = reliable_checkpoint(_verified(_with_leaders(shared, percent), classes, docs, words, percent))
+    families = links.select(F.col("a").alias("node"), F.col("b").alias("family"))
 
     k = 1 + SPARE + F.floor(F.col("size") / SPARE_SHARE)
     needed = F.ceil(F.col("size") * percent / 100)
     least_k = 1 + SPARE + F.floor(needed / SPARE_SHARE)  # of the smallest partner
-    labelled = _labelled(shared.drop("typical"), families)
-    spread = labelled.groupBy("element", "component").agg(F.lit(1).alias("one")).groupBy("element").agg(F.count("*").alias("components")).where("components > 1")
-    labelled = reliable_checkpoint(labelled.join(spread, "element").withColumn("costly", F.col("components") > COSTLY).drop("components"))
+    labelled = _labelled(shared.drop("typical"), families, "family")
+    spread = labelled.groupBy("element", "family").agg(F.lit(1).alias("one")).groupBy("element").agg(F.count("*").alias("families")).where("families > 1")
+    labelled = reliable_checkpoint(labelled.join(spread, "element").withColumn("costly", F.col("families") > COSTLY).drop("families"))
     laden = labelled.where("costly").groupBy("node").agg(F.count("*").alias("costly_elements"), F.first("size").alias("size"))
     cheap = labelled.where("not costly").join(laden.drop("size"), "node", "left").withColumn("k", k - F.coalesce("costly_elements", F.lit(0)))
-    candidates = _pairs(cheap.select("node", "component", "size", "k", "element"), classes, F.greatest(F.lit(1), F.least("one.k", "other.k")), percent)
+    candidates = _pairs(cheap.select("node", "family", "size", "k", "element"), classes, F.greatest(F.lit(1), F.least("one.k", "other.k")), percent)
 
     # Sets whose prefix holds more costly elements than it can spare meet again in order of frequency.
     heavy = reliable_checkpoint(laden.where(F.col("costly_elements") >= least_k).join(classes.select("node", "id"), "node").select("id"))
     whole = _elements(_only(docs, heavy), words, percent, whole=True)
-    whole = reliable_checkpoint(_labelled(whole.join(classes.select("node", "size"), "node"), families))
+    whole = reliable_checkpoint(_labelled(whole.join(classes.select("node", "size"), "node"), families, "family"))
     counts = whole.groupBy("element").agg(F.count("*").alias("found"))
     order = Window.partitionBy("node").orderBy("found", "element")
     rare = whole.join(counts, "element").withColumn("at", F.row_number().over(order)).where((F.col("at") <= F.col("size") - needed + 1) & (F.col("found") > 1))
@@ -217,7 +205,7 @@ def jaccard_components(documents: DataFrame, id_column: str = "doc_id", text_col
     candidates = reliable_checkpoint(candidates.unionByName(_pairs(rare, classes, F.lit(1), percent, enough_left)).distinct())
 
     links = links.unionByName(_verified(candidates, classes, docs, words, percent))
-    members = _labelled(classes.select("node", "id"), connected_components(links))
+    members = _labelled(classes.select("node", "id"), connected_components(links).toDF("node", "component"), "component")
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
     return (
         sets.join(members.join(smallest, "component").select("node", "component_id"), "node", "left")

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from corpus_tables import corpus  # a fixture
 
 from rarecatch.llm.components import connected_components
 from rarecatch.llm.similarity_join import jaccard_components
