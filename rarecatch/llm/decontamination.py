@@ -21,24 +21,36 @@ LEAST_COVERED = 0.5  # share of an item's windows that a document must hold
 UNITS = "mm cm m km in ft yd mi mg g kg lb lbs oz t ml l kb mb gb tb s sec min h hr hrs ms w kw kwh v hz khz mhz ghz % $ € £ usd eur gbp °c °f".split()
 
 NUMBER, NAME, UNIT = "0number", "0name", "0unit"
+MARK = "0mark"  # a dash, bullet or other sign that stands alone; not a word
 _NUMBERS = r"\p{N}+(?:[.,:/]\p{N}+)*"
 _NAMES = r"(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{Ll}[\p{Ll}’'-]*(?!\p{L})"  # capitalised inside a sentence
 _UNIT_AFTER_NUMBER = r"(?i)(?<=" + NUMBER + r"\x20?)(?:" + "|".join(x.replace("$", r"\$") for x in sorted(UNITS, key=len, reverse=True)) + r")(?![\p{L}\p{N}])"
 
 
-def _template(text: Column) -> Column:
-    """Template words, one for each word of the text between white space."""
+def _typed(text: Column) -> Column:
+    """Template words and marks, one for each piece of the text between white space."""
     typed = F.regexp_replace(text, _NAMES, NAME)
     typed = F.regexp_replace(typed, r"(?<![\p{L}\p{N}])" + _NUMBERS, NUMBER)
     typed = F.regexp_replace(typed, _UNIT_AFTER_NUMBER, UNIT)
+    typed = F.regexp_replace(typed, r"(?<!\S)[^\p{L}\p{N}\s]+(?!\S)", MARK)
     return F.split(F.lower(F.regexp_replace(typed, r"[^\p{L}\p{N}\s]+", "")), r"\s+")
 
 
+def _template(typed: Column) -> Column:
+    """The template words without marks."""
+    return F.filter(typed, lambda word: ~word.isin("", MARK))
+
+
+def _written(text: Column, typed: Column) -> Column:
+    """For each template word, the word of the text that it stands for."""
+    return F.filter(F.split(text, r"\s+"), lambda word, i: ~F.get(typed, i).isin("", MARK))
+
+
 def _windows(rows: DataFrame, length: int, table: Column | None = None) -> DataFrame:
     """``(id, at, window, words, values)`` of each run of ``length`` words; only those in ``table`` if given."""
     text = F.trim(F.coalesce("text", F.lit("")))
-    rows = computed_once(rows.select("id", text.alias("text"), _template(text).alias("words")))
-    rows = computed_once(rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))))
+    rows = computed_once(rows.select("id", text.alias("text"), _typed(text).alias("typed")))
+    rows = computed_once(rows.withColumn("hashes", F.transform(_template(F.col("typed")), lambda word: F.xxhash64(word))))
     last = F.size("hashes") - length + 1
     every = F.transform(F.when(last > 0, F.sequence(F.lit(1), last)), lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice("hashes", at, F.lit(length))).alias("window")))
     if table is None:
@@ -46,7 +58,7 @@ def _windows(rows: DataFrame, length: int, table: Column | None = None) -> DataF
     else:
         rows = with_scalar(rows, table, "found", lambda held: F.filter(every, lambda x: in_table(held, slot_of(x["window"]))))
     # The words as written are only needed where a window was found.
-    rows = rows_where(computed_once(rows), F.size("found") > 0).withColumn("written", F.split("text", r"\s+"))
+    rows = rows_where(computed_once(rows), F.size("found") > 0).withColumns({"words": _template(F.col("typed")), "written": _written(F.col("text"), F.col("typed"))})
     rows = computed_once(rows).select("id", "words", "written", F.explode("found").alias("found"))
     cut = [F.slice(c, F.col("found.at"), F.lit(length)).alias(name) for c, name in (("words", "words"), ("written", "written"))]
     return rows.select("id", "found.at", "found.window", *cut)
@@ -59,7 +71,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     Rows with a null text, and texts without words, match nothing.
     """
     items = benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text")).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
-    items = reliable_checkpoint(items.withColumn("length", F.least(F.lit(window), F.size(F.split(F.trim("text"), r"\s+")))))
+    items = reliable_checkpoint(items.withColumn("length", F.least(F.lit(window), F.size(_template(_typed(F.trim("text")))))))
     docs = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = None
     for length in [row["length"] for row in items.select("length").distinct().collect()]:  # at most ``window`` lengths
