@@ -17,10 +17,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecatch.functions.barriers import computed_once
+from rarecatch.session import reliable_checkpoint
 
 SAMPLE_DOCUMENTS = 20_000  # labelled documents used for training, about
 MOST_TERMS = 2_000
@@ -35,6 +36,8 @@ REPORTED = 0.25
 ADDRESSED = 1.5
 MOST_EVIDENCE = 3.0
 KNOWN_WORDS = 400_000
+SAMPLES = 6  # samples of each text's words, by which near copies are known
+ONE_TEXT = 1_000_000  # weight of a text without copies; whole numbers add up exactly
 
 # Words of reporting and of address, in English, German, French and Spanish.
 REPORTING = frozenset("said says wrote quote quoted quotes called term word phrase sagte schrieb zitat wort dit écrit cite mot dijo escribió cita palabra".split())
@@ -151,11 +154,11 @@ class Lexicon:
         return min(total, MOST_EVIDENCE)
 
 
-def _choose_terms(words: DataFrame, toxic: int, clean: int) -> dict[str, float]:
+def _choose_terms(words: DataFrame, toxic: float, clean: float) -> dict[str, float]:
     """The shortest stems, or whole words, that are much more frequent in toxic documents."""
     ends = F.concat("word", F.lit(_END))
     stems = F.transform(F.sequence(F.least(F.lit(LEAST_STEM), F.length(ends)), F.length(ends)), lambda n: F.substr(ends, F.lit(1), n))
-    counts = words.select("toxic", "clean", F.explode(stems).alias("stem")).groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = words.select("toxic", "clean", F.explode(stems).alias("stem")).groupBy("stem").agg((F.sum("toxic") / ONE_TEXT).alias("toxic"), (F.sum("clean") / ONE_TEXT).alias("clean"))
     found = F.col("toxic") + F.col("clean")
     chance = found * toxic / (toxic + clean)
     telling = (F.col("toxic") - chance >= LEAST_DEVIATIONS * F.sqrt(chance + 0.5)) & (F.col("toxic") >= LEAST_PRECISION * found)
@@ -179,6 +182,21 @@ def _logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(max(w[1], 0.0))
 
 
+def _copied(texts: DataFrame) -> DataFrame:
+    """``(id, label, weight)`` of texts with near copies of the same label; all copies of a text weigh as much as one.
+
+    Copies have the three words with the least hashes in common, for at least one of a few hash functions.
+    """
+
+    def sample(i: int) -> Column:
+        return F.xxhash64(F.slice(F.array_sort(F.transform("words", lambda word: F.xxhash64(word, F.lit(i)))), 1, 3), F.lit(i))
+
+    samples = reliable_checkpoint(texts.select("id", "label", F.explode(F.array(*map(sample, range(SAMPLES)))).alias("sample")))
+    shared = samples.groupBy("sample", "label").agg(F.count("*").alias("copies")).where("copies > 1")
+    sizes = samples.join(F.broadcast(shared), ["sample", "label"]).groupBy("id", "label").agg(F.max("copies").alias("copies"))
+    return reliable_checkpoint(sizes.select("id", "label", F.floor(ONE_TEXT / F.col("copies")).alias("weight")))
+
+
 def fit_lexicon(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", documents: int = SAMPLE_DOCUMENTS) -> Lexicon:
     """Learn the lexicon from about ``documents`` labelled rows, drawn by id.
 
@@ -192,21 +210,20 @@ def fit_lexicon(labelled: DataFrame, id_column: str = "doc_id", text_column: str
     if not sizes.get(1) or not sizes.get(0):
         return Lexicon({})
     distinct = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORDS), F.lit(0)))
-    texts = computed_once(rows.select("label", distinct.alias("words")))
-    texts = computed_once(texts.withColumn("family", F.slice(F.array_sort(F.transform("words", lambda word: F.xxhash64(word))), 1, 3)))
-    # Copies of one toxic document would make all of its rare words look toxic, so a word
-    # counts once for each family of similar texts and must be in enough families.
-    words = texts.select("label", "family", F.explode("words").alias("word")).groupBy("word", "family").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    words = words.groupBy("word").agg(F.count_if(F.col("toxic") > 0).alias("families"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    words = words.withColumn("toxic", F.when(F.col("families") * 2 > F.col("toxic"), F.col("families")).otherwise(0))
-    lexicon = Lexicon(_choose_terms(words, sizes[1], sizes[0]))
+    texts = computed_once(rows.select("id", "label", distinct.alias("words")))
+    # Copies of one document would make all of its rare words look toxic, or clean.
+    copied = _copied(texts)
+    spared = {row["label"]: row["spared"] / ONE_TEXT for row in copied.groupBy("label").agg(F.sum(ONE_TEXT - F.col("weight")).alias("spared")).collect()}
+    weighed = texts.join(F.broadcast(copied), ["id", "label"], "left").select("label", F.coalesce("weight", F.lit(ONE_TEXT)).alias("weight"), F.explode("words").alias("word"))
+    words = weighed.groupBy("word").agg(*[F.sum(F.when(F.col("label") == label, F.col("weight")).otherwise(0)).alias(name) for name, label in (("toxic", 1), ("clean", 0))])
+    lexicon = Lexicon(_choose_terms(words, sizes[1] - spared.get(1, 0), sizes[0] - spared.get(0, 0)))
 
     def misread(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             yield part[[0 < lexicon.weight(word) for word in part["word"]]]
 
     # Misspellings are rare in clean documents; exact matches take no notice of this list.
-    usual = words.where((F.col("clean") >= 2) & (F.col("toxic") < LEAST_PRECISION * F.col("clean"))).select("word")
+    usual = words.where((F.col("clean") >= 2 * ONE_TEXT) & (F.col("toxic") < LEAST_PRECISION * F.col("clean"))).select("word")
     lexicon = Lexicon(lexicon.terms, frozenset(row["word"] for row in usual.mapInPandas(misread, "word string").limit(20 * MOST_TERMS).collect()))
     seen = _evidence(rows, lexicon, "id", "text", "label int").groupBy("evidence", "label").count().toPandas()
     counts = seen["count"].to_numpy()
