@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rarecatch.functions.barriers import computed_once
 from rarecatch.llm.slots import in_table, slot_of, slot_table, with_scalar
 
-LEAST_SHARE = 0.0005  # of all documents that a lexicon term is found in
+LEAST_SHARE = 0.0005  # of all distinct texts that a lexicon term is found in
 MOST_SHARE = 0.2
 # Of ``rate`` random parts of the lexicon, the first ``count`` are subsets.
 # Coarse parts suit short texts, fine parts long ones.
@@ -35,12 +35,15 @@ def _terms(text: Column) -> Column:
 def lexicon(documents: DataFrame, text_column: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> Column:
     """The terms within a band of document frequency, as a scalar for ``signature``.
 
-    A term also needs to be in two documents.
+    Each distinct text counts once, however many copies it has.  A term also
+    needs to be in two of them.
     """
-    terms = computed_once(documents.select(_terms(F.col(text_column)).alias("terms"))).select(F.explode("terms").alias("term"))
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    key = [F.xxhash64(text).alias("one"), F.xxhash64(text, F.lit(1)).alias("two")]
+    terms = computed_once(documents.select(*key, _terms(text).alias("terms"))).groupBy("one", "two").agg(F.first("terms").alias("terms")).select(F.explode("terms").alias("term"))
     found = terms.groupBy("term").agg(F.count("*").alias("found"))
-    documents_in_all = documents.agg(F.count("*")).scalar()
-    return slot_table(found.where((F.col("found") >= F.greatest(F.lit(2), documents_in_all * least)) & (F.col("found") <= documents_in_all * most)).select("term"))
+    texts_in_all = documents.select(*key).distinct().agg(F.count("*")).scalar()
+    return slot_table(found.where((F.col("found") >= F.greatest(F.lit(2), texts_in_all * least)) & (F.col("found") <= texts_in_all * most)).select("term"))
 
 
 def with_signature(rows: DataFrame, terms: Column, text_column: str = "text", name: str = "signature") -> DataFrame:
