@@ -185,8 +185,10 @@ def with_known_language(documents: DataFrame, model: LanguageModel | None, id_co
     """The documents written in a language that the model knows.
 
     Rejected are texts without letters and texts that no language's model
-    codes in fewer bits than plain bytes need.
+    codes in fewer bits than plain bytes need.  Rows are told apart by id and
+    text, so that an id may be null or repeated.
     """
-    found = identify(documents, model, id_column, text_column)
+    keyed = documents.withColumn("_row", F.xxhash64(id_column, text_column))
+    found = identify(keyed, model, "_row", text_column)
     kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") < BITS_OF_NO_MODEL))
-    return documents.join(kept.select(id_column), id_column, "left_semi")
+    return keyed.join(kept.select("_row"), "_row", "left_semi").select(*[F.col(f"`{c}`") for c in documents.columns])
