@@ -22,12 +22,18 @@ from pyspark.sql import functions as F
 
 # Elements that never hold article text.
 FRAME_TAGS = frozenset("head title script style noscript template nav footer aside form button select textarea iframe object svg menu dialog".split())
-# Words in the class, id or role of elements that frame an article.
+# Names made of these words, in the class, id or role, mark elements that frame an article.
 FRAME_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices alert "
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments disqus replies respond share sharing social "
     "related newsletter subscribe popup modal toolbar login search complementary contentinfo".split()
 )
+# Words of place and layout beside them: "site-footer", but not "has-sidebar" or "related-work".
+LAYOUT_WORDS = frozenset(
+    "site page main left right top bottom primary secondary global inner outer wrapper wrap container content section area block box bar panel widget "
+    "list item items link links button buttons icons form field input slot unit header title text post posts article articles story stories stats info".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
     "html li main ol option p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -54,6 +60,7 @@ class Node:
     tag: str
     parts: list = field(default_factory=list)
     frame: bool = False
+    named: bool = False  # a frame by its name alone
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
@@ -65,6 +72,15 @@ class Node:
         return (x for x in self.parts if isinstance(x, Node) and not x.frame)
 
 
+def _names_frame(names: str) -> bool:
+    """Whether one of the names consists of words for frames, and of layout words beside them."""
+    for name in names.split():
+        words = {word for word in re.split(r"[^a-z]+", name) if len(word) > 1}
+        if not FRAME_WORDS.isdisjoint(words) and words <= FRAME_WORDS | LAYOUT_WORDS:
+            return True
+    return False
+
+
 class _TreeBuilder(HTMLParser):
     """Builds the element tree and mends missing end tags."""
 
@@ -92,10 +108,11 @@ class _TreeBuilder(HTMLParser):
             self.open[-1].parts.append(" ")
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        frame = tag in FRAME_TAGS or not FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", names)) or any(name == "hidden" for name, _ in attrs)
+        frame = tag in FRAME_TAGS or any(name == "hidden" for name, _ in attrs)
         if tag == "header":  # the header of an article holds its title
             frame = frame or not any(x.tag in ("article", "main") for x in self.open)
-        node = Node(tag, frame=frame)
+        named = not frame and tag not in HEADINGS and _names_frame(names)
+        node = Node(tag, frame=frame or named, named=named)
         self.open[-1].parts.append(node)
         if tag not in EMPTY_TAGS:
             self.open.append(node)
@@ -123,6 +140,7 @@ def _in_order(root: Node) -> list[Node]:
 
 def _measure(nodes: list[Node]) -> None:
     for node in reversed(nodes):
+        node.tags = node.link_chars = node.link_tags = 0
         node.chars = sum(len(x.strip()) for x in node.parts if isinstance(x, str))
         for child in node.children():
             node.chars += child.chars
@@ -165,6 +183,27 @@ def _lines(root: Node, path: set[int], best: Node, threshold: float) -> list[str
     return [line for block in blocks if (line := " ".join("".join(block).split()))]
 
 
+def _reopen(root: Node) -> None:
+    """Take the elements around the densest part of the page for no frames, whatever their names."""
+    named, todo = [], [root]
+    for node in todo:
+        inner = [x for x in node.parts if isinstance(x, Node) and (x.named or not x.frame)]
+        named += [x for x in inner if x.frame]
+        todo += inner
+    for node in named:
+        node.frame = False
+    nodes = _in_order(root)
+    _measure(nodes)
+    parents = {id(child): node for node in nodes for child in node.children()}
+    at = max(nodes, key=lambda node: node.density_sum)
+    around = {id(at)}
+    while id(at) in parents:
+        at = parents[id(at)]
+        around.add(id(at))
+    for node in named:
+        node.frame = id(node) not in around
+
+
 def main_text(html: str) -> str:
     """The article's blocks, one to a line; empty if the page has none."""
     builder = _TreeBuilder()
@@ -172,6 +211,10 @@ def main_text(html: str) -> str:
     builder.close()
     nodes = _in_order(builder.root)
     _measure(nodes)
+    if not any(node.tag in ("p", "article", "main") and node.chars > node.link_chars for node in nodes):
+        _reopen(builder.root)
+        nodes = _in_order(builder.root)
+        _measure(nodes)
     best = max(nodes, key=lambda node: node.density_sum)
     parents = {id(child): node for node in nodes for child in node.children()}
     path = [best]
