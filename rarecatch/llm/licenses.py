@@ -10,6 +10,7 @@ shingles.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,30 +24,63 @@ WORDS = 5
 CONTAINED = 0.8
 BANDS = 24
 
-# Usual notices by SPDX identifier, as authors put them into texts and files.
+# Usual notices by SPDX identifier, as authors put them into texts and files.  Words in braces
+# tell a license or version from others with nearly the same notice; all of them must be there.
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     ],
-    "BSD-3-Clause": [
+    "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
+    "BSD-2-Clause": [
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials {provided with the distribution. THIS SOFTWARE IS PROVIDED BY}",
+    ],
+    "BSD-3-Clause": [
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    ],
+    "CC0-1.0": ["This work is dedicated to the public domain under {CC0 1.0 Universal}.", "This work is marked with {CC0 1.0 Universal}."],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "AGPL-3.0": [
+        "This work is licensed under the {GNU Affero General Public License, version 3}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU Affero General Public License as published} by the Free Software Foundation, {either version 3 of the License}",
+    ],
+    "GPL-2.0": [
+        "This work is licensed under the {GNU General Public License, version 2}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General Public License as published} by the Free Software Foundation, {either version 2 of the License}",
+    ],
     "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "This work is licensed under the {GNU General Public License, version 3}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General Public License as published} by the Free Software Foundation, {either version 3 of the License}",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the {GNU Lesser General Public License, version 2.1}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU Lesser General Public License as published} by the Free Software Foundation, {either version 2.1 of the License}",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the {GNU Lesser General Public License, version 3}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU Lesser General Public License as published} by the Free Software Foundation, {either version 3 of the License}",
+    ],
+    "ISC": [
+        "{Released under the ISC License}.",
+        "{Licensed under the ISC License}.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ],
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
+# Names for notices that leave open which license it is; not reported where one of these licenses is.
+OPEN = {"BSD": ("BSD-2-Clause", "BSD-3-Clause")}
+
 # White space and ASCII punctuation part words here, so that "BY-NC" and "2.0." are two words each.
 _PARTING = np.array([c <= 32 or 33 <= c < 48 or 58 <= c < 65 or 91 <= c < 97 or 123 <= c < 128 for c in range(256)])
 _SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
@@ -62,6 +96,7 @@ class _Notices:
 
     def __init__(self, notices: dict[str, list[str]]):
         self.shingles = [(name, np.unique(_shingles(text))) for name, texts in notices.items() for text in texts]
+        self.telling = [np.unique(np.concatenate([np.empty(0, np.uint64), *map(_shingles, re.findall(r"\{(.*?)\}", text))])) for texts in notices.values() for text in texts]
         self.by_step: dict[int, list[int]] = {}
         for i, (_, shingles) in enumerate(self.shingles):
             if len(shingles):
@@ -110,9 +145,10 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
                         begin, end = max(start, words.bounds[text]), min(start + width, words.bounds[text + 1] - WORDS + 1)
                         share = len(np.intersect1d(own, shingles[begin:end])) / len(own) if end > begin else 0.0
                         key = (text, name)
-                        if share >= contained and share > best.get(key, (0.0, 0))[0]:
+                        told = np.isin(known.telling[notice], shingles[begin:end]).all() if end > begin else False
+                        if told and share >= contained and share > best.get(key, (0.0, 0))[0]:
                             best[key] = share, int(begin - words.bounds[text])
-                rows += [(ids[first + text], name, share, at) for (text, name), (share, at) in best.items()]
+                rows += [(ids[first + text], name, share, at) for (text, name), (share, at) in best.items() if not any((text, other) in best for other in OPEN.get(name, ()))]
             columns = list(zip(*rows, strict=True)) or [[], [], [], []]
             types = [pa.int64(), pa.string(), pa.float64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], [id_column, "license", "contained", "at_word"])
