@@ -186,8 +186,11 @@ def with_known_language(documents: DataFrame, model: LanguageModel | None, id_co
 
     Rejected are texts without letters and texts that no language's model
     codes in fewer bits than plain bytes need.  Rows are told apart by id and
-    text, so that an id may be null or repeated.
+    text, so that an id may be null or repeated.  Without a model all texts
+    with letters are kept.
     """
+    if model is None:
+        return documents.where(F.col(text_column).rlike(r"\p{L}"))
     keyed = documents.withColumn("_row", F.xxhash64(id_column, text_column))
     found = identify(keyed, model, "_row", text_column)
     kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") < BITS_OF_NO_MODEL))
