@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecatch.llm import bpe, decontamination, html_text, language, licenses, secrets, sharding, toxicity
+from rarecatch.llm import bpe, decontamination, html_text, infilling, language, licenses, secrets, sharding, toxicity
 from rarecatch.llm.similarity_join import jaccard_components
 
 
@@ -95,3 +95,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _remainder("doc_id", 4) == 2
     model = language.fit_languages(documents.where(~held_out))
     return language.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with digests of the example and of the text rebuilt from it."""
+    return infilling.fill_in_middle(_documents(spark, folder)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
