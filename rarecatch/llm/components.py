@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +42,26 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
+
+
+def forests(links: DataFrame) -> DataFrame:
+    """Links that connect the same nodes, with no circles among those of one batch."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            parent: dict[int, int] = {}
+
+            def root(node: int, parent: dict[int, int] = parent) -> int:
+                while (above := parent.setdefault(node, node)) != node:
+                    parent[node] = parent[above]
+                    node = above
+                return node
+
+            for a, b in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                low, high = sorted((root(a), root(b)))
+                parent[high] = low
+            ends = [(node, root(node)) for node in list(parent)]
+            ends = [(a, b) for a, b in ends if a != b]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in ends], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return links.mapInArrow(batches, "a long, b long")

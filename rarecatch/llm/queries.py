@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecatch.llm import bpe, decontamination, html_text, infilling, language, licenses, secrets, sharding, toxicity
+from rarecatch.llm.near_copies import near_copies
 from rarecatch.llm.similarity_join import jaccard_components
 
 
@@ -108,3 +109,8 @@ def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and component of every document by SuperMinHash, and which document to keep."""
+    return near_copies(_documents(spark, folder))
