@@ -1,27 +1,28 @@
 """Components of similar texts within given groups, without comparing all members with each other.
 
 Given groups of texts, each text is compared with one leader of its group.
-That connects most near copies.  For the others the comparison tells where a
-link can still be.  Let ``a`` be a text that is not linked with the leader
-``L``.  What ``a`` shares with another member ``b`` lies either outside ``L``,
-or all inside it.
-
-* Outside: ``a`` and ``b`` share an element that ``L`` lacks.  Members that do
-  meet in a new, smaller group, which gets a leader of its own.
-* All inside: ``b`` would have to be more similar to ``a`` than ``L`` is,
-  though it shares no more with it.  That needs a ``b`` smaller than ``L``, and
-  an ``a`` that is nearly linked with ``L``.  These meet in one more group.
-
-Since a leader never enters the groups that follow from it, this ends.  In
-groups that follow and have a few members only, those not connected yet are
-compared with each other at once.  The work grows with the number of members,
-also where thousands of texts share a passage or are edited copies of one
-another, and no component is missed.
+That connects most near copies.  From then on a text is described by how it
+differs from its leader: elements that it adds, and elements that it lacks.
+
+What two texts share lies partly inside the leader.  A text that has too
+little in common with the leader to be linked with anything through that part
+alone can only link with members that share one of its added elements.  They
+meet in a new, smaller group, which gets a leader of its own, and the elements
+of that one count as covered too.  Texts that are covered well enough to be
+linked by covered elements alone meet in one more group; below the first
+leader this can only concern texts nearly linked with it, and smaller ones.
+
+In groups that follow and have a few members only, those not connected yet are
+compared with each other at once.  How many counts as few grows from one level
+to the next, so the levels are few as well.  A leader never enters the groups that
+follow from it, so this ends.  The work grows with the number of members, also
+where thousands of texts share a passage or are edited copies of one another,
+and no component is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,14 @@ from rarecatch.llm.words import shingle_sets
 from rarecatch.session import reliable_checkpoint
 
 ROWS_AT_ONCE = 256
-FEW = 24  # members up to which a group that follows from a comparison is settled at once
-COMPARED = "path long, node long, leader long, weight double, linked boolean, rest array<long>, smaller boolean, reach int"
+FEW = 24  # members up to which a group that follows from a comparison is settled at once,
+GROWTH = 3  # and by how much this grows each time, while fewer and fewer groups are left
+# adds, lacks: differences from the first leader, which has `first` elements.
+# open: added elements that no later leader has; covered: number of all the others.
+# reach: size of the largest partner that covered elements suffice for, if there can be one;
+# smaller: whether they suffice for partners of at least the same size.
+PLACE = "path long, node long, leader long, weight double, linked boolean, size int, first int, adds array<long>, lacks array<long>, open array<long>, covered int, smaller boolean, reach int"
+NAMES = [column.split()[0] for column in PLACE.split(", ")]
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -45,43 +52,106 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.where(in_table(slot_table(wanted.select(slot.alias("slot"))), slot)).join(wanted, "id").select("node", "text")
 
 
-def _comparison(own: np.ndarray, leader: np.ndarray, percent: int) -> tuple[bool, np.ndarray, bool, int | None]:
-    """How a set stands to its leader's: linked or not, and where its other links can be.
+def _is_in(elements: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each element whether it is among the others; both are sorted."""
+    if not len(others):
+        return np.zeros(len(elements), bool)
+    return others[np.minimum(np.searchsorted(others, elements), len(others) - 1)] == elements
 
-    Gives the elements outside the leader of which any link shares at least
-    one, whether the set can be the smaller partner of a link inside the
-    leader, and up to which size it can have such a partner.
-    """
-    inside = leader[np.minimum(np.searchsorted(leader, own), len(leader) - 1)] == own
-    shared = int(np.count_nonzero(inside))
-    linked = 100 * shared >= percent * (len(own) + len(leader) - shared)
-    least = -(-percent * len(own) // 100)
-    outside = own[~inside]
-    rest = outside[: max(0, len(outside) - max(1, least - shared) + 1)]
-    reach = (100 + percent) * shared // percent - len(own)
-    return linked, rest, len(own) < len(leader) and shared >= least, reach if not linked and reach >= least else None
 
+def _least(size: int, percent: int) -> int:
+    """Elements that a set of this size shares with any linked one."""
+    return -(-percent * size // 100)
 
-def _compared(led: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The outcome of each comparison, as in ``COMPARED``; ``led`` is ``(path, node, leader, weight)``."""
-    wanted = led.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    texts = texts_of(docs, reliable_checkpoint(classes.join(wanted, "node").select("node", "id")))
-    leaders = texts.join(led.select(F.col("leader").alias("node")).distinct(), "node", "left_semi").select(F.col("node").alias("leader"), F.col("text").alias("of_leader"))
-    both = led.join(texts, "node").join(leaders, "leader")
 
+def _reach(size: int, covered: int, percent: int) -> int | None:
+    """Largest partner with which covered elements alone can make a link."""
+    reach = (100 + percent) * covered // percent - size
+    return reach if reach >= _least(size, percent) else None
+
+
+def _beside_first(own: np.ndarray, leader: np.ndarray, percent: int) -> tuple:
+    """``PLACE`` from ``linked`` on, for a set and the first leader that it meets."""
+    inside = _is_in(own, leader)
+    shared = int(np.count_nonzero(inside))
+    linked = 100 * shared >= percent * (len(own) + len(leader) - shared)
+    adds = own[~inside]
+    # One of two texts linked inside the leader is not linked with it, so the other is smaller than it.
+    smaller = len(own) < len(leader)
+    reach = _reach(len(own), shared, percent) if smaller or not linked else None
+    return linked, len(own), len(leader), adds, leader[~_is_in(leader, own)], adds, shared, smaller and reach is not None and reach >= len(own), reach
+
+
+def _beside_later(own: dict, leader: dict, percent: int) -> tuple:
+    """The same for a leader below the first; both are given by their differences from that one."""
+    adds, lacks, still_open = own["adds"], own["lacks"], own["open"]
+    shared = own["first"] - len(lacks) - np.count_nonzero(~_is_in(leader["lacks"], lacks)) + np.count_nonzero(_is_in(adds, leader["adds"]))
+    linked = bool(100 * shared >= percent * (own["size"] + leader["size"] - shared))
+    still_open = still_open[~_is_in(still_open, leader["adds"])]
+    covered = own["covered"] + len(own["open"]) - len(still_open)
+    reach = _reach(own["size"], covered, percent)
+    return linked, own["size"], own["first"], adds, lacks, still_open, covered, reach is not None and reach >= own["size"], reach
+
+
+def _places(keys: list[pa.Array], found: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.bool_(), pa.int32(), pa.int32(), None, None, None, pa.int32(), pa.bool_(), pa.int32()]
+    columns = []
+    for values, kind in zip(zip(*found, strict=True), kinds, strict=True):
+        if kind is None:
+            bounds = np.cumsum([0, *map(len, values)]).astype(np.int32)
+            columns.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(values).view(np.int64))))
+        else:
+            columns.append(pa.array(values, kind))
+    return pa.RecordBatch.from_arrays([*keys, *columns], NAMES)
+
+
+def _in_slices(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for first in range(0, part.num_rows, ROWS_AT_ONCE):
-                rows = part.slice(first, ROWS_AT_ONCE)
-                named = pc.dictionary_encode(rows.column(5))
-                leading = list(shingle_sets(named.dictionary, words))
-                found = [_comparison(own, leading[i], percent) for own, i in zip(shingle_sets(rows.column(4), words), named.indices.to_pylist(), strict=True)]
-                bounds = np.cumsum([0, *[len(x[1]) for x in found]]).astype(np.int32)
-                rest = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([x[1] for x in found]).view(np.int64)))
-                columns = [pa.array([x[0] for x in found], pa.bool_()), rest, pa.array([x[2] for x in found], pa.bool_()), pa.array([x[3] for x in found], pa.int32())]
-                yield pa.RecordBatch.from_arrays([*rows.columns[:4], *columns], ["path", "node", "leader", "weight", "linked", "rest", "smaller", "reach"])
+                yield work(part.slice(first, ROWS_AT_ONCE))
+
+    return batches
+
 
-    return both.select("path", "node", "leader", "weight", "text", "of_leader").mapInArrow(batches, COMPARED)
+def _placed_by_text(asked: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``PLACE`` of each text beside its first leader, from ``(path, node, leader, weight)``."""
+    wanted = asked.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
+    texts = texts_of(docs, reliable_checkpoint(classes.join(wanted, "node").select("node", "id")))
+    leaders = texts.join(asked.select(F.col("leader").alias("node")).distinct(), "node", "left_semi").select(F.col("node").alias("leader"), F.col("text").alias("of_leader"))
+
+    def compared(rows: pa.RecordBatch) -> pa.RecordBatch:
+        named = pc.dictionary_encode(rows.column(5))
+        leading = list(shingle_sets(named.dictionary, words))
+        return _places(rows.columns[:4], [_beside_first(own, leading[i], percent) for own, i in zip(shingle_sets(rows.column(4), words), named.indices.to_pylist(), strict=True)])
+
+    both = asked.join(texts, "node").join(leaders, "leader")
+    return both.select("path", "node", "leader", "weight", "text", "of_leader").mapInArrow(_in_slices(compared), PLACE)
+
+
+def _placed_by_differences(asked: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """``PLACE`` beside later leaders, from ``(path, next_path, node, leader, weight)`` and the places before."""
+    parts = ["size", "first", "adds", "lacks", "open", "covered"]
+    own = places.select("path", "node", F.struct(*parts).alias("own"))
+    leading = own.select("path", F.col("node").alias("leader"), F.col("own").alias("of_leader"))
+
+    def described(column: pa.StructArray) -> list[dict]:
+        fields = {}
+        for name in parts:
+            values = column.field(name)
+            if name in ("adds", "lacks", "open"):
+                flat, bounds = values.values.to_numpy().view(np.uint64), values.offsets.to_numpy()
+                fields[name] = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            else:
+                fields[name] = values.to_pylist()
+        return [dict(zip(parts, row, strict=True)) for row in zip(*fields.values(), strict=True)]
+
+    def compared(rows: pa.RecordBatch) -> pa.RecordBatch:
+        rows = pa.RecordBatch.from_arrays([pa.concat_arrays([c]) for c in rows.columns], rows.schema.names)
+        return _places(rows.columns[:4], [_beside_later(a, b, percent) for a, b in zip(described(rows.column(4)), described(rows.column(5)), strict=True)])
+
+    both = asked.join(own, ["path", "node"]).join(leading, ["path", "leader"])
+    return both.select(F.col("next_path").alias("path"), "node", "leader", "weight", "own", "of_leader").mapInArrow(_in_slices(compared), PLACE)
 
 
 def _with_component(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -90,42 +160,47 @@ def _with_component(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
     return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _next_groups(compared: DataFrame, groups: DataFrame | None, classes: DataFrame) -> DataFrame:
+def _open_places(places: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Places under leaders whose members are not all connected by now."""
+    labelled = _with_component(places.where("path is not null").select("path", "node"), groups)
+    still = labelled.groupBy("path").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("path")
+    return places.join(still, "path", "left_semi")
+
+
+def _next_groups(places: DataFrame, percent: int) -> DataFrame:
     """``(path, key, node, weight)`` of the groups in which members can still have links."""
-    # Members that are all connected by now need no further groups.
-    labelled = _with_component(compared.where("path is not null").drop("leader", "linked"), groups)
-    open_paths = labelled.groupBy("path").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("path")
-    labelled = reliable_checkpoint(labelled.drop("component").join(open_paths, "path", "left_semi"))
-    outside = labelled.select("path", F.explode("rest").alias("key"), "node", "weight")
-    inside = labelled.where("smaller or reach is not null").join(classes.select("node", "size"), "node")
+    needed = F.greatest(F.lit(1), F.ceil(F.col("size") * percent / 100).cast("int") - F.col("covered"))
+    keys = F.slice("open", F.lit(1), F.greatest(F.lit(0), F.size("open") - needed + 1))
+    outside = places.select("path", F.explode(keys).alias("key"), "node", "weight")
+    inside = places.where("reach is not null")
     least = inside.where("smaller").groupBy("path").agg(F.min("size").alias("least"))
-    inside = inside.join(least, "path").where("smaller or reach >= least")
-    # Only the smaller ones may lead, so that the sizes in question shrink.
+    inside = inside.join(least, "path").where("reach >= least")
+    # One of two linked texts can be the smaller partner; only such texts may lead.
     return outside.unionByName(inside.select("path", F.lit(0).cast("long").alias("key"), "node", F.when(F.col("smaller"), F.col("weight")).otherwise(-F.col("weight")).alias("weight")))
 
 
 def _comparisons(rows: DataFrame, few: int) -> DataFrame:
-    """``(path, node, leader, weight)``: whom to compare with whom, with the path of the groups that may follow."""
+    """``(path, next_path, node, leader, weight)``: whom to compare with whom, and the path of the groups that may follow."""
     about = rows.groupBy("path", "key").agg(
         F.max_by("node", F.struct("weight", "node")).alias("leader"), F.max("weight").alias("most"), F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
     )
     open_rows = rows.join(about.where("low < high and most > 0"), ["path", "key"]).drop("most", "low", "high")
     led = open_rows.where((F.col("n") > few) & (F.col("node") != F.col("leader"))).groupBy("path", "leader", "node").agg(F.max(F.abs("weight")).alias("weight"))
-    led = led.select(F.xxhash64("path", "leader").alias("path"), "node", "leader", "weight")
+    led = led.select("path", F.xxhash64("path", "leader").alias("next_path"), "node", "leader", "weight")
     if not few:
         return led
     small = reliable_checkpoint(open_rows.where(F.col("n") <= few).select("path", "key", "node", "component"))
     other = small.select("path", "key", F.col("node").alias("leader"), F.col("component").alias("of_leader"))
-    pairs = small.join(other, ["path", "key"]).where("component < of_leader").select("node", "leader").distinct()
-    return led.unionByName(pairs.select(F.lit(None).cast("long").alias("path"), "node", "leader", F.lit(0.0).alias("weight")))
+    pairs = small.join(other, ["path", "key"]).where("component < of_leader").select("path", "node", "leader").distinct()
+    return led.unionByName(pairs.select("path", F.lit(None).cast("long").alias("next_path"), "node", "leader", F.lit(0.0).alias("weight")))
 
 
 def components_in_groups(members: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``(node, component)`` of all texts with links in their groups.
 
     ``members`` has ``(key, node)``, one row for each text of a group;
-    ``classes`` has ``(node, id, size)`` of each distinct set and ``docs`` the
-    texts by ``id``.  Texts link when their sets of shingles have a Jaccard
+    ``classes`` has ``(node, id)`` of each distinct set and ``docs`` the texts
+    by ``id``.  Texts link when their sets of shingles have a Jaccard
     similarity of ``percent`` or more.
     """
     counts = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -133,15 +208,20 @@ def components_in_groups(members: DataFrame, classes: DataFrame, docs: DataFrame
     # The most typical member, in the fullest groups, is the best leader.
     weights = shared.groupBy("node").agg(F.sum("n").cast("double").alias("weight"))
     rows = shared.join(weights, "node").select(F.lit(0).cast("long").alias("path"), "key", "node", "weight")
-    groups, few = None, 0
+    groups, places, few = None, None, 0
     while True:
         asked = reliable_checkpoint(_comparisons(reliable_checkpoint(_with_component(rows, groups)), few))
         if asked.isEmpty():
             break
-        compared = reliable_checkpoint(_compared(asked, classes, docs, words, percent))
-        links = compared.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+        if places is None:
+            first = asked.select(F.col("next_path").alias("path"), "node", "leader", "weight")
+            places = reliable_checkpoint(_placed_by_text(first, classes, docs, words, percent))
+        else:
+            places = reliable_checkpoint(_placed_by_differences(asked, places, percent))
+        links = places.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b"))
         if not links.isEmpty():
             known = links if groups is None else links.unionByName(groups.toDF("a", "b"))
             groups = reliable_checkpoint(connected_components(forests(known)))
-        rows, few = _next_groups(compared, groups, classes), FEW
+        places = reliable_checkpoint(_open_places(places, groups))
+        rows, few = _next_groups(places, percent), few * GROWTH or FEW
     return docs.sparkSession.createDataFrame([], "node long, component long") if groups is None else groups

@@ -73,13 +73,14 @@ def test_families_of_edited_copies(corpus, seed):
 
 def compared_rows(corpus, monkeypatch, n):
     seen = []
-    compare = leaders._compared
+    choose = leaders._comparisons
 
-    def counted(led, *rest):
-        seen.append(led.count())
-        return compare(led, *rest)
+    def counted(*rows):
+        chosen = choose(*rows)
+        seen.append(chosen.count())
+        return chosen
 
-    monkeypatch.setattr(leaders, "_compared", counted)
+    monkeypatch.setattr(leaders, "_comparisons", counted)
     draw = random.Random(7)
     base = draw.choices(VOCABULARY, k=60)
     near_copies(corpus([(i, edited(draw, base, draw.randrange(5))) for i in range(n)])).count()
