@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from . import account_reports as accounts
 from . import landing_reports as landing
 from . import sampling_reports as sampling
 from . import score_reports as scores
@@ -47,6 +48,8 @@ def oracle_queries() -> dict[str, str]:
         "account_velocity": txns.ACCOUNT_VELOCITY_SQL,
         "fraud_rate_by_category": txns.FRAUD_RATE_BY_CATEGORY_SQL,
         "score_calibration": scores.SCORE_CALIBRATION_SQL,
+        "common_purchase_points": accounts.COMMON_PURCHASE_POINTS_SQL,
+        "feature_drift": accounts.FEATURE_DRIFT_SQL,
         "jsonl_scan": landing.JSONL_SCAN_SQL,
         "union_rows": landing.UNION_ROWS_SQL,
         "malformed_landing_lines": landing.MALFORMED_LANDING_LINES_SQL,

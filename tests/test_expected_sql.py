@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, folder, rows_of, same_rows
-from rarecatch.plans import landing_reports, sampling_reports, score_reports, transaction_reports
+from rarecatch.plans import account_reports, landing_reports, sampling_reports, score_reports, transaction_reports
 from rarecatch.plans.oracles import oracle_queries
 
 REPORTS = {
@@ -45,6 +45,8 @@ REPORTS = {
     "account_velocity": transaction_reports.account_velocity_report,
     "fraud_rate_by_category": transaction_reports.fraud_rate_by_category_report,
     "score_calibration": score_reports.score_calibration_report,
+    "common_purchase_points": account_reports.common_purchase_points_report,
+    "feature_drift": account_reports.feature_drift_report,
     "jsonl_scan": landing_reports.jsonl_scan_report,
     "union_rows": landing_reports.union_rows_report,
     "malformed_landing_lines": landing_reports.malformed_landing_lines_report,
