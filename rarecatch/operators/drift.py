@@ -74,7 +74,8 @@ def feature_drift(txns: DataFrame, base_end: datetime.date, features: Sequence[s
     base = counts.filter("month is null").select("feature", "bin", F.col("n").alias("base_n"))
     months = counts.filter("month is not null")
     # From here on there is one row for each month, feature and bin.
-    grid = months.select("month").distinct().crossJoin(table).select("month", "feature", F.explode(F.sequence(F.lit(-1), F.size("edges"))).alias("bin"))
+    every = months.select("month").distinct().select("month", F.explode(F.array(*map(F.lit, features))).alias("feature"))
+    grid = every.join(F.broadcast(table), "feature").select("month", "feature", F.explode(F.sequence(F.lit(-1), F.size("edges"))).alias("bin"))
     grid = grid.join(months, ["month", "feature", "bin"], "left").join(base, ["feature", "bin"], "left").fillna(0, ["n", "base_n"])
     whole = Window.partitionBy("month", "feature")
     p, q = ((F.col(n) + 0.5) / (F.sum(n).over(whole) + 0.5 * F.count("*").over(whole)) for n in ("base_n", "n"))
