@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from rarecatch.session import reliable_checkpoint
 
+IN_ONE_TASK = 500_000  # links, about 100 MB
+
 
 def _stars(edges: DataFrame, keep_larger: bool) -> DataFrame:
     """Rewire each node's neighbours on one side of it to the smallest node among them."""
@@ -44,24 +46,34 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     )
 
 
-def forests(links: DataFrame) -> DataFrame:
-    """Links that connect the same nodes, with no circles among those of one batch."""
+def _joined(batches: Iterator[pa.RecordBatch]) -> dict[int, int]:
+    """Union-find over links: for each node the smallest node that it is connected with."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = parent[above]
+            node = above
+        return node
+
+    for part in batches:
+        for a, b in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
+    return {node: root(node) for node in list(parent)}
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            parent: dict[int, int] = {}
 
-            def root(node: int, parent: dict[int, int] = parent) -> int:
-                while (above := parent.setdefault(node, node)) != node:
-                    parent[node] = parent[above]
-                    node = above
-                return node
+def _table(groups: dict[int, int], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(groups), pa.int64()), pa.array(list(groups.values()), pa.int64())], names)
 
-            for a, b in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-            ends = [(node, root(node)) for node in list(parent)]
-            ends = [(a, b) for a, b in ends if a != b]
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in ends], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return links.mapInArrow(batches, "a long, b long")
+def union_find(links: DataFrame) -> DataFrame:
+    """``(node, component)`` as :func:`connected_components` gives, from ``(a, b)`` without nulls.
+
+    Each batch of links is first reduced to one link a node.  If few are left,
+    one task joins them; otherwise they are joined by passes over all tasks.
+    """
+    reduced = reliable_checkpoint(links.mapInArrow(lambda parts: (_table(_joined(iter([part])), ["a", "b"]) for part in parts), "a long, b long"))
+    if reduced.count() > IN_ONE_TASK:
+        return connected_components(reduced)
+    return reduced.coalesce(1).mapInArrow(lambda parts: iter([_table(_joined(parts), ["node", "component"])]), "node long, component long")

@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecatch.llm.components import connected_components, forests
+from rarecatch.llm.components import union_find
 from rarecatch.llm.slots import in_table, slot_of, slot_table
 from rarecatch.llm.words import shingle_sets
 from rarecatch.session import reliable_checkpoint
@@ -38,6 +38,8 @@ from rarecatch.session import reliable_checkpoint
 ROWS_AT_ONCE = 256
 FEW = 24  # members up to which a group that follows from a comparison is settled at once,
 GROWTH = 3  # and by how much this grows each time, while fewer and fewer groups are left
+ROWS_IN_PART = 200_000
+FEW_ROWS = 50_000  # up to which a table of numbers is sent to all tasks, so that its partner stays in place
 # adds, lacks: differences from the first leader, which has `first` elements.
 # open: added elements that no later leader has; covered: number of all the others.
 # reach: size of the largest partner that covered elements suffice for, if there can be one;
@@ -46,8 +48,26 @@ PLACE = "path long, node long, leader long, weight double, linked boolean, size
 NAMES = [column.split()[0] for column in PLACE.split(", ")]
 
 
+def parts_for(rows: DataFrame) -> int:
+    """Partitions for tables of about this size: one for each core at least, and no more than their rows fill."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_IN_PART)
+
+
+def stored(table: DataFrame, parts: int) -> DataFrame:
+    """The table, written to the checkpoint folder in so many partitions at most."""
+    return reliable_checkpoint(table.coalesce(parts))
+
+
+def _shared(table: DataFrame, parts: int) -> DataFrame:
+    """The same; joins broadcast the table if it has few rows."""
+    table = stored(table, parts)
+    return F.broadcast(table) if table.count() <= FEW_ROWS else table
+
+
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(node, text)`` for ``(node, id)``; most other documents are dropped before anything is shuffled."""
+    if wanted.count() <= FEW_ROWS:
+        return docs.join(F.broadcast(wanted), "id").select("node", "text")
     slot = slot_of(F.xxhash64("id"))
     return docs.where(in_table(slot_table(wanted.select(slot.alias("slot"))), slot)).join(wanted, "id").select("node", "text")
 
@@ -114,10 +134,10 @@ def _in_slices(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[It
     return batches
 
 
-def _placed_by_text(asked: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _placed_by_text(asked: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int, parts: int) -> DataFrame:
     """``PLACE`` of each text beside its first leader, from ``(path, node, leader, weight)``."""
-    wanted = asked.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    texts = texts_of(docs, reliable_checkpoint(classes.join(wanted, "node").select("node", "id")))
+    wanted = _shared(asked.select(F.explode(F.array("node", "leader")).alias("node")).distinct(), parts)
+    texts = texts_of(docs, stored(classes.join(wanted, "node").select("node", "id"), parts))
     leaders = texts.join(asked.select(F.col("leader").alias("node")).distinct(), "node", "left_semi").select(F.col("node").alias("leader"), F.col("text").alias("of_leader"))
 
     def compared(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -160,11 +180,11 @@ def _with_component(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
     return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _open_places(places: DataFrame, groups: DataFrame | None) -> DataFrame:
+def _open_places(places: DataFrame, groups: DataFrame | None, parts: int) -> DataFrame:
     """Places under leaders whose members are not all connected by now."""
     labelled = _with_component(places.where("path is not null").select("path", "node"), groups)
     still = labelled.groupBy("path").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("path")
-    return places.join(still, "path", "left_semi")
+    return places.join(_shared(still, parts), "path", "left_semi")
 
 
 def _next_groups(places: DataFrame, percent: int) -> DataFrame:
@@ -179,17 +199,18 @@ def _next_groups(places: DataFrame, percent: int) -> DataFrame:
     return outside.unionByName(inside.select("path", F.lit(0).cast("long").alias("key"), "node", F.when(F.col("smaller"), F.col("weight")).otherwise(-F.col("weight")).alias("weight")))
 
 
-def _comparisons(rows: DataFrame, few: int) -> DataFrame:
+def _comparisons(rows: DataFrame, few: int, parts: int) -> DataFrame:
     """``(path, next_path, node, leader, weight)``: whom to compare with whom, and the path of the groups that may follow."""
     about = rows.groupBy("path", "key").agg(
         F.max_by("node", F.struct("weight", "node")).alias("leader"), F.max("weight").alias("most"), F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
     )
-    open_rows = rows.join(about.where("low < high and most > 0"), ["path", "key"]).drop("most", "low", "high")
+    about = _shared(about.where("low < high and most > 0").drop("most", "low", "high"), parts)
+    open_rows = rows.join(about, ["path", "key"])
     led = open_rows.where((F.col("n") > few) & (F.col("node") != F.col("leader"))).groupBy("path", "leader", "node").agg(F.max(F.abs("weight")).alias("weight"))
     led = led.select("path", F.xxhash64("path", "leader").alias("next_path"), "node", "leader", "weight")
     if not few:
         return led
-    small = reliable_checkpoint(open_rows.where(F.col("n") <= few).select("path", "key", "node", "component"))
+    small = stored(open_rows.where(F.col("n") <= few).select("path", "key", "node", "component"), parts)
     other = small.select("path", "key", F.col("node").alias("leader"), F.col("component").alias("of_leader"))
     pairs = small.join(other, ["path", "key"]).where("component < of_leader").select("path", "node", "leader").distinct()
     return led.unionByName(pairs.select("path", F.lit(None).cast("long").alias("next_path"), "node", "leader", F.lit(0.0).alias("weight")))
@@ -203,25 +224,26 @@ def components_in_groups(members: DataFrame, classes: DataFrame, docs: DataFrame
     by ``id``.  Texts link when their sets of shingles have a Jaccard
     similarity of ``percent`` or more.
     """
-    counts = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = reliable_checkpoint(members.join(counts, "key"))
+    parts = parts_for(members)
+    counts = _shared(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), parts)
+    shared = stored(members.join(counts, "key"), parts)
     # The most typical member, in the fullest groups, is the best leader.
-    weights = shared.groupBy("node").agg(F.sum("n").cast("double").alias("weight"))
+    weights = _shared(shared.groupBy("node").agg(F.sum("n").cast("double").alias("weight")), parts)
     rows = shared.join(weights, "node").select(F.lit(0).cast("long").alias("path"), "key", "node", "weight")
     groups, places, few = None, None, 0
     while True:
-        asked = reliable_checkpoint(_comparisons(reliable_checkpoint(_with_component(rows, groups)), few))
+        asked = _shared(_comparisons(stored(_with_component(rows, groups), parts), few, parts), parts)
         if asked.isEmpty():
             break
         if places is None:
             first = asked.select(F.col("next_path").alias("path"), "node", "leader", "weight")
-            places = reliable_checkpoint(_placed_by_text(first, classes, docs, words, percent))
+            places = stored(_placed_by_text(first, classes, docs, words, percent, parts), parts)
         else:
-            places = reliable_checkpoint(_placed_by_differences(asked, places, percent))
+            places = stored(_placed_by_differences(asked, places, percent), parts)
         links = places.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b"))
         if not links.isEmpty():
             known = links if groups is None else links.unionByName(groups.toDF("a", "b"))
-            groups = reliable_checkpoint(connected_components(forests(known)))
-        places = reliable_checkpoint(_open_places(places, groups))
+            groups = _shared(union_find(known), parts)
+        places = stored(_open_places(places, groups, parts), parts)
         rows, few = _next_groups(places, percent), few * GROWTH or FEW
     return docs.sparkSession.createDataFrame([], "node long, component long") if groups is None else groups

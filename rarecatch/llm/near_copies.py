@@ -12,8 +12,7 @@ done: a long text needs a single round.
 Signatures are cut into bands.  Documents that agree in a band are a group to
 search for links; of two documents at the threshold, fewer than one pair in
 100,000 agrees in no band.  Links are confirmed on the full sets, and joined
-into components by union-find: first among the links that a task holds, then
-across tasks.
+into components by union-find.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecatch.llm.leaders import components_in_groups
+from rarecatch.llm.leaders import components_in_groups, parts_for, stored
 from rarecatch.llm.words import mix, shingle_sets
 from rarecatch.session import reliable_checkpoint
 
@@ -112,7 +111,8 @@ def near_copies(
     summaries = reliable_checkpoint(_summaries(docs, words, bands, band_places))
     sets = summaries.drop("bands")
     filled = summaries.where("size > 0 and id is not null")
-    classes = reliable_checkpoint(filled.groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands")))
+    classes = filled.groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    classes = stored(classes, parts_for(summaries))
     groups = components_in_groups(classes.select(F.explode("bands").alias("key"), "node"), classes.drop("bands"), docs, words, percent)
     members = classes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))

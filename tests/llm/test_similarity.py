@@ -8,7 +8,7 @@ import re
 import pytest
 from corpus_tables import corpus  # a fixture
 
-from rarecatch.llm.components import connected_components
+from rarecatch.llm import components
 from rarecatch.llm.similarity_join import jaccard_components
 
 
@@ -65,7 +65,14 @@ def test_families_and_common_passages(corpus, seed, monkeypatch):
     assert result(corpus(rows)) == expected(rows)
 
 
-def test_components_of_a_path_and_a_star(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, None)]
-    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+def test_components_of_a_path_and_a_star(spark, monkeypatch):
+    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
+    expected = {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+
+    def found(method, links):
+        return {r["node"]: r["component"] for r in method(spark.createDataFrame(links, "a long, b long")).collect()}
+
+    assert found(components.connected_components, [*links, (200, None)]) == expected
+    assert found(components.union_find, links) == expected
+    monkeypatch.setattr(components, "IN_ONE_TASK", 10)
+    assert found(components.union_find, links) == expected
