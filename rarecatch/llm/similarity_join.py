@@ -9,40 +9,36 @@ hash order, and the join runs in these steps:
 2. Each set is cut to a prefix.  With ``size - needed + k`` elements, where
    ``needed`` is the least overlap with any partner, two linked sets share at
    least ``k`` prefix elements.
-3. Inside each family of near copies every set is compared with the family's
-   most typical member.  Those that this links are connected already, and are
-   not paired with each other again.
-4. An element found in many families is costly: it would make many
-   candidates.  Costly elements are not joined.  Instead, ``k`` was chosen
-   larger by the number of costly elements that a prefix may hold, and a
-   candidate needs correspondingly more shared elements.
-5. Sets with more costly elements than that are ordered anew, among
-   themselves, from the rarest element to the most frequent, and get the
-   shortest prefix of that order.
-6. Every candidate pair is verified on the whole texts, but for those that a
-   summary of 256 bits a set already rules out.
+3. A prefix is lengthened by what its candidates would cost to verify, which
+   grows with the set, and ``k`` with it.  A pair has to share that many more
+   prefix elements to become a candidate.
+4. An element found in many sets would make too many candidates.  Its sets are
+   a group, which is searched by leaders instead.  Linked sets thus either
+   meet in such a group, or share ``k`` elements that are all rare.
+5. Every candidate pair that is not connected yet is verified on the whole
+   texts, but for those that a summary of 256 bits a set already rules out.
 
 A class is named by a 64-bit hash of its set.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecatch.llm.components import connected_components
+from rarecatch.llm.components import union_find
+from rarecatch.llm.leaders import components_in_groups
 from rarecatch.llm.slots import in_table, slot_of, slot_table
 from rarecatch.llm.words import mix, shingle_sets
 from rarecatch.session import reliable_checkpoint
 
 WORDS = 5
 PERCENT = 80
-COSTLY = 64  # families that hold an element, from which on it is not joined
+COSTLY = 16  # sets that hold an element, beyond which they are searched by leaders
 PARITIES = ["p0", "p1", "p2", "p3"]
 SPARE = 2  # prefix elements beyond the shortest prefix: these, and one for SPARE_SHARE elements
 SPARE_SHARE = 40
@@ -122,26 +118,10 @@ def _labelled(table: DataFrame, groups: DataFrame, name: str) -> DataFrame:
     return table.join(groups, "node", "left").withColumn(name, F.coalesce(name, "node"))
 
 
-def _with_leaders(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each node and the leader with which it shares most elements.
+def _pairs(prefixes: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes in different families that share at least ``k`` of the given elements.
 
-    An element has a leader for each class of set size: the most typical node.
-    Nodes that share less with a leader than near copies do are left to the
-    general join.
-    """
-    table = shared.withColumn("class", F.floor(F.log(F.col("size")) / math.log(100 / percent)))
-    leaders = table.groupBy("element", "class").agg(F.max_by("node", F.struct("typical", "node")).alias("leader"))
-    near = table.join(leaders, ["element", "class"]).where(F.col("node") != F.col("leader"))
-    near = near.groupBy("node", "leader").agg(F.count("*").alias("n"), F.first("size").alias("size"))
-    near = near.where(F.col("n") * 1000 >= F.col("size") * (100 - percent) * 5).groupBy("node").agg(F.max_by("leader", "n").alias("leader"))
-    return reliable_checkpoint(near.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-
-
-def _pairs(prefixes: DataFrame, classes: DataFrame, enough: Column, percent: int, further: Column | None = None) -> DataFrame:
-    """Pairs of nodes in different families that share enough of the given elements.
-
-    An element only counts where ``further`` holds of its two rows.  Sets
-    differ in at least as many elements as they differ in parities, which
+    Sets differ in at least as many elements as they differ in parities, which
     rules out most pairs that only have a passage in common.
     """
     prefixes = prefixes.join(classes.select("node", *PARITIES), "node")
@@ -150,11 +130,10 @@ def _pairs(prefixes: DataFrame, classes: DataFrame, enough: Column, percent: int
     order = (F.col("one.size") < F.col("other.size")) | ((F.col("one.size") == F.col("other.size")) & (F.col("one.node") < F.col("other.node")))
     differences = sum((F.bit_count(F.col(f"one.{p}").bitwiseXOR(F.col(f"other.{p}"))) for p in PARITIES), F.lit(0))
     close = differences * (100 + percent) <= (F.col("one.size") + F.col("other.size")) * (100 - percent)
-    further = close if further is None else close & further
     return (
-        one.join(other, further & (F.col("one.element") == F.col("other.element")) & (F.col("one.family") != F.col("other.family")) & sizes & order)
+        one.join(other, close & (F.col("one.element") == F.col("other.element")) & (F.col("one.family") != F.col("other.family")) & sizes & order)
         .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
-        .agg(F.count("*").alias("shared"), F.first(enough).alias("enough"))
+        .agg(F.count("*").alias("shared"), F.first(F.least("one.k", "other.k")).alias("enough"))
         .where("shared >= enough")
         .select("a", "b")
     )
@@ -176,36 +155,15 @@ def jaccard_components(documents: DataFrame, id_column: str = "doc_id", text_col
     prefixes = _elements(docs, words, percent, whole=False)
     found = prefixes.groupBy("element").agg(F.min("node").alias("least"), F.max("node").alias("last")).where("least < last").select("element")
     shared = reliable_checkpoint(prefixes.join(found, "element").distinct().join(classes.select("node", "size"), "node"))
-    # The most typical member of a family has the fewest elements of its own.
-    typical = shared.groupBy("node").agg((F.count("*") / F.first("size")).alias("typical"))
-    shared = reliable_checkpoint(shared.join(typical, "node"))
-    links = reliable_checkpoint(_verified(_with_leaders(shared, percent), classes, docs, words, percent))
-    families = links.select(F.col("a").alias("node"), F.col("b").alias("family"))
+    counts = shared.groupBy("element").agg((F.count("*") > COSTLY).alias("costly"))
+    shared = reliable_checkpoint(shared.join(counts, "element"))
+    groups = components_in_groups(shared.where("costly").select(F.col("element").alias("key"), "node"), classes.select("node", "id"), docs, words, percent)
 
     k = 1 + SPARE + F.floor(F.col("size") / SPARE_SHARE)
-    needed = F.ceil(F.col("size") * percent / 100)
-    least_k = 1 + SPARE + F.floor(needed / SPARE_SHARE)  # of the smallest partner
-    labelled = _labelled(shared.drop("typical"), families, "family")
-    spread = labelled.groupBy("element", "family").agg(F.lit(1).alias("one")).groupBy("element").agg(F.count("*").alias("families")).where("families > 1")
-    labelled = reliable_checkpoint(labelled.join(spread, "element").withColumn("costly", F.col("families") > COSTLY).drop("families"))
-    laden = labelled.where("costly").groupBy("node").agg(F.count("*").alias("costly_elements"), F.first("size").alias("size"))
-    cheap = labelled.where("not costly").join(laden.drop("size"), "node", "left").withColumn("k", k - F.coalesce("costly_elements", F.lit(0)))
-    candidates = _pairs(cheap.select("node", "family", "size", "k", "element"), classes, F.greatest(F.lit(1), F.least("one.k", "other.k")), percent)
-
-    # Sets whose prefix holds more costly elements than it can spare meet again in order of frequency.
-    heavy = reliable_checkpoint(laden.where(F.col("costly_elements") >= least_k).join(classes.select("node", "id"), "node").select("id"))
-    whole = _elements(_only(docs, heavy), words, percent, whole=True)
-    whole = reliable_checkpoint(_labelled(whole.join(classes.select("node", "size"), "node"), families, "family"))
-    counts = whole.groupBy("element").agg(F.count("*").alias("found"))
-    order = Window.partitionBy("node").orderBy("found", "element")
-    rare = whole.join(counts, "element").withColumn("at", F.row_number().over(order)).where((F.col("at") <= F.col("size") - needed + 1) & (F.col("found") > 1))
-    # Sets share nothing before their first common element, so it must leave enough on both sides.
-    left = F.least(F.col("one.size") - F.col("one.at"), F.col("other.size") - F.col("other.at")) + 1
-    enough_left = left * (100 + percent) >= (F.col("one.size") + F.col("other.size")) * percent
-    candidates = reliable_checkpoint(candidates.unionByName(_pairs(rare, classes, F.lit(1), percent, enough_left)).distinct())
-
-    links = links.unionByName(_verified(candidates, classes, docs, words, percent))
-    members = _labelled(classes.select("node", "id"), connected_components(links).toDF("node", "component"), "component")
+    rare = _labelled(shared.where("not costly"), groups.withColumnRenamed("component", "family"), "family")
+    candidates = reliable_checkpoint(_pairs(rare.select("node", "family", "size", "element", k.alias("k")), classes, percent))
+    links = _verified(candidates, classes, docs, words, percent).unionByName(groups.toDF("a", "b"))
+    members = _labelled(classes.select("node", "id"), union_find(links), "component")
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
     return (
         sets.join(members.join(smallest, "component").select("node", "component_id"), "node", "left")
