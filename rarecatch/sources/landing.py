@@ -65,15 +65,17 @@ def csv_records(lines: DataFrame) -> DataFrame:
     Adds ``fields`` (the data line's field count) and ``header_fields`` (the
     header's).  Header lines and blank lines are left out.  When counts
     differ, the map is built over the shorter of the two, so a short line
-    gets nulls for its missing fields.  A file delivered again under its own
+    gets nulls for its missing fields.  Of columns with the same name, or
+    without any, the first counts.  A file delivered again under its own
     name has a header for each delivery (``received_at``).
     """
     csv = clean_lines(lines).filter(F.col("format") == "csv")
     first = csv.filter(F.col("line_no") == 1).groupBy("file_name", "received_at").agg(F.min_by("line", "line_id").alias("line"))
     widest = first.agg(F.max(field_count(F.col("line")))).first()[0] or 1
     headers = first.select(
-        F.col("file_name").alias("_file"), F.col("received_at").alias("_received"), csv_fields(F.col("line"), widest).alias("header")
+        F.col("file_name").alias("_file"), F.col("received_at").alias("_received"), F.transform(csv_fields(F.col("line"), widest), lambda name: F.coalesce(name, F.lit(""))).alias("header"),
     )
+    headers = computed_once(headers.withColumn("distinct_names", F.size(F.array_distinct("header")) == F.size("header")))
     data = computed_once(
         csv.filter((F.col("line_no") != 1) & (F.col("line") != "")).select(
             "line_id", "file_name", "line_no", "received_at", "format",
@@ -83,7 +85,11 @@ def csv_records(lines: DataFrame) -> DataFrame:
     same_delivery = (F.col("file_name") == F.col("_file")) & F.col("received_at").eqNullSafe(F.col("_received"))
     joined = data.join(headers, same_delivery, "left")
     n = F.least(F.size("header"), F.size("values"))
-    record = F.map_from_arrays(F.slice("header", 1, n), F.slice("values", 1, n))
+    named = F.transform(F.slice("header", 1, n), lambda name, i: F.struct(name.alias("name"), F.get("values", i).alias("value"), i.alias("i")))
+    firsts = F.filter(named, lambda x: F.array_position("header", x["name"]) == x["i"] + 1)
+    record = F.when(F.col("distinct_names"), F.map_from_arrays(F.slice("header", 1, n), F.slice("values", 1, n))).otherwise(
+        F.map_from_entries(F.transform(firsts, lambda x: F.struct(x["name"], x["value"])))
+    )
     return computed_once(joined.select(
         "line_id", "file_name", "line_no", "received_at", "format",
         F.when(F.col("header").isNotNull(), record).alias("record"),

@@ -208,3 +208,11 @@ def test_early_arrival_rewrites_only_its_bucket(spark, tmp_path):
     assert {x.rpartition("/")[2] for x in before - set(versioned.segments(spark, table))} == {f"{BUCKET}={bucket}"}
     names = {r.txn_id: r.merchantName for r in typed_table(spark, table).collect()}
     assert names == {i: "later" for i in range(1, 41)} | {7: "sooner", 99: "sooner"}
+
+
+def test_header_with_repeated_and_empty_names(spark):
+    """The first of equal names counts; two trailing commas make two empty names."""
+    header, line = ",".join([*RECORD_COLUMNS, "txn_id", "", ""]), _csv_file([_record(7)])[1]
+    rows = _frame(spark, _lines([("feed/a.csv", [header, f"{line},8,x,y"], datetime.datetime(2016, 1, 1))]))
+    record = landing.csv_records(rows).first()["record"]
+    assert (record["txn_id"], record[""], record["merchantName"]) == ("7", "x", "Test Shop #1")
