@@ -22,7 +22,7 @@ UNITS = "mm cm m km in ft yd mi mg g kg lb lbs oz t ml l kb mb gb tb s sec min h
 
 NUMBER, NAME, UNIT = "0number", "0name", "0unit"
 MARK = "0mark"  # a dash, bullet or other sign that stands alone; not a word
-_NUMBERS = r"\p{N}+(?:[.,:/]\p{N}+)*"
+_NUMBERS = r"\p{N}++(?:[.,:/]\p{N}++)*+"  # possessive, so that long lists need no stack
 _NAMES = r"(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{Ll}[\p{Ll}’'-]*(?!\p{L})"  # capitalised inside a sentence
 _UNIT_AFTER_NUMBER = r"(?i)(?<=" + NUMBER + r"\x20?)(?:" + "|".join(x.replace("$", r"\$") for x in sorted(UNITS, key=len, reverse=True)) + r")(?![\p{L}\p{N}])"
 
