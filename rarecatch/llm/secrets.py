@@ -86,7 +86,10 @@ def _tested(span: Column) -> Column:
     half_bits = F.split(F.lit(" ".join(str(int(digit, 32)) for row in PAIR_HALF_BITS for digit in row)), " ").cast("array<int>")
 
     def numbered(x: Column) -> Column:
-        squares = F.aggregate(x["characters"], F.lit(0), lambda total, c: total + x["n"] - F.length(F.replace(x["text"], c, F.lit(""))))
+        def squared(c: Column) -> Column:
+            return F.pow((x["n"] - F.length(F.replace(x["text"], c, F.lit("")))).cast("double"), F.lit(2.0))
+
+        squares = F.aggregate(F.array_distinct(x["characters"]), F.lit(0.0), lambda total, c: total + squared(c))
         mean = F.aggregate(x["characters"], F.lit(0), lambda total, c: total + F.ascii(c)) / x["n"]
         values = F.transform(x["characters"], lambda c: F.struct(F.ascii(c).alias("code"), F.position(F.lower(c), F.lit(SYMBOLS)).alias("symbol")))
         return F.struct(x["n"].alias("n"), x["k"].alias("k"), x["case_bits"].alias("case_bits"), (x["k"] * squares / x["n"] - x["n"]).alias("chi"), mean.alias("mean"), values.alias("values"))
@@ -116,11 +119,11 @@ def _tested(span: Column) -> Column:
     return F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"), p.alias("p"))
 
 
-def _discoveries(tested: Column) -> Column:
-    """The spans that the Benjamini-Hochberg rule accepts."""
+def _cutoff(tested: Column) -> Column:
+    """The largest p-value that the Benjamini-Hochberg rule accepts; -1 if none."""
     ordered = F.sort_array(F.transform(tested, lambda x: x["p"]))
     passed = F.filter(ordered, lambda p, i: p <= FALSE_SHARE * (i + 1) / F.size(ordered))
-    return F.filter(tested, lambda x: x["p"] <= F.coalesce(F.array_max(passed), F.lit(-1.0)))
+    return F.coalesce(F.array_max(passed), F.lit(-1.0))
 
 
 def with_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
@@ -134,13 +137,14 @@ def with_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
     rows = computed_once(documents.withColumns({"_known": known, "_long": _spans(text, LONG_STRING, "random")}))
     new = F.filter("_long", lambda x: ~F.exists("_known", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
     rows = computed_once(rows.withColumn("_long", F.transform(new, _tested)))
+    rows = computed_once(rows.withColumn("_cutoff", _cutoff(F.col("_long"))))
 
     def placed(spans: Column) -> Column:
         return F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
 
-    ordered = F.sort_array(F.concat(placed(F.col("_known")), placed(_discoveries(F.col("_long")))))
+    ordered = F.sort_array(F.concat(placed(F.col("_known")), placed(F.filter("_long", lambda x: x["p"] <= F.col("_cutoff")))))
     named = F.transform(ordered, lambda x: F.struct(x["start"].alias("start"), F.element_at(F.array(*map(F.lit, KINDS)), x["kind"] + 1).alias("kind"), x["end"].alias("end")))
-    return computed_once(rows.withColumn("_spans", named).drop("_known", "_long"))
+    return computed_once(rows.withColumn("_spans", named).drop("_known", "_long", "_cutoff"))
 
 
 def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
