@@ -205,7 +205,7 @@ def fit_lexicon(labelled: DataFrame, id_column: str = "doc_id", text_column: str
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).dropna()
     share = documents / max(1, rows.select("id", "label").count())
-    rows = rows.where(F.pmod(F.xxhash64("id", F.lit("toxicity")), F.lit(1_000_003)) / 1_000_003 < share)
+    rows = reliable_checkpoint(rows.where(F.pmod(F.xxhash64("id", F.lit("toxicity")), F.lit(1_000_003)) / 1_000_003 < share))
     sizes = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return Lexicon({})
