@@ -40,11 +40,12 @@ FEW = 24  # members up to which a group that follows from a comparison is settle
 GROWTH = 3  # and by how much this grows each time, while fewer and fewer groups are left
 ROWS_IN_PART = 200_000
 FEW_ROWS = 50_000  # up to which a table of numbers is sent to all tasks, so that its partner stays in place
-# adds, lacks: differences from the first leader, which has `first` elements.
-# open: added elements that no later leader has; covered: number of all the others.
+# first: elements of the first leader.  adds: those that the text has beside them, beginning with
+# n_open that no later leader has either; covered: number of the text's other elements.
+# part: elements of the first leader that the text lacks, or has, whichever are fewer.
 # reach: size of the largest partner that covered elements suffice for, if there can be one;
 # smaller: whether they suffice for partners of at least the same size.
-PLACE = "path long, node long, leader long, weight double, linked boolean, size int, first int, adds array<long>, lacks array<long>, open array<long>, covered int, smaller boolean, reach int"
+PLACE = "path long, node long, leader long, weight double, linked boolean, size int, first int, adds array<long>, part array<long>, lacking boolean, n_open int, covered int, smaller boolean, reach int"
 NAMES = [column.split()[0] for column in PLACE.split(", ")]
 
 
@@ -99,22 +100,37 @@ def _beside_first(own: np.ndarray, leader: np.ndarray, percent: int) -> tuple:
     # One of two texts linked inside the leader is not linked with it, so the other is smaller than it.
     smaller = len(own) < len(leader)
     reach = _reach(len(own), shared, percent) if smaller or not linked else None
-    return linked, len(own), len(leader), adds, leader[~_is_in(leader, own)], adds, shared, smaller and reach is not None and reach >= len(own), reach
+    lacking = 2 * shared >= len(leader)
+    part = leader[~_is_in(leader, own)] if lacking else own[inside]
+    return linked, len(own), len(leader), adds, part, lacking, len(adds), shared, smaller and reach is not None and reach >= len(own), reach
+
+
+def _shared_inside(one: dict, other: dict) -> int:
+    """Elements of the first leader that two texts have in common."""
+    if one["lacking"] and other["lacking"]:
+        return one["first"] - len(one["part"]) - int(np.count_nonzero(~_is_in(other["part"], one["part"])))
+    if one["lacking"]:
+        one, other = other, one
+    found = _is_in(one["part"], other["part"])
+    return int(np.count_nonzero(~found if other["lacking"] else found))
 
 
 def _beside_later(own: dict, leader: dict, percent: int) -> tuple:
     """The same for a leader below the first; both are given by their differences from that one."""
-    adds, lacks, still_open = own["adds"], own["lacks"], own["open"]
-    shared = own["first"] - len(lacks) - np.count_nonzero(~_is_in(leader["lacks"], lacks)) + np.count_nonzero(_is_in(adds, leader["adds"]))
+    adds, was_open = own["adds"], own["adds"][: own["n_open"]]
+    taken = _is_in(adds, np.sort(leader["adds"]))
+    shared = _shared_inside(own, leader) + int(np.count_nonzero(taken))
     linked = bool(100 * shared >= percent * (own["size"] + leader["size"] - shared))
-    still_open = still_open[~_is_in(still_open, leader["adds"])]
-    covered = own["covered"] + len(own["open"]) - len(still_open)
+    closed = taken[: own["n_open"]]
+    adds = np.concatenate([was_open[~closed], was_open[closed], adds[own["n_open"] :]])
+    n_open = len(was_open) - int(np.count_nonzero(closed))
+    covered = own["covered"] + len(was_open) - n_open
     reach = _reach(own["size"], covered, percent)
-    return linked, own["size"], own["first"], adds, lacks, still_open, covered, reach is not None and reach >= own["size"], reach
+    return linked, own["size"], own["first"], adds, own["part"], own["lacking"], n_open, covered, reach is not None and reach >= own["size"], reach
 
 
 def _places(keys: list[pa.Array], found: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.bool_(), pa.int32(), pa.int32(), None, None, None, pa.int32(), pa.bool_(), pa.int32()]
+    kinds = [pa.bool_(), pa.int32(), pa.int32(), None, None, pa.bool_(), pa.int32(), pa.int32(), pa.bool_(), pa.int32()]
     columns = []
     for values, kind in zip(zip(*found, strict=True), kinds, strict=True):
         if kind is None:
@@ -151,7 +167,7 @@ def _placed_by_text(asked: DataFrame, classes: DataFrame, docs: DataFrame, words
 
 def _placed_by_differences(asked: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     """``PLACE`` beside later leaders, from ``(path, next_path, node, leader, weight)`` and the places before."""
-    parts = ["size", "first", "adds", "lacks", "open", "covered"]
+    parts = ["size", "first", "adds", "part", "lacking", "n_open", "covered"]
     own = places.select("path", "node", F.struct(*parts).alias("own"))
     leading = own.select("path", F.col("node").alias("leader"), F.col("own").alias("of_leader"))
 
@@ -159,7 +175,7 @@ def _placed_by_differences(asked: DataFrame, places: DataFrame, percent: int) ->
         fields = {}
         for name in parts:
             values = column.field(name)
-            if name in ("adds", "lacks", "open"):
+            if name in ("adds", "part"):
                 flat, bounds = values.values.to_numpy().view(np.uint64), values.offsets.to_numpy()
                 fields[name] = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             else:
@@ -190,7 +206,7 @@ def _open_places(places: DataFrame, groups: DataFrame | None, parts: int) -> Dat
 def _next_groups(places: DataFrame, percent: int) -> DataFrame:
     """``(path, key, node, weight)`` of the groups in which members can still have links."""
     needed = F.greatest(F.lit(1), F.ceil(F.col("size") * percent / 100).cast("int") - F.col("covered"))
-    keys = F.slice("open", F.lit(1), F.greatest(F.lit(0), F.size("open") - needed + 1))
+    keys = F.slice("adds", F.lit(1), F.greatest(F.lit(0), F.col("n_open") - needed + 1))
     outside = places.select("path", F.explode(keys).alias("key"), "node", "weight")
     inside = places.where("reach is not null")
     least = inside.where("smaller").groupBy("path").agg(F.min("size").alias("least"))
