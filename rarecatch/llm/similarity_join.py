@@ -18,7 +18,9 @@ hash order, and the join runs in these steps:
    candidate needs correspondingly more shared elements.
 5. Sets with more costly elements than that are ordered anew, among
    themselves, from the rarest element to the most frequent, and get the
-   shortest prefix of that order.
+   shortest prefix of that order.  A passage that many unlike texts share is
+   hardly ever in it.  What is costly even there marks a group of texts that
+   are much alike, which is searched by leaders instead of in pairs.
 6. Every candidate pair is verified on the whole texts, but for those that a
    summary of 256 bits a set already rules out.
 
@@ -36,6 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarecatch.llm.components import connected_components
+from rarecatch.llm.leaders import components_in_groups
 from rarecatch.llm.slots import in_table, slot_of, slot_table
 from rarecatch.llm.words import mix, shingle_sets
 from rarecatch.session import reliable_checkpoint
@@ -199,12 +202,14 @@ def jaccard_components(documents: DataFrame, id_column: str = "doc_id", text_col
     counts = whole.groupBy("element").agg(F.count("*").alias("found"))
     order = Window.partitionBy("node").orderBy("found", "element")
     rare = whole.join(counts, "element").withColumn("at", F.row_number().over(order)).where((F.col("at") <= F.col("size") - needed + 1) & (F.col("found") > 1))
+    rare = reliable_checkpoint(rare)
+    alike = components_in_groups(rare.where(F.col("found") > COSTLY).select(F.col("element").alias("key"), "node"), classes.select("node", "id"), docs, words, percent)
     # Sets share nothing before their first common element, so it must leave enough on both sides.
     left = F.least(F.col("one.size") - F.col("one.at"), F.col("other.size") - F.col("other.at")) + 1
     enough_left = left * (100 + percent) >= (F.col("one.size") + F.col("other.size")) * percent
-    candidates = reliable_checkpoint(candidates.unionByName(_pairs(rare, classes, F.lit(1), percent, enough_left)).distinct())
+    candidates = reliable_checkpoint(candidates.unionByName(_pairs(rare.where(F.col("found") <= COSTLY), classes, F.lit(1), percent, enough_left)).distinct())
 
-    links = links.unionByName(_verified(candidates, classes, docs, words, percent))
+    links = links.unionByName(_verified(candidates, classes, docs, words, percent)).unionByName(alike.toDF("a", "b"))
     members = _labelled(classes.select("node", "id"), connected_components(links).toDF("node", "component"), "component")
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
     return (
