@@ -7,8 +7,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.features import FEATURES, FLAGS
-from ..operators import charges, drift, exposure
-from ..sources.tables import read_card_txns
+from ..operators import charges, drift, exposure, isolation, label_delay
+from ..sources.tables import read_card_txns, read_label_deliveries
 from .expected_sql import DISTINCT_TXNS
 
 
@@ -27,6 +27,28 @@ def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return drift.feature_drift(read_card_txns(spark, folder), datetime.date(2016, 7, 1))
 
 
+def isolation_forest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusual each transaction is, found without labels."""
+    return isolation.isolation_forest(read_card_txns(spark, folder))
+
+
+def chargeback_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Days until fraud is labelled, by month of the transactions."""
+    return label_delay.chargeback_lag(read_card_txns(spark, folder), read_label_deliveries(spark, folder))
+
+
+CHARGEBACK_LAG_SQL = f"""
+    WITH f AS (SELECT txn_id, min(delivered_at) AS delivered FROM label_deliveries WHERE isFraud GROUP BY 1),
+    l AS (SELECT date_trunc('month', transactionDateTime)::DATE AS month,
+                 (epoch_us(delivered) - epoch_us(transactionDateTime)) / 86400000000 AS days
+          FROM ({DISTINCT_TXNS}) LEFT JOIN f USING (txn_id)),
+    r AS (SELECT *, count(days) OVER (PARTITION BY month) AS n, count(days) OVER (PARTITION BY month ORDER BY days) AS upto FROM l)
+    SELECT month, count(*) AS transactions, count(days) AS labelled_fraud,
+           min(days) FILTER (100 * upto >= 50 * n) AS median_days, min(days) FILTER (100 * upto >= 90 * n) AS p90_days,
+           min(days) FILTER (100 * upto >= 99 * n) AS p99_days, max(days) AS max_days
+    FROM r GROUP BY month
+"""
+
 COMMON_PURCHASE_POINTS_SQL = f"""
     WITH t AS (SELECT accountNumber AS account, lower(trim(merchantName, ' ')) AS merchant, transactionDateTime AS at, isFraud
                FROM ({DISTINCT_TXNS}) WHERE merchantName IS NOT NULL),

@@ -50,6 +50,7 @@ def oracle_queries() -> dict[str, str]:
         "score_calibration": scores.SCORE_CALIBRATION_SQL,
         "common_purchase_points": accounts.COMMON_PURCHASE_POINTS_SQL,
         "feature_drift": accounts.FEATURE_DRIFT_SQL,
+        "chargeback_lag": accounts.CHARGEBACK_LAG_SQL,
         "jsonl_scan": landing.JSONL_SCAN_SQL,
         "union_rows": landing.UNION_ROWS_SQL,
         "malformed_landing_lines": landing.MALFORMED_LANDING_LINES_SQL,

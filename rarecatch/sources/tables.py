@@ -75,10 +75,20 @@ LANDING_LINES_SCHEMA = T.StructType(
     ]
 )
 
+LABEL_DELIVERIES_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType(), True),
+        T.StructField("txn_id", T.LongType(), True),
+        T.StructField("isFraud", T.BooleanType(), True),
+        T.StructField("delivered_at", T.TimestampNTZType(), True),
+    ]
+)
+
 SCHEMAS = {
     "card_txns": CARD_TXNS_SCHEMA,
     "model_scores": MODEL_SCORES_SCHEMA,
     "landing_lines": LANDING_LINES_SCHEMA,
+    "label_deliveries": LABEL_DELIVERIES_SCHEMA,
 }
 
 
@@ -102,3 +112,7 @@ def read_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_lines")
+
+
+def read_label_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "label_deliveries")

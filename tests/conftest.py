@@ -16,7 +16,7 @@ if REPO not in sys.path:
 # Python workers import the package too.
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH", "")) if p)
 
-TABLES = ("card_txns", "model_scores", "landing_lines")
+TABLES = ("card_txns", "model_scores", "landing_lines", "label_deliveries")
 
 
 def data_root() -> str:

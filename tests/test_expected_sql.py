@@ -47,6 +47,7 @@ REPORTS = {
     "score_calibration": score_reports.score_calibration_report,
     "common_purchase_points": account_reports.common_purchase_points_report,
     "feature_drift": account_reports.feature_drift_report,
+    "chargeback_lag": account_reports.chargeback_lag_report,
     "jsonl_scan": landing_reports.jsonl_scan_report,
     "union_rows": landing_reports.union_rows_report,
     "malformed_landing_lines": landing_reports.malformed_landing_lines_report,
