duplicate_charges: pair small groups of alike transactions in one task

Symptom: finding reversed and repeated charges moved far more data between machines than it read: 416 MB written and 542 MB read in shuffles for 0.04 GB of transactions.
Evidence: the plan had 17 exchanges, because the running counts of every group of alike transactions were kept by day and joined back twice, although nearly all groups hold one or two rows.
Fix: all windows over a group now share one shuffle, and rows without an alike one are dropped before they are doubled. Only groups of more than 100,000 rows, found by a frequent-items sketch, are still counted by day.
Effect: at 1 GB of input CPU 834 -> 272 s, shuffle 4.28 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.29 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 436 -> 134 MB; at 6 GB of input CPU 2858 -> 527 s, shuffle 26.12 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.75 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 277 MB; with hot keys, at 1 GB of input CPU 813 -> 298 s, shuffle 4.23 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.29 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 436 -> 134 MB.

@@ -6,14 +6,16 @@ going through them one by one: count up at each purchase and down at each
 reversal.  A purchase and the reversal that undoes it then meet at the same
 count, with no other event of that count between them.
 
-One account, even one pair of account and merchant, may hold a large share of
-all transactions.  So counts are kept by day: each day's rows are counted by
-themselves, and the totals of the days before, one row a day, are added.
+Groups of alike transactions are mostly small, so one task pairs a whole group.
+One account, even one pair of account and merchant, may still hold a large share
+of all transactions.  The counts of such large groups are kept by day: each
+day's rows are counted by themselves, and the totals of the days before, one row
+a day, are added.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.features import KEY
@@ -21,45 +23,89 @@ from ..functions.times import MINUTE, merchant_key, microseconds
 from .transactions import distinct_transactions
 
 ALIKE = ["accountNumber", "transactionAmount", "merchant"]
+AT = "transactionDateTime"
 EARLIER = (Window.unboundedPreceding, -1)
+UNTIL_NOW = (Window.unboundedPreceding, 0)
+LARGE_GROUP = 100_000  # alike transactions, too many to pair in one task
 
 
-def duplicate_charges(txns: DataFrame, within_minutes: int = 5) -> DataFrame:
+def _step() -> Column:
+    return F.when(F.col("opens"), 1).otherwise(-1)
+
+
+def _purchase() -> Column:
+    return F.when(F.col("opens") & ~F.col("asks"), F.struct(AT, KEY))
+
+
+def _large_groups(rows: DataFrame, group: Column, large_group: int) -> list[int]:
+    """Values of ``group`` that more than ``large_group`` rows have, at most 1000 of them.
+
+    Their sizes are estimated in one pass over the rows, without a shuffle.
+    """
+    largest = rows.select(group.alias("alike")).agg(F.expr("approx_top_k(alike, 1000)")).first()[0]
+    return [found["item"] for found in largest or [] if found["count"] > large_group]
+
+
+def _at_levels(counted: DataFrame) -> DataFrame:
+    """Each event at its count; a purchase also asks what is open just below it."""
+    here = F.struct(F.when(F.col("opens"), F.col("count")).otherwise(F.col("count") + 1).alias("level"), F.lit(False).alias("asks"))
+    below = F.when(F.col("opens"), F.struct((F.col("count") - 1).alias("level"), F.lit(True).alias("asks")))
+    return counted.select("*", F.inline(F.array_compact(F.array(here, below))))
+
+
+def _paired_by_group(rows: DataFrame) -> DataFrame:
+    """Events with their ``original`` purchase.  All windows share the shuffle of the first one."""
+    group = [*ALIKE, "alone"]
+    order = Window.partitionBy(*group).orderBy(AT, KEY)
+    size = F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counted = rows.withColumns({"count": F.sum(_step()).over(order.rowsBetween(*UNTIL_NOW)), "size": size})
+    events = _at_levels(counted.filter((F.col("size") > 1) | ~F.col("opens")))
+    order = Window.partitionBy(*group, "level").orderBy(AT, KEY)
+    return events.withColumn("original", F.last(_purchase(), ignorenulls=True).over(order.rowsBetween(*EARLIER)))
+
+
+def _paired_by_day(rows: DataFrame) -> DataFrame:
+    """The same for groups of any size; no task needs more than a day of one."""
+    rows = rows.withColumn("day", F.to_date(AT))
+    order = Window.partitionBy(*ALIKE, "day").orderBy(AT, KEY)
+    counted = rows.withColumn("count", F.sum(_step()).over(order.rowsBetween(*UNTIL_NOW)))
+    days = counted.groupBy(*ALIKE, "day").agg(F.sum(_step()).alias("step"))
+    days = days.select(*ALIKE, "day", F.coalesce(F.sum("step").over(Window.partitionBy(*ALIKE).orderBy("day").rowsBetween(*EARLIER)), F.lit(0)).alias("before"))
+    events = _at_levels(counted.join(days, [*ALIKE, "day"]).withColumn("count", F.col("count") + F.col("before")))
+
+    order = Window.partitionBy(*ALIKE, "level", "day").orderBy(AT, KEY)
+    today = events.withColumn("today", F.last(_purchase(), ignorenulls=True).over(order.rowsBetween(*EARLIER)))
+    days = events.groupBy(*ALIKE, "level", "day").agg(F.max(_purchase()).alias("purchase"))
+    order = Window.partitionBy(*ALIKE, "level").orderBy("day")
+    days = days.select(*ALIKE, "level", "day", F.last("purchase", ignorenulls=True).over(order.rowsBetween(*EARLIER)).alias("earlier"))
+    return today.join(days, [*ALIKE, "level", "day"]).withColumn("original", F.coalesce("today", "earlier"))
+
+
+def duplicate_charges(txns: DataFrame, within_minutes: int = 5, large_group: int = LARGE_GROUP) -> DataFrame:
     """One row for each reversal, and for each purchase made again within some minutes.
 
     Transactions are alike if account, amount and merchant are equal; one that
     lacks any of these is like no other.  ``original_txn_id`` is the purchase
     that a reversal undoes, null if there is none, or the latest alike purchase
-    not undone before a repeated one.  Repeated deliveries count once.
+    not undone before a repeated one.  Repeated deliveries count once.  Groups
+    of more than ``large_group`` alike transactions are spread over tasks by
+    day, with the same result.
     """
-    kept = ["accountNumber", "transactionDateTime", "transactionAmount"]
+    kept = ["accountNumber", AT, "transactionAmount"]
     rows = txns.filter(F.col("transactionType").isin("PURCHASE", "REVERSAL"))
-    rows = distinct_transactions(rows.select(KEY, *kept, merchant_key().alias("merchant"), (F.col("transactionType") == "PURCHASE").alias("opens")))
-    rows = rows.withColumn("us", microseconds("transactionDateTime")).withColumn("day", F.to_date("transactionDateTime"))
-    comparable = F.col("us").isNotNull()
-    for c in ALIKE:
+    rows = rows.select(KEY, *kept, merchant_key().alias("merchant"), (F.col("transactionType") == "PURCHASE").alias("opens"))
+    comparable = F.lit(True)
+    for c in [*ALIKE, AT]:
         comparable = comparable & F.col(c).isNotNull()
+    group = F.xxhash64(*ALIKE)
+    large_groups = _large_groups(rows.filter(comparable), group, large_group)
+    large = comparable & group.isin(large_groups)
 
-    step = F.when(F.col("opens"), 1).otherwise(-1)
-    order = Window.partitionBy(*ALIKE, "day").orderBy("us", KEY)
-    counted = rows.filter(comparable).withColumn("count", F.sum(step).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    days = counted.groupBy(*ALIKE, "day").agg(F.sum(step).alias("step"))
-    days = days.select(*ALIKE, "day", F.coalesce(F.sum("step").over(Window.partitionBy(*ALIKE).orderBy("day").rowsBetween(*EARLIER)), F.lit(0)).alias("before"))
-    counted = counted.join(days, [*ALIKE, "day"]).withColumn("count", F.col("count") + F.col("before")).drop("before")
-
-    # Each event stands at its count; a purchase also asks what is open just below it.
-    here = F.struct(F.when(F.col("opens"), F.col("count")).otherwise(F.col("count") + 1).alias("level"), F.lit(False).alias("asks"))
-    below = F.when(F.col("opens"), F.struct((F.col("count") - 1).alias("level"), F.lit(True).alias("asks")))
-    events = counted.select("*", F.inline(F.array_compact(F.array(here, below))))
-    purchase = F.when(F.col("opens") & ~F.col("asks"), F.struct("us", KEY))
-    order = Window.partitionBy(*ALIKE, "level", "day").orderBy("us", KEY)
-    today = events.withColumn("today", F.last(purchase, ignorenulls=True).over(order.rowsBetween(*EARLIER)))
-    days = events.groupBy(*ALIKE, "level", "day").agg(F.max(purchase).alias("purchase"))
-    order = Window.partitionBy(*ALIKE, "level").orderBy("day")
-    days = days.select(*ALIKE, "level", "day", F.last("purchase", ignorenulls=True).over(order.rowsBetween(*EARLIER)).alias("earlier"))
-    matched = today.join(days, [*ALIKE, "level", "day"]).withColumn("original", F.coalesce("today", "earlier"))
+    rows = distinct_transactions(rows)
+    small = rows.filter(~large & (comparable | ~F.col("opens"))).withColumn("alone", F.when(~comparable, F.struct(KEY)))
+    paired = _paired_by_group(small).drop("alone", "size")
+    if large_groups:
+        paired = paired.unionByName(_paired_by_day(rows.filter(large)).select(paired.columns))
 
-    repeated = F.col("asks") & (F.col("us") - F.col("original.us") <= within_minutes * MINUTE)
-    matched = matched.filter(repeated | ~F.col("opens")).select(KEY, F.when(F.col("asks"), "repeat").otherwise("reversal").alias("kind"), F.col(f"original.{KEY}").alias("original_txn_id"), *kept)
-    alone = rows.filter(~comparable & ~F.col("opens"))
-    return matched.unionByName(alone.select(KEY, F.lit("reversal").alias("kind"), F.lit(None).cast("bigint").alias("original_txn_id"), *kept))
+    repeated = F.col("asks") & (microseconds(AT) - microseconds(f"original.{AT}") <= within_minutes * MINUTE)
+    return paired.filter(repeated | ~F.col("opens")).select(KEY, F.when(F.col("asks"), "repeat").otherwise("reversal").alias("kind"), F.col(f"original.{KEY}").alias("original_txn_id"), *kept)
