common_purchase_points: search accounts once, with fewer joins

Symptom: finding merchants where cards may have been stolen wrote 132 MB and read 318 MB in shuffles for 0.04 GB of transactions.
Evidence: the plan had 33 exchanges. The overall rate was a subquery that ran the whole search again, and each day's next fraud was found by a table of all days with visits, joined with the frauds and then with the visits.
Fix: the counts per merchant are stored once in the checkpoint folder and read for both uses. A later fraud is now sent straight to the days before it that it can count for, in the shuffle that visits need anyway.
Effect: at 1 GB of input CPU 560 -> 328 s, shuffle 1.49 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1764 -> 837 s, shuffle 9.03 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 448 -> 300 s, shuffle 1.36 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.features import KEY, LABEL
 from ..functions.ratios import safe_ratio
 from ..functions.times import DAY, merchant_key, microseconds
+from ..session import reliable_checkpoint
 from .transactions import distinct_transactions
 
 NEXT = ["us", "low", "elsewhere"]  # time and merchant of a fraud, and time of the next one at another merchant
@@ -55,20 +56,26 @@ def common_purchase_points(txns: DataFrame, within_days: int = 30) -> DataFrame:
     points = rows.filter("fraud").groupBy("account", "day", "us").agg(F.min("merchant").alias("low"), F.max("merchant").alias("high"))
     points = _with_elsewhere(points.withColumn("elsewhere", F.when(F.col("low") != F.col("high"), F.col("us"))), "account", "day")
     firsts = points.groupBy("account", "day").agg(F.min_by(F.struct("us", "low", "high", "elsewhere"), "us").alias("first")).select("account", "day", "first.*")
-    firsts = _with_elsewhere(firsts, "account").select("account", "day", F.struct(*NEXT).alias("first"))
-
-    visits = rows.filter("not fraud").select("account", "day", "us", "merchant", F.lit(None).cast("struct<us:bigint,low:string,elsewhere:bigint>").alias("point"))
-    both = visits.unionByName(points.select("account", "day", "us", F.lit(None).cast("string").alias("merchant"), F.struct(*NEXT).alias("point")))
-    later_today = Window.partitionBy("account", "day").orderBy(F.col("us").desc()).rangeBetween(Window.unboundedPreceding, -1)
-    visits = both.withColumn("today", F.last("point", ignorenulls=True).over(later_today)).filter("merchant is not null")
-    days = visits.select("account", "day").distinct().join(firsts, ["account", "day"], "full")
-    days = days.select("account", "day", F.last("first", ignorenulls=True).over(Window.partitionBy("account").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)).alias("later"))
-    visits = visits.join(days, ["account", "day"])
+    firsts = _with_elsewhere(firsts, "account").withColumn("last_day", F.lag("day").over(Window.partitionBy("account").orderBy("us")))
+    # A day's first fraud is the next one for the days before it, back to the last day with fraud.
+    yesterday = F.col("day") - 1
+    since = F.least(yesterday, F.greatest(F.col("day") - within_days, "last_day"))
+    firsts = firsts.select("account", F.explode(F.sequence(since, yesterday)).alias("day"), F.struct(*NEXT).alias("later"))
+
+    visits = rows.filter("not fraud").select("account", "day", "us", "merchant")
+    points = points.select("account", "day", "us", F.struct(*NEXT).alias("point"))
+    both = visits.unionByName(points, allowMissingColumns=True).unionByName(firsts, allowMissingColumns=True)
+    day = Window.partitionBy("account", "day").orderBy(F.col("us").desc())
+    today = F.last("point", ignorenulls=True).over(day.rangeBetween(Window.unboundedPreceding, -1))
+    later = F.first("later", ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    visits = both.withColumns({"today": today, "later": later}).filter("merchant is not null")
     fraud_at = F.coalesce(_next_away(F.col("today"), F.col("merchant")), _next_away(F.col("later"), F.col("merchant")))
     soon = F.coalesce(fraud_at - F.col("us") <= within_days * DAY, F.lit(False))
 
     accounts = visits.groupBy("merchant", "account").agg(F.max(soon).alias("compromised"))
     merchants = accounts.groupBy("merchant").agg(F.count("*").alias("exposed_accounts"), F.count_if("compromised").alias("compromised_accounts"))
+    # Read for the overall rate and for the result: without the checkpoint, all of the above would run for each.
+    merchants = reliable_checkpoint(merchants)
     rate = safe_ratio(F.col("compromised_accounts"), F.col("exposed_accounts"))
     overall = merchants.agg(safe_ratio(F.sum("compromised_accounts"), F.sum("exposed_accounts")).alias("rate")).scalar()
     return merchants.withColumn("compromised_rate", rate).withColumn("lift", safe_ratio(F.col("compromised_rate"), overall))
