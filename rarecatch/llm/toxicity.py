@@ -197,13 +197,23 @@ def _copied(texts: DataFrame) -> DataFrame:
     return reliable_checkpoint(sizes.select("id", "label", F.floor(ONE_TEXT / F.col("copies")).alias("weight")))
 
 
+def _complete_rows(labelled: DataFrame, id_column: str, text_column: str, label_column: str) -> DataFrame:
+    """``(id, text, label)`` of the rows that lack none of them.
+
+    Texts are tested by themselves, so that Spark can do it before a join that
+    ``labelled`` comes from.  Rows are then counted without moving their texts.
+    """
+    rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
+    return rows.where(F.col("text").isNotNull()).dropna(subset=["id", "label"])
+
+
 def fit_lexicon(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", documents: int = SAMPLE_DOCUMENTS) -> Lexicon:
     """Learn the lexicon from about ``documents`` labelled rows, drawn by id.
 
     Rows with a null text or label are left out.  Without toxic and clean
     rows the lexicon is empty and every score low.
     """
-    rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).dropna()
+    rows = _complete_rows(labelled, id_column, text_column, label_column)
     share = documents / max(1, rows.select("id", "label").count())
     rows = reliable_checkpoint(rows.where(F.pmod(F.xxhash64("id", F.lit("toxicity")), F.lit(1_000_003)) / 1_000_003 < share))
     sizes = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
